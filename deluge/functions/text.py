@@ -146,7 +146,7 @@ def _hits(text: Column, alternatives: list[str], flags: str) -> Column:
 def _best(ranks: Column, labels: list[str]) -> Column:
     """Label of the smallest positive rank, or NULL."""
     best = F.array_min(F.filter(ranks, lambda r: r > 0))
-    return F.element_at(_terms(labels), best.cast("int"))
+    return F.try_element_at(_terms(labels), best.cast("int"))
 
 
 def _adjective_country(text: Column, g: Gazetteer) -> Column:
@@ -182,8 +182,8 @@ def _city_state(text: Column, g: Gazetteer) -> Column:
     found = F.regexp_extract_all(text, F.lit(_CITY_STATE), F.lit(2))
     pairs = F.filter(F.arrays_zip(cities.alias("city"), found.alias("code")),
                      lambda p: F.array_contains(_terms(codes), p["code"]))
-    first = F.element_at(pairs, 1)
-    state = F.element_at(_terms(names), F.array_position(_terms(codes), first["code"]).cast("int"))
+    first = F.try_element_at(pairs, F.lit(1))
+    state = F.try_element_at(_terms(names), F.array_position(_terms(codes), first["code"]).cast("int"))
     return F.when(F.size(pairs) > 0, F.concat(strip(first["city"]), F.lit(", "), state))
 
 

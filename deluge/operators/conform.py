@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deluge.functions import dates
 from deluge.functions import payload as J
 from deluge.functions.cleaning import clean_count, clean_double, clean_text, slug
-from deluge.functions.spatial import hex_cell
+from deluge.functions.spatial import hex_cell, with_hex_cell
 
 ARCHIVE = "Dartmouth_FO"
 MASTERLIST = "Dartmouth_MasterList"
@@ -69,30 +69,42 @@ def _canonical(source: str, fields: dict[str, Column], resolution: int = 7,
 
 
 def _with_cell(df: DataFrame, resolution: int) -> DataFrame:
-    return df.withColumn("h3_index", hex_cell(F.col("latitude"), F.col("longitude"), resolution))
+    return with_hex_cell(df, "latitude", "longitude", "h3_index", resolution)
+
+
+def _staged(landed: DataFrame, source: str, keys: list[str],
+            extra: dict[str, Column] | None = None) -> DataFrame:
+    """Parse, then extract each used key once (text and truthiness) and any
+    key-search results once, so the field rules only combine columns."""
+    df = J.stage(_parsed(landed, source), keys)
+    if extra:
+        df = df.select("*", *[c.alias(n) for n, c in extra.items()])
+    return df
 
 
 def conform_archive(landed: DataFrame, resolution: int = 7) -> DataFrame:
     """Frozen archive: lower-case export keys first, the original headers as fallback."""
-    p = F.col("_p")
+    keys = ["event_id", "ID", "event_name", "main_cause", "MainCause", "date_start", "Began",
+            "date_end", "Ended", "country", "Country", "latitude", "longitude", "deaths", "Dead",
+            "displaced", "Displaced", "severity", "Severity", "glide_number", "source_url"]
+    df = _staged(landed, ARCHIVE, keys, {"_basin": J.basin(F.col("_p"))})
     fields = {
-        "source_event_id": F.coalesce(J.text(p, "event_id"), J.text(p, "ID")),
-        "event_name": J.text(p, "event_name", "main_cause"),
-        "main_cause": J.text(p, "main_cause", "MainCause"),
-        "date_start": dates.iso(J.as_text(J.pick(p, "date_start", "Began"))),
-        "date_end": dates.iso(J.as_text(J.pick(p, "date_end", "Ended"))),
-        "country": J.text(p, "country", "Country"),
-        "river_basin": J.basin(p),
-        "latitude": J.double(p, "latitude"),
-        "longitude": J.double(p, "longitude"),
-        "deaths": J.count(p, "deaths", "Dead"),
-        "displaced": J.count(p, "displaced", "Displaced"),
-        "severity": J.double(p, "severity", "Severity"),
-        "glide_number": J.text(p, "glide_number"),
-        "url": J.text(p, "source_url"),
+        "source_event_id": F.coalesce(J.s_text("event_id"), J.s_text("ID")),
+        "event_name": J.s_text("event_name", "main_cause"),
+        "main_cause": J.s_text("main_cause", "MainCause"),
+        "date_start": dates.iso(J.pick_text("date_start", "Began")),
+        "date_end": dates.iso(J.pick_text("date_end", "Ended")),
+        "country": J.s_text("country", "Country"),
+        "river_basin": F.col("_basin"),
+        "latitude": J.s_double("latitude"),
+        "longitude": J.s_double("longitude"),
+        "deaths": J.s_count("deaths", "Dead"),
+        "displaced": J.s_count("displaced", "Displaced"),
+        "severity": J.s_double("severity", "Severity"),
+        "glide_number": J.s_text("glide_number"),
+        "url": J.s_text("source_url"),
     }
-    out = _parsed(landed, ARCHIVE).select(*_canonical(ARCHIVE, fields))
-    return _with_cell(out, resolution)
+    return _with_cell(df.select(*_canonical(ARCHIVE, fields)), resolution)
 
 
 def _short_key_id(p: Column) -> Column:
@@ -103,43 +115,54 @@ def _short_key_id(p: Column) -> Column:
 def conform_masterlist(landed: DataFrame, urls: CatalogueUrls = DEFAULT_URLS) -> DataFrame:
     """Live list of the archive, whose headers vary between exports."""
     p = F.col("_p")
-    event_id = J.first_truthy([J.field(p, "ID"), J.field(p, "Id"), J.field(p, "#"),
-                               _short_key_id(p)])
-    glide = J.first_key_value(p, lambda k: F.lower(k).contains("glide"))
-    impact = J.first_key_value(
-        p, lambda k: F.lower(k).contains("impact") & F.lower(k).contains("index"))
+    keys = ["ID", "Id", "#", "Main Cause", "Start Date", "Began", "End Date", "Ended", "Country",
+            "Fatalities", "Dead", "Displaced", "Severity"]
+    extra = {
+        "_short_id": J.as_text(_short_key_id(p)),
+        "_glide": J.as_text(J.first_key_value(p, lambda k: F.lower(k).contains("glide"))),
+        "_impact": J.as_text(J.first_key_value(
+            p, lambda k: F.lower(k).contains("impact") & F.lower(k).contains("index"))),
+        "_basin": J.basin(p),
+    }
+    df = _staged(landed, MASTERLIST, keys, extra)
+    event_id = (F.when(J.staged_truthy("ID"), J.staged_text("ID"))
+                .when(J.staged_truthy("Id"), J.staged_text("Id"))
+                .when(J.staged_truthy("#"), J.staged_text("#"))
+                .otherwise(F.col("_short_id")))
     fields = {
-        "source_event_id": clean_text(J.as_text(event_id)),
-        "main_cause": J.text(p, "Main Cause"),
-        "date_start": dates.month_first(J.as_text(J.pick(p, "Start Date", "Began"))),
-        "date_end": dates.month_first(J.as_text(J.pick(p, "End Date", "Ended"))),
-        "country": J.text(p, "Country"),
-        "river_basin": J.basin(p),
-        "deaths": J.count(p, "Fatalities", "Dead"),
-        "displaced": J.count(p, "Displaced"),
-        "severity": J.double(p, "Severity"),
-        "flood_impact_index": clean_double(J.as_text(impact)),
-        "glide_number": clean_text(J.as_text(glide)),
+        "source_event_id": clean_text(event_id),
+        "main_cause": J.s_text("Main Cause"),
+        "date_start": dates.month_first(J.pick_text("Start Date", "Began")),
+        "date_end": dates.month_first(J.pick_text("End Date", "Ended")),
+        "country": J.s_text("Country"),
+        "river_basin": F.col("_basin"),
+        "deaths": J.s_count("Fatalities", "Dead"),
+        "displaced": J.s_count("Displaced"),
+        "severity": J.s_double("Severity"),
+        "flood_impact_index": clean_double(F.col("_impact")),
+        "glide_number": clean_text(F.col("_glide")),
         "url": F.lit(urls.masterlist),
     }
-    return _parsed(landed, MASTERLIST).select(*_canonical(MASTERLIST, fields))
+    return df.select(*_canonical(MASTERLIST, fields))
 
 
 def conform_activations(landed: DataFrame, urls: CatalogueUrls = DEFAULT_URLS) -> DataFrame:
     """Emergency-mapping activations; centroids are not carried into events."""
-    p = F.col("_p")
-    code = J.text(p, "Code", "code")
+    keys = ["Code", "code", "Title", "Event Type", "Date", "date", "Country"]
+    df = _staged(landed, ACTIVATIONS, keys, {"_basin": J.basin(F.col("_p"))})
+    df = df.withColumn("_code", J.s_text("Code", "code"))
+    code = F.col("_code")
     fields = {
         "source_event_id": code,
-        "event_name": J.text(p, "Title"),
-        "main_cause": J.text(p, "Event Type"),
-        "date_start": dates.activation_date(J.as_text(J.pick(p, "Date", "date"))),
-        "country": J.text(p, "Country"),
-        "river_basin": J.basin(p),
+        "event_name": J.s_text("Title"),
+        "main_cause": J.s_text("Event Type"),
+        "date_start": dates.activation_date(J.pick_text("Date", "date")),
+        "country": J.s_text("Country"),
+        "river_basin": F.col("_basin"),
         "url": F.when(F.coalesce(code.rlike(r"(?i)^EMSR\d"), F.lit(False)),
                       F.concat(F.lit(urls.activation_prefix), code)),
     }
-    return _parsed(landed, ACTIVATIONS).select(*_canonical(ACTIVATIONS, fields))
+    return df.select(*_canonical(ACTIVATIONS, fields))
 
 
 def registry_layout(p: Column) -> Column:
@@ -161,66 +184,67 @@ def conform_registry(landed: DataFrame, urls: CatalogueUrls = DEFAULT_URLS,
     never a severity.
     """
     p = F.col("_p")
-    aggregate = registry_layout(p) == "aggregate"
-    year = J.count(p, "Year")
-    subtype = J.text(p, "Disaster Subtype")
-    dtype = J.text(p, "Disaster Type")
-    kind_raw = F.when(J.is_truthy(J.field(p, "Disaster Subtype")),
-                      J.as_text(J.field(p, "Disaster Subtype"))).otherwise(
-        J.as_text(J.field(p, "Disaster Type")))
-    iso = J.field(p, "ISO")
-    place = F.upper(F.when(J.is_truthy(iso), J.as_text(iso))
-                    .otherwise(slug(J.as_text(J.field(p, "Country")))))
+    keys = ["Year", "Country", "ISO", "Disaster Type", "Disaster Subtype", "DisNo.",
+            "Event Name", "River Basin", "Start Year", "Start Month", "Start Day", "End Year",
+            "End Month", "End Day", "Latitude", "Longitude", "Total Deaths", "No. Homeless",
+            "Total Affected", "No. Affected", "Magnitude"]
+    df = _staged(landed, REGISTRY, keys, {"_layout": registry_layout(p),
+                                          "_basin": J.basin(p)})
+    df = df.withColumn("_year", J.s_count("Year")).withColumn(
+        "_agg", F.col("_layout") == "aggregate").where(~F.col("_agg") | F.col("_year").isNotNull())
+    aggregate = F.col("_agg")
+    year = F.col("_year")
+    kind_raw = J.pick_text("Disaster Subtype", "Disaster Type")
+    place = F.upper(F.when(J.staged_truthy("ISO"), J.staged_text("ISO"))
+                    .otherwise(slug(J.staged_text("Country"))))
     agg_id = F.concat_ws("-", F.lit("EMDAT-HDX"), year.cast("string"), place, slug(kind_raw))
     agg_name = F.concat(F.coalesce(kind_raw, F.lit("None")), F.lit(" events in "),
-                        F.coalesce(J.as_text(J.field(p, "Country")), F.lit("None")),
+                        F.coalesce(J.staged_text("Country"), F.lit("None")),
                         F.lit(", "), year.cast("string"))
-    named_basin = J.text(p, "River Basin")
+    named_basin = J.s_text("River Basin")
     fields = {
-        "source_event_id": F.when(aggregate, agg_id).otherwise(J.text(p, "DisNo.")),
-        "event_name": F.when(aggregate, clean_text(agg_name)).otherwise(J.text(p, "Event Name")),
-        "main_cause": F.coalesce(subtype, dtype),
+        "source_event_id": F.when(aggregate, agg_id).otherwise(J.s_text("DisNo.")),
+        "event_name": F.when(aggregate, clean_text(agg_name)).otherwise(J.s_text("Event Name")),
+        "main_cause": F.coalesce(J.s_text("Disaster Subtype"), J.s_text("Disaster Type")),
         "date_start": F.when(aggregate, dates.from_parts(year, F.lit(1), F.lit(1))).otherwise(
-            dates.from_parts(J.as_text(J.field(p, "Start Year")),
-                             J.as_text(J.field(p, "Start Month")),
-                             J.as_text(J.field(p, "Start Day")))),
+            dates.from_parts(J.staged_text("Start Year"), J.staged_text("Start Month"),
+                             J.staged_text("Start Day"))),
         "date_end": F.when(aggregate, dates.from_parts(year, F.lit(12), F.lit(31))).otherwise(
-            dates.from_parts(J.as_text(J.field(p, "End Year")),
-                             J.as_text(J.field(p, "End Month")),
-                             J.as_text(J.field(p, "End Day")))),
-        "country": J.text(p, "Country"),
+            dates.from_parts(J.staged_text("End Year"), J.staged_text("End Month"),
+                             J.staged_text("End Day"))),
+        "country": J.s_text("Country"),
         "river_basin": F.when(F.coalesce(named_basin.rlike(r"\p{L}"), F.lit(False)),
-                              named_basin).otherwise(J.basin(p)),
-        "latitude": F.when(~aggregate, J.double(p, "Latitude")),
-        "longitude": F.when(~aggregate, J.double(p, "Longitude")),
-        "deaths": J.count(p, "Total Deaths"),
-        "displaced": F.when(~aggregate, J.count(p, "No. Homeless")),
-        "affected": J.count(p, "Total Affected", "No. Affected"),
-        "flood_impact_index": F.when(~aggregate, J.double(p, "Magnitude")),
+                              named_basin).otherwise(F.col("_basin")),
+        "latitude": F.when(~aggregate, J.s_double("Latitude")),
+        "longitude": F.when(~aggregate, J.s_double("Longitude")),
+        "deaths": J.s_count("Total Deaths"),
+        "displaced": F.when(~aggregate, J.s_count("No. Homeless")),
+        "affected": J.s_count("Total Affected", "No. Affected"),
+        "flood_impact_index": F.when(~aggregate, J.s_double("Magnitude")),
         "url": F.lit(urls.registry),
     }
-    rows = _parsed(landed, REGISTRY).where(~aggregate | year.isNotNull())
-    return _with_cell(rows.select(*_canonical(REGISTRY, fields)), resolution)
+    return _with_cell(df.select(*_canonical(REGISTRY, fields)), resolution)
 
 
 def conform_reports(landed: DataFrame, resolution: int = 7) -> DataFrame:
     """Humanitarian reports; every report is a flood by construction of the feed."""
-    p = F.col("_p")
+    keys = ["event_id", "id", "title", "name", "date", "date_created", "date_end", "country",
+            "latitude", "longitude", "glide_number", "url"]
+    df = _staged(landed, REPORTS, keys, {"_basin": J.basin(F.col("_p"))})
     fields = {
-        "source_event_id": J.text(p, "event_id", "id"),
-        "event_name": J.text(p, "title", "name"),
+        "source_event_id": J.s_text("event_id", "id"),
+        "event_name": J.s_text("title", "name"),
         "main_cause": F.lit("Flood"),
-        "date_start": dates.iso(J.as_text(J.pick(p, "date", "date_created"))),
-        "date_end": dates.iso(J.as_text(J.field(p, "date_end"))),
-        "country": J.text(p, "country"),
-        "river_basin": J.basin(p),
-        "latitude": J.double(p, "latitude"),
-        "longitude": J.double(p, "longitude"),
-        "glide_number": J.text(p, "glide_number"),
-        "url": J.text(p, "url"),
+        "date_start": dates.iso(J.pick_text("date", "date_created")),
+        "date_end": dates.iso(J.staged_text("date_end")),
+        "country": J.s_text("country"),
+        "river_basin": F.col("_basin"),
+        "latitude": J.s_double("latitude"),
+        "longitude": J.s_double("longitude"),
+        "glide_number": J.s_text("glide_number"),
+        "url": J.s_text("url"),
     }
-    out = _parsed(landed, REPORTS).select(*_canonical(REPORTS, fields))
-    return _with_cell(out, resolution)
+    return _with_cell(df.select(*_canonical(REPORTS, fields)), resolution)
 
 
 CONFORMERS = {

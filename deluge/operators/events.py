@@ -76,12 +76,16 @@ def stored_events(conformed: DataFrame, loaded_at: Column) -> DataFrame:
     Expects the canonical fields plus `seq`. Rows without a start date or with an
     empty id are not admitted.
     """
-    admitted = conformed.where(event_rejection(F.col("date_start"),
-                                               F.col("source_event_id")).isNull())
-    latest = (admitted.groupBy("source", "source_event_id")
-              .agg(F.max_by(F.struct(*[c for c in admitted.columns if c not in
-                                       ("source", "source_event_id")]),
-                            F.col("seq")).alias("_row"))
+    # Admission enters as the ordering of the latest-row aggregate (rejected rows
+    # order as NULL, which max_by skips) rather than as a filter, which Spark
+    # would push below the conforming projection and evaluate twice.
+    rank = F.when(event_rejection(F.col("date_start"), F.col("source_event_id")).isNull(),
+                  F.col("seq"))
+    ranked = conformed.withColumn("_rank", rank)
+    others = [c for c in conformed.columns if c not in ("source", "source_event_id")]
+    latest = (ranked.groupBy("source", "source_event_id")
+              .agg(F.max_by(F.struct(*others), F.col("_rank")).alias("_row"))
+              .where(F.col("_row").isNotNull())
               .select("source", "source_event_id", "_row.*"))
     return latest.select(
         event_id(F.col("source"), F.col("source_event_id")).alias("id"),

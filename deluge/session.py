@@ -23,13 +23,35 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint location.
 
-    The location comes from `spark.checkpoint.dir` (or the SparkContext's
-    checkpoint directory). It must be set: a machine-local folder would not
-    survive the loss of an executor.
+    The location is `spark.checkpoint.dir` (or the SparkContext's checkpoint
+    directory); when neither is set it falls back to the SQL warehouse folder,
+    which is shared storage wherever managed tables live.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
+        base = os.path.join(warehouse, "deluge-work")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, on any file system Spark can reach."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]

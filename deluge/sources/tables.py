@@ -24,3 +24,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored Parquet table; filters and projections push into the scan."""
     prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path pattern a file stream can watch for one stored table.
+
+    File streams watch folders or globs, so a table stored as one file is given
+    as a one-file glob.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")
