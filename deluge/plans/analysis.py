@@ -185,3 +185,20 @@ def centered_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-row trailing mean of the monthly series of unique events."""
     return TS.trailing_mean(M.by_month(_unique(spark, data_dir)))
+
+
+# ------------------------------------------------------------- reference SQL
+
+TOP_SIGNAL_COUNTRIES_SQL = """
+SELECT coalesce(country, '(none)') AS country, count(*) AS signal_count FROM post_signals
+GROUP BY 1 ORDER BY signal_count DESC, country LIMIT 10
+"""
+
+QUALITY_ROW_CHECKS_SQL = """
+SELECT count(*) FILTER (WHERE date_start IS NULL) AS missing_date_start,
+       count(*) FILTER (WHERE latitude < -90 OR latitude > 90 OR longitude < -180
+                        OR longitude > 180) AS invalid_latitude_or_longitude,
+       count(*) FILTER (WHERE source IS NULL OR source = '') AS missing_source,
+       count(*) FILTER (WHERE severity < 0 OR severity > 10) AS severity_out_of_range
+FROM hazard_events
+"""

@@ -192,3 +192,82 @@ def top_raw_values(spark: SparkSession, data_dir: str, limit: int = 10) -> DataF
         "displaced_value", F.col("displaced_text").try_cast("double"))
     return (numeric.where(F.col("displaced_value").isNotNull())
             .orderBy(F.col("displaced_value").desc(), "seq").limit(limit))
+
+
+# ------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some queries return, over views named as the
+# stored tables. Tests run them on DuckDB and compare with the Spark plans.
+
+UNIQUE_EVENTS_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN source IN ('Dartmouth_FO', 'Dartmouth_MasterList') THEN
+           CASE WHEN starts_with(coalesce(source_event_id, ''), 'DFO_')
+                THEN substr(source_event_id, 5) ELSE coalesce(source_event_id, '') END
+         END AS reg
+  FROM hazard_events),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY reg ORDER BY
+           CASE WHEN source = 'Dartmouth_MasterList' THEN 0 ELSE 1 END,
+           CASE WHEN starts_with(coalesce(source_event_id, ''), 'DFO_') THEN 1 ELSE 0 END,
+           id) AS rn
+  FROM t WHERE reg IS NOT NULL AND reg <> '')
+SELECT * EXCLUDE (reg, rn) FROM r WHERE rn = 1
+UNION ALL
+SELECT * EXCLUDE (reg) FROM t WHERE reg IS NULL OR reg = ''
+"""
+
+BY_REGION_SQL = f"""
+SELECT country, count(*) AS event_count,
+       CAST(coalesce(sum(deaths), 0) AS BIGINT) AS total_deaths,
+       CAST(coalesce(sum(displaced), 0) AS BIGINT) AS total_displaced,
+       CAST(coalesce(sum(affected), 0) AS BIGINT) AS total_affected,
+       avg(severity) AS avg_severity, min(date_start) AS earliest_event,
+       max(date_start) AS latest_event
+FROM ({UNIQUE_EVENTS_SQL}) u WHERE country IS NOT NULL GROUP BY country
+"""
+
+BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', date_start) AS DATE) AS month, count(*) AS event_count,
+       avg(severity) AS avg_severity, CAST(coalesce(sum(deaths), 0) AS BIGINT) AS total_deaths
+FROM ({UNIQUE_EVENTS_SQL}) u GROUP BY 1
+"""
+
+BY_SOURCE_SQL = f"""
+SELECT source, count(*) AS event_count, CAST(coalesce(sum(deaths), 0) AS BIGINT) AS total_deaths,
+       CAST(coalesce(sum(displaced), 0) AS BIGINT) AS total_displaced,
+       min(date_start) AS earliest_event, max(date_start) AS latest_event
+FROM ({UNIQUE_EVENTS_SQL}) u GROUP BY source
+"""
+
+SEVERITY_HISTOGRAM_SQL = f"""
+SELECT CAST(b.bucket AS INTEGER) AS bucket, count(u.severity) AS event_count
+FROM range(6) b(bucket)
+LEFT JOIN ({UNIQUE_EVENTS_SQL}) u
+  ON u.severity BETWEEN 0 AND 10 AND least(5, CAST(floor(u.severity) AS BIGINT)) = b.bucket
+GROUP BY b.bucket
+"""
+
+EVENT_COVERAGE_SQL = """
+SELECT source, count(*) AS rows, count(latitude) AS with_latitude, count(h3_index) AS with_h3,
+       count(severity) AS with_severity, min(date_start) AS earliest_event,
+       max(date_start) AS latest_event
+FROM hazard_events GROUP BY source
+"""
+
+ID_PROFILE_SQL = """
+SELECT source, min(source_event_id) AS min_id, max(source_event_id) AS max_id,
+       count(DISTINCT source_event_id) AS distinct_ids
+FROM hazard_events WHERE source IN ('Dartmouth_FO', 'Dartmouth_MasterList') GROUP BY source
+"""
+
+TOP_DISPLACED_SQL = """
+SELECT id, source, source_event_id, country, date_start, displaced FROM hazard_events
+WHERE displaced IS NOT NULL ORDER BY displaced DESC, id LIMIT 10
+"""
+
+ADMIT_EVENTS_SQL = """
+SELECT id, reason IS NULL AS admitted, reason FROM (
+  SELECT id, CASE WHEN date_start IS NULL THEN 'missing_date_start'
+                  WHEN coalesce(trim(source_event_id), '') = '' THEN 'missing_id' END AS reason
+  FROM hazard_events)
+"""

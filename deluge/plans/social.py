@@ -10,6 +10,7 @@ from deluge.operators import events as E
 from deluge.operators import marts as M
 from deluge.operators import matching as X
 from deluge.operators import social as S
+from deluge.plans.events import UNIQUE_EVENTS_SQL
 from deluge.sources.tables import (HAZARD_EVENTS, POST_HITS, POST_PAYLOADS, POST_SIGNALS,
                                    load)
 
@@ -179,3 +180,39 @@ def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_confidence",
         F.coalesce("with_country", zero).alias("with_country"),
         F.coalesce("with_place", zero).alias("with_place"))
+
+
+# ------------------------------------------------------------- reference SQL
+
+MATCH_SIGNALS_SQL = """
+WITH u AS ({unique}),
+s AS (SELECT * FROM post_signals WHERE signal_confidence > 0)
+SELECT u.id AS event_id, s.id AS signal_id, s.created_at, s.signal_confidence, s.platform,
+       coalesce(u.h3_index = s.h3_index, false) AS by_cell,
+       coalesce(lower(u.country) = lower(s.country), false) AS by_country
+FROM u JOIN s
+  ON s.created_at >= CAST(u.date_start AS TIMESTAMPTZ) - INTERVAL 1 DAY
+ AND s.created_at <= CAST(coalesce(u.date_end, u.date_start) AS TIMESTAMPTZ) + INTERVAL 3 DAY
+ AND (u.h3_index = s.h3_index OR lower(u.country) = lower(s.country))
+""".replace("{unique}", UNIQUE_EVENTS_SQL)
+
+SIGNALS_BY_PLATFORM_SQL = """
+SELECT platform, count(*) AS signal_count, count(country) AS with_country,
+       count(h3_index) AS with_h3, avg(signal_confidence) AS avg_signal_confidence,
+       min(created_at) AS earliest_signal, max(created_at) AS latest_signal
+FROM post_signals GROUP BY platform
+"""
+
+SIGNALS_BY_COUNTRY_DAY_SQL = """
+SELECT coalesce(country, 'unknown') AS country, signal_date, signal_count,
+       avg_signal_confidence, high_confidence_count, platforms, languages
+FROM (
+  SELECT country, CAST(created_at AS DATE) AS signal_date, count(*) AS signal_count,
+         avg(signal_confidence) AS avg_signal_confidence,
+         count(*) FILTER (WHERE signal_confidence >= 0.5) AS high_confidence_count,
+         coalesce(list_sort(list_distinct(list(platform) FILTER (WHERE platform IS NOT NULL))),
+                  []::VARCHAR[]) AS platforms,
+         coalesce(list_sort(list_distinct(list(language) FILTER (WHERE language IS NOT NULL))),
+                  []::VARCHAR[]) AS languages
+  FROM post_signals WHERE created_at IS NOT NULL GROUP BY 1, 2)
+"""
