@@ -7,7 +7,7 @@ of which aggregate partially before exchanging rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deluge.functions import payload as J
@@ -171,23 +171,31 @@ def refresh_signals(landed: DataFrame, stored: DataFrame, loaded_at: Column,
                     gazetteer: Gazetteer = DEFAULT_GAZETTEER) -> DataFrame:
     """Re-score the current post of every key and merge it into the signals table.
 
-    Admitted rows replace the stored row of their key (the id is a digest of the
-    key) or are added; stored keys whose current post has any exclusion are deleted; other
-    stored rows stay as they are.
+    Admitted rows replace the stored rows of their key (the id is a digest of the
+    key) or are added; stored keys whose current post has any exclusion are
+    deleted; other stored rows, repeated keys included, stay as they are.
+
+    Stored and re-scored rows meet in one shuffle on the key: each row carries an
+    action (0 keep stored, 1 delete key, 2 replace key, NULL leave alone) and a
+    window takes the strongest action per key. The merge keeps no filter on the
+    re-scored rows themselves, because Spark would push such a filter below the
+    parsing and scoring projection and evaluate that projection again inside it.
     """
-    current = latest_per_key(landed, ["platform", "post_id"])
-    conformed = conform_posts(current, lexicon, gazetteer)
-    tagged = conformed.withColumn("_reason", signal_rejection())
-    admitted = tagged.where(F.col("_reason").isNull())
-    retract = tagged.where(F.size("excluded_keywords") > 0).select("platform", "post_id")
     keys = ["platform", "post_id"]
-    incoming = admitted.select(
+    conformed = conform_posts(latest_per_key(landed, keys), lexicon, gazetteer)
+    action = (F.when(signal_rejection().isNull(), F.lit(2))
+              .when(F.size("excluded_keywords") > 0, F.lit(1)))
+    incoming = conformed.select(
         signal_id(F.col("platform"), F.col("post_id")).alias("id"),
         *[F.col(c) for c in SIGNAL_COLUMNS[1:22]],
-        loaded_at.cast("timestamp").alias("loaded_at"))
-    touched = incoming.select(*keys).unionByName(retract)
-    kept = stored.join(touched, keys, "left_anti").select(*SIGNAL_COLUMNS)
-    return kept.unionByName(incoming.select(*SIGNAL_COLUMNS))
+        loaded_at.cast("timestamp").alias("loaded_at"),
+        action.alias("_action"))
+    current = stored.select(*SIGNAL_COLUMNS, F.lit(0).alias("_action"))
+    strongest = F.max("_action").over(Window.partitionBy(*keys))
+    merged = current.unionByName(incoming).withColumn("_top", strongest)
+    keep = (((F.coalesce(F.col("_top"), F.lit(0)) == 0) & (F.col("_action") == 0))
+            | ((F.col("_top") == 2) & (F.col("_action") == 2)))
+    return merged.where(F.coalesce(keep, F.lit(False))).select(*SIGNAL_COLUMNS)
 
 
 # ----------------------------------------------------------- search results
