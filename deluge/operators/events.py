@@ -70,48 +70,46 @@ def with_geojson(events: DataFrame) -> DataFrame:
     return events.select(*cols)
 
 
-def stored_events(conformed: DataFrame, loaded_at: Column) -> DataFrame:
-    """Admitted conformed rows as stored events: the latest `seq` per natural key.
-
-    Expects the canonical fields plus `seq`. Rows without a start date or with an
-    empty id are not admitted.
+def merge_events(conformed: DataFrame, stored: DataFrame, loaded_at: Column) -> DataFrame:
+    """Keyed merge of conformed catalogue rows into the stored event table.
+
+    Expects the canonical fields plus `seq` in `conformed`. A conformed row is
+    admitted when it has a start date and a non-empty id; among admitted rows of
+    a (source, source_event_id) key the highest `seq` wins and replaces every
+    field of the stored row (NULLs included), with `loaded_at` set to the run
+    time. Stored keys with no admitted row keep their latest stored row (by
+    `loaded_at`), so the result has one row per key and nothing is deleted.
+
+    Both sides meet in one aggregation on the key, which Spark combines
+    partially before the shuffle. Admission enters as the ranking value
+    (rejected rows rank NULL, which `max_by` skips) rather than as a filter,
+    because Spark would push a filter below the conforming projection and
+    evaluate that projection again inside it.
     """
-    # Admission enters as the ordering of the latest-row aggregate (rejected rows
-    # order as NULL, which max_by skips) rather than as a filter, which Spark
-    # would push below the conforming projection and evaluate twice.
-    rank = F.when(event_rejection(F.col("date_start"), F.col("source_event_id")).isNull(),
-                  F.col("seq"))
-    ranked = conformed.withColumn("_rank", rank)
-    others = [c for c in conformed.columns if c not in ("source", "source_event_id")]
-    latest = (ranked.groupBy("source", "source_event_id")
-              .agg(F.max_by(F.struct(*others), F.col("_rank")).alias("_row"))
-              .where(F.col("_row").isNotNull())
-              .select("source", "source_event_id", "_row.*"))
-    return latest.select(
-        event_id(F.col("source"), F.col("source_event_id")).alias("id"),
-        *[F.col(c) for c in EVENT_COLUMNS[1:11]],
-        make_point(F.col("latitude"), F.col("longitude")).alias("geometry"),
-        *[F.col(c) for c in EVENT_COLUMNS[12:20]],
-        loaded_at.cast("timestamp").alias("loaded_at"),
-    )
-
-
-def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Keyed merge: incoming rows replace stored rows with the same key (all fields,
-    NULLs included) or are added; stored keys absent from `incoming` stay as they
-    are; nothing is deleted. `incoming` must hold one row per key.
-    """
-    kept = stored.join(incoming.select(*keys), on=_null_safe_keys(stored, incoming, keys),
-                       how="left_anti")
-    return kept.unionByName(incoming.select(*stored.columns))
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+    keys = ["source", "source_event_id"]
+    values = [c for c in EVENT_COLUMNS if c not in keys]
+    admitted = event_rejection(F.col("date_start"), F.col("source_event_id")).isNull()
+    incoming = conformed.select(
+        *keys,
+        F.struct(
+            event_id(F.col("source"), F.col("source_event_id")).alias("id"),
+            *[F.col(c) for c in EVENT_COLUMNS[3:11]],
+            make_point(F.col("latitude"), F.col("longitude")).alias("geometry"),
+            *[F.col(c) for c in EVENT_COLUMNS[12:20]],
+            loaded_at.cast("timestamp").alias("loaded_at"),
+        ).alias("_row"),
+        F.when(admitted, F.struct(F.lit(1).alias("tier"), F.col("seq").cast("bigint")
+                                  .alias("order"))).alias("_rank"))
+    current = stored.select(
+        *keys, F.struct(*[F.col(c) for c in values]).alias("_row"),
+        F.struct(F.lit(0).alias("tier"), F.unix_micros(F.col("loaded_at")).alias("order"))
+        .alias("_rank"))
+    merged = (current.unionByName(incoming).groupBy(*keys)
+              .agg(F.max_by(F.col("_row"), F.col("_rank")).alias("_row"),
+                   F.max(F.col("_rank")).alias("_best"))
+              .where(F.col("_best").isNotNull()))
+    return merged.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c)
+                           for c in EVENT_COLUMNS])
 
 
 def source_relabel(events: DataFrame, old: str = "GloFAS",

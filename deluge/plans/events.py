@@ -86,9 +86,17 @@ def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.with_geojson(_unique(spark, data_dir))
 
 
+FLAT_EVENT_COLUMNS = ("id", "source", "source_event_id", "date_start", "country", "latitude",
+                      "longitude", "geometry_geojson", "h3_index")
+
+
 def events_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored events, duplicates included, geometry as GeoJSON."""
-    return E.with_geojson(_events(spark, data_dir))
+    """All stored events, duplicates included, located by GeoJSON point text.
+
+    The serving view `flood_events` keeps every column; this flat export keeps
+    the identifying and locating ones.
+    """
+    return E.with_geojson(_events(spark, data_dir)).select(*FLAT_EVENT_COLUMNS)
 
 
 def admit_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,11 +49,7 @@ def refresh_events(landed: DataFrame, stored: DataFrame, run_at: Column,
     they are (one row per key); nothing is deleted.
     """
     conformed, status = conform_all(landed, conformers)
-    keys = ["source", "source_event_id"]
-    incoming = E.stored_events(conformed, run_at)
-    current = S.latest_per_key(stored, keys, "loaded_at").select(*E.EVENT_COLUMNS)
-    merged = E.upsert_by_key(current, incoming.select(*E.EVENT_COLUMNS), keys)
-    return merged, status
+    return E.merge_events(conformed, stored, run_at), status
 
 
 def event_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -133,11 +133,14 @@ def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signals_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored signals without the raw payload, geometry as GeoJSON."""
-    signals = _signals(spark, data_dir).drop("raw_payload")
-    cols = [geojson_point(F.col("geometry")).alias("geometry_geojson") if c == "geometry"
-            else F.col(c) for c in signals.columns]
-    return signals.select(*cols)
+    """All stored signals without the raw payload, located by GeoJSON point text.
+
+    The serving view `social_flood_signals` keeps every other column; this flat
+    export keeps the identifying, scoring and locating ones.
+    """
+    signals = _signals(spark, data_dir)
+    return signals.select("id", "platform", "post_id", "created_at", "text", "signal_confidence",
+                          "country", geojson_point(F.col("geometry")).alias("geometry_geojson"))
 
 
 def geojson_points(spark: SparkSession, data_dir: str) -> DataFrame:
