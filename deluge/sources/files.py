@@ -1,25 +1,32 @@
 """Scans of landed catalogue files into the raw payload table.
 
 A landing folder holds one sub-folder per source. CSV files of any delimiter
-(workbook exports that are really CSV included) and JSON response pages are
-read with Spark's own readers in parallel across files; each record becomes one
-JSON payload row with its file path. Only per-file metadata (path, dialect)
-reaches the driver, never file contents.
+and JSON response pages are read with Spark's own readers in parallel across
+files; workbooks and zipped shapefiles are read one file per task by the small
+readers in `deluge.sources.archives`. Each record becomes one JSON payload row
+with its file path. Only per-file metadata (path, kind, dialect) reaches the
+driver, never file contents.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deluge.session import path_exists
+from deluge.sources import archives
 
 CANDIDATE_DELIMITERS = (",", ";", "\t", "|")
 # Top-level arrays that hold the records of a response page, by page layout.
 PAGE_ARRAYS = ("results", "data", "posts")
 _HEADER_BYTES = 65536
+# Zip archives: workbooks by their extension, any other archive as a zipped shapefile.
+_ZIP_MAGIC = bytearray(b"PK\x03\x04")
+WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
 
 
 def _files(spark: SparkSession, landing: str) -> DataFrame:
@@ -53,8 +60,8 @@ def file_manifest(spark: SparkSession, landing: str, fallbacks: DataFrame | None
 
 
 def file_dialects(spark: SparkSession, landing: str) -> DataFrame:
-    """Per file: kind ('csv' or 'json') and, for CSV, the delimiter most frequent in
-    the header line."""
+    """Per file: kind ('csv', 'json', 'workbook' or 'shapefile') and, for CSV, the
+    delimiter most frequent in the header line."""
     head = F.decode(F.substring(F.col("content"), 1, _HEADER_BYTES), "UTF-8")
     first_line = F.substring_index(head, "\n", 1)
     counts = [F.size(F.split(first_line, "\\" + d if d in "|" else d)) - 1
@@ -62,10 +69,15 @@ def file_dialects(spark: SparkSession, landing: str) -> DataFrame:
     best = F.greatest(*counts)
     delim = F.coalesce(*[F.when(c == best, F.lit(d)) for c, d in zip(counts, CANDIDATE_DELIMITERS)])
     is_json = F.ltrim(head).startswith("{") | F.ltrim(head).startswith("[")
+    is_zip = F.substring(F.col("content"), 1, 4) == F.lit(_ZIP_MAGIC)
+    is_book = F.lit(False)
+    for suffix in WORKBOOK_SUFFIXES:
+        is_book = is_book | F.lower(F.col("path")).endswith(suffix)
+    kind = (F.when(is_zip & is_book, F.lit("workbook")).when(is_zip, F.lit("shapefile"))
+            .when(is_json, F.lit("json")).otherwise(F.lit("csv")))
     return _files(spark, landing).select(
-        "path", _source_of(F.col("path")).alias("source"),
-        F.when(is_json, F.lit("json")).otherwise(F.lit("csv")).alias("kind"),
-        F.when(~is_json, delim).alias("delimiter"))
+        "path", _source_of(F.col("path")).alias("source"), kind.alias("kind"),
+        F.when(kind == "csv", delim).alias("delimiter"))
 
 
 def read_csv_payloads(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:
@@ -87,6 +99,33 @@ def read_json_pages(spark: SparkSession, paths: list[str]) -> DataFrame:
         "file_path", F.to_json("r").alias("payload"))
 
 
+_READERS = {"workbook": archives.workbook_records, "shapefile": archives.shapefile_records}
+
+
+def read_zipped_payloads(spark: SparkSession, paths: list[str], kind: str) -> DataFrame:
+    """Records of workbooks or zipped shapefiles as payload rows, one file per task.
+
+    A file that cannot be read fails the scan with its path in the message.
+    """
+    reader = _READERS[kind]
+
+    def records(batches):
+        for batch in batches:
+            out_paths, payloads = [], []
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    rows = reader(bytes(content))
+                except Exception as exc:
+                    raise ValueError(f"cannot read {kind} {path}: {exc}") from exc
+                for row in rows:
+                    out_paths.append(path)
+                    payloads.append(json.dumps(row, ensure_ascii=False, default=str))
+            yield pd.DataFrame({"file_path": out_paths, "payload": payloads})
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInPandas(records, "file_path string, payload string")
+
+
 def landed_file_scan(spark: SparkSession, landing: str) -> DataFrame:
     """All landed files under `landing` as one raw payload table.
 
@@ -101,8 +140,12 @@ def landed_file_scan(spark: SparkSession, landing: str) -> DataFrame:
         groups.setdefault((kind, delim), []).append(path)
     parts = []
     for (kind, delim), paths in sorted(groups.items(), key=lambda kv: (kv[0][0], kv[0][1] or "")):
-        parts.append(read_json_pages(spark, paths) if kind == "json"
-                     else read_csv_payloads(spark, paths, delim))
+        if kind == "json":
+            parts.append(read_json_pages(spark, paths))
+        elif kind in _READERS:
+            parts.append(read_zipped_payloads(spark, paths, kind))
+        else:
+            parts.append(read_csv_payloads(spark, paths, delim))
     if not parts:
         return spark.createDataFrame([], "source string, file_path string, payload string, "
                                          "seq bigint")
