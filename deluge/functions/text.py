@@ -1,7 +1,9 @@
 """Post text classification, scoring and location as column expressions.
 
-Term lists are literal arrays filtered by a `contains` lambda, so every hit is
-found, nested terms included ("flood" inside "flash flood"). Each location
+Term hits are one `CASE WHEN instr(...)` per term, gathered into an array and
+stripped of NULLs, so every hit is found in list order, nested terms included
+("flood" inside "flash flood"), and the whole test stays in generated code (a
+lambda over a term array would be interpreted row by row). Each location
 strategy is one regular expression whose alternatives sit in a lookahead, so
 overlapping hits survive ("South Sudan" also yields "Sudan"); hits are ranked by
 list position and the best rank wins.
@@ -26,16 +28,31 @@ def fold(text: Column) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))
 
 
+def _found(folded: Column, terms) -> Column:
+    """Distinct terms that occur in the folded text, in list order."""
+    terms = list(dict.fromkeys(terms))
+    if not terms:
+        return F.array().cast("array<string>")
+    hits = F.array(*[F.when(F.instr(folded, F.lit(t)) > 0, F.lit(t)) for t in terms])
+    return F.array_except(hits, F.array(F.lit(None).cast("string")))
+
+
+def _any(folded: Column, terms) -> Column:
+    """Whether any term occurs in the folded text."""
+    out = F.lit(False)
+    for t in dict.fromkeys(terms):
+        out = out | (F.instr(folded, F.lit(t)) > 0)
+    return out
+
+
 def term_hits(text: Column, terms) -> Column:
     """Terms found as substrings of the folded text, in list order."""
-    folded = fold(text)
-    return F.filter(_terms(t.lower() for t in terms), lambda t: F.instr(folded, t) > 0)
+    return _found(fold(text), [t.lower() for t in terms])
 
 
 def exclusion_hits(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """Excluded phrases found, in list order, then one marker per metaphor pattern."""
-    phrases = F.filter(_terms(lexicon.excluded_phrases),
-                       lambda t: F.instr(fold(text), t) > 0)
+    phrases = _found(fold(text), lexicon.excluded_phrases)
     markers = [F.when(F.coalesce(text, F.lit("")).rlike("(?iUd)" + pattern), F.lit(marker))
                for marker, pattern in lexicon.metaphor_patterns]
     tail = F.array_compact(F.array(*markers))
@@ -53,7 +70,7 @@ def classify(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     ctx = term_hits(t, lexicon.context_terms)
     strong = term_hits(t, lexicon.strong_terms)
     excl = exclusion_hits(t, lexicon)
-    hashtag = F.exists(_terms(lexicon.hashtags), lambda h: F.instr(fold(t), h) > 0)
+    hashtag = _any(fold(t), lexicon.hashtags)
     first_reject = (t == "") | (F.size(excl) > 0) | (F.size(kw) == 0)
     no_context = (F.size(strong) == 0) & (F.size(ctx) == 0) & ~hashtag
     score = (F.lit(0.45)
@@ -85,7 +102,7 @@ def relevance(text: Column, keywords: Column, context_terms: Column, strong_term
     Zero for empty text, no keyword or any exclusion.
     """
     t = F.coalesce(text, F.lit(""))
-    disaster = F.exists(_terms(lexicon.disaster_words), lambda w: F.instr(fold(t), w) > 0)
+    disaster = _any(fold(t), lexicon.disaster_words)
     base = (F.coalesce(filter_score, F.lit(0.4))
             + F.least(F.size(keywords), F.lit(4)).cast("double") * F.lit(0.06)
             + F.least(F.size(context_terms), F.lit(5)).cast("double") * F.lit(0.04)
