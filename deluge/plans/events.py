@@ -279,3 +279,41 @@ SELECT id, reason IS NULL AS admitted, reason FROM (
                   WHEN coalesce(trim(source_event_id), '') = '' THEN 'missing_id' END AS reason
   FROM hazard_events)
 """
+
+BY_CELL_SQL = f"""
+SELECT h3_index, count(*) AS event_count, avg(severity) AS avg_severity,
+       CAST(coalesce(sum(deaths), 0) AS BIGINT) AS total_deaths,
+       min(date_start) AS earliest_event, max(date_start) AS latest_event
+FROM ({UNIQUE_EVENTS_SQL}) u WHERE h3_index IS NOT NULL GROUP BY h3_index
+"""
+
+BY_BASIN_YEAR_SQL = f"""
+WITH b AS (
+  SELECT CASE WHEN coalesce(trim(river_basin), '') <> '' THEN trim(river_basin)
+              WHEN country IS NOT NULL THEN country ELSE 'Unknown' END AS basin,
+         CASE WHEN coalesce(trim(river_basin), '') <> '' THEN 'river_basin'
+              WHEN country IS NOT NULL THEN 'country_proxy' ELSE 'unknown' END AS basin_source,
+         CAST(year(date_start) AS INTEGER) AS year, severity
+  FROM ({UNIQUE_EVENTS_SQL}) u)
+SELECT basin, basin_source, year, count(*) AS event_count, avg(severity) AS avg_severity
+FROM b GROUP BY basin, basin_source, year
+"""
+
+IMPACT_PROFILE_SQL = """
+SELECT source, count(*) AS rows, count(displaced) AS with_displaced,
+       CAST(sum(displaced) AS BIGINT) AS total_displaced, max(displaced) AS max_displaced,
+       CAST(sign(avg(displaced)) * floor(abs(avg(displaced)) + 0.5) AS BIGINT) AS avg_displaced
+FROM hazard_events GROUP BY source
+"""
+
+DEDUP_IMPACT_SQL = f"""
+WITH b AS (SELECT count(*) AS n, coalesce(sum(deaths), 0) AS d,
+                  coalesce(sum(displaced), 0) AS x FROM hazard_events),
+     a AS (SELECT count(*) AS n, coalesce(sum(deaths), 0) AS d,
+                  coalesce(sum(displaced), 0) AS x FROM ({UNIQUE_EVENTS_SQL}) u)
+SELECT b.n AS events_before, a.n AS events_after, CAST(b.d AS BIGINT) AS deaths_before,
+       CAST(a.d AS BIGINT) AS deaths_after, CAST(b.x AS BIGINT) AS displaced_before,
+       CAST(a.x AS BIGINT) AS displaced_after, b.n - a.n AS rows_removed,
+       CAST(b.x - a.x AS BIGINT) AS displaced_removed
+FROM b, a
+"""

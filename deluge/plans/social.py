@@ -219,3 +219,31 @@ FROM (
                   []::VARCHAR[]) AS languages
   FROM post_signals WHERE created_at IS NOT NULL GROUP BY 1, 2)
 """
+
+EVENT_EVIDENCE_SQL = f"""
+SELECT event_id, count(*) AS social_signal_count, min(created_at) AS first_social_signal_at,
+       max(created_at) AS latest_social_signal_at,
+       avg(signal_confidence) AS avg_social_signal_confidence,
+       coalesce(list_sort(list_distinct(list(platform) FILTER (WHERE platform IS NOT NULL))),
+                []::VARCHAR[]) AS social_platforms
+FROM ({MATCH_SIGNALS_SQL}) m GROUP BY event_id
+"""
+
+SIGNAL_COVERAGE_SQL = """
+SELECT platform, count(*) AS rows, count(country) AS with_country,
+       count(latitude) AS with_latitude, count(h3_index) AS with_h3,
+       avg(signal_confidence) AS avg_signal_confidence,
+       min(created_at) AS earliest_signal, max(created_at) AS latest_signal
+FROM post_signals GROUP BY platform
+"""
+
+HEADLINE_TOTALS_SQL = f"""
+WITH u AS ({UNIQUE_EVENTS_SQL})
+SELECT (SELECT count(*) FROM u) AS total_events,
+       (SELECT count(DISTINCT source) FROM u) AS active_sources,
+       (SELECT CAST(coalesce(sum(deaths), 0) AS BIGINT) FROM u) AS total_deaths,
+       (SELECT CAST(coalesce(sum(displaced), 0) AS BIGINT) FROM u) AS total_displaced,
+       (SELECT count(*) FROM post_signals) AS total_signals,
+       (SELECT CAST(date_trunc('month', min(date_start)) AS DATE) FROM u) AS first_month,
+       (SELECT CAST(date_trunc('month', max(date_start)) AS DATE) FROM u) AS last_month
+"""

@@ -123,6 +123,13 @@ def _rows(rows):
     ("id_profile", events.id_profile, events.ID_PROFILE_SQL),
     ("top_displaced", events.top_displaced, events.TOP_DISPLACED_SQL),
     ("admit_events", events.admit_events, events.ADMIT_EVENTS_SQL),
+    ("by_cell", events.by_cell, events.BY_CELL_SQL),
+    ("by_basin_year", events.by_basin_year, events.BY_BASIN_YEAR_SQL),
+    ("impact_profile", events.impact_profile, events.IMPACT_PROFILE_SQL),
+    ("dedup_impact", events.dedup_impact, events.DEDUP_IMPACT_SQL),
+    ("event_evidence", social.event_evidence, social.EVENT_EVIDENCE_SQL),
+    ("signal_coverage", social.signal_coverage, social.SIGNAL_COVERAGE_SQL),
+    ("headline_totals", social.headline_totals, social.HEADLINE_TOTALS_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
