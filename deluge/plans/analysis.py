@@ -10,6 +10,7 @@ from deluge.operators import marts as M
 from deluge.operators import matching as X
 from deluge.operators import quality as Q
 from deluge.operators import series as TS
+from deluge.plans.events import BY_MONTH_SQL
 from deluge.sources.tables import (HAZARD_EVENTS, INGEST_RUNS, POST_PAYLOADS, POST_SIGNALS,
                                    load)
 
@@ -202,3 +203,65 @@ SELECT count(*) FILTER (WHERE date_start IS NULL) AS missing_date_start,
        count(*) FILTER (WHERE severity < 0 OR severity > 10) AS severity_out_of_range
 FROM hazard_events
 """
+
+# Monthly series input: frozen-archive rows with a start and a country, by month.
+_SERIES_MONTHS_SQL = """
+SELECT country, CAST(date_trunc('month', date_start) AS DATE) AS month,
+       count(*) AS n, coalesce(sum(deaths), 0) AS deaths, avg(severity) AS severity
+FROM hazard_events
+WHERE source = 'Dartmouth_FO' AND date_start IS NOT NULL AND country IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DENSE_MONTHS_SQL = f"""
+WITH a AS ({_SERIES_MONTHS_SQL}),
+span AS (SELECT country, min(month) AS lo, max(month) AS hi FROM a GROUP BY country),
+grid AS (SELECT country, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+                                                     INTERVAL 1 MONTH)) AS DATE) AS month
+         FROM span)
+SELECT g.country, g.month, coalesce(a.n, 0) AS event_count,
+       CAST(a.deaths AS BIGINT) AS total_deaths, a.severity AS avg_severity
+FROM grid g LEFT JOIN a ON a.country = g.country AND a.month = g.month
+"""
+
+SERIES_SUMMARY_SQL = f"""
+WITH d AS ({DENSE_MONTHS_SQL}),
+p AS (SELECT country, max(event_count) AS peak FROM d GROUP BY country)
+SELECT d.country, min(d.month) AS first_month, max(d.month) AS last_month,
+       count(*) AS months, avg(d.event_count) AS mean_count, max(p.peak) AS peak_count,
+       min(d.month) FILTER (WHERE d.event_count = p.peak) AS peak_month
+FROM d JOIN p ON d.country = p.country GROUP BY d.country
+"""
+
+YEAR_MONTH_MATRIX_SQL = f"""
+SELECT country, CAST(year(month) AS INTEGER) AS year,
+       {", ".join(f"CAST(coalesce(sum(n) FILTER (WHERE month(month) = {m}), 0) AS BIGINT) AS m{m:02d}"
+                  for m in range(1, 13))}
+FROM ({_SERIES_MONTHS_SQL}) a GROUP BY country, year(month)
+"""
+
+SOURCE_YEAR_COVERAGE_SQL = """
+WITH e AS (SELECT source, CAST(year(date_start) AS INTEGER) AS year FROM hazard_events
+           WHERE year(date_start) BETWEEN 1985 AND 2025 AND source IS NOT NULL),
+src AS (SELECT source, min(year) AS first_year FROM e GROUP BY source),
+c AS (SELECT source, year, count(*) AS n FROM e GROUP BY source, year),
+years AS (SELECT CAST(unnest(range(1985, 2026)) AS INTEGER) AS year)
+SELECT y.year, s.source, coalesce(c.n, 0) AS event_count, s.first_year
+FROM years y CROSS JOIN src s LEFT JOIN c ON c.source = s.source AND c.year = y.year
+"""
+
+TRAILING_MEAN_SQL = """
+SELECT month, event_count,
+       CASE WHEN count(*) OVER w = 12 THEN avg(event_count) OVER w END AS value
+FROM ({by_month}) m WHERE month IS NOT NULL
+WINDOW w AS (ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+""".replace("{by_month}", BY_MONTH_SQL)
+
+WEAKEST_SIGNALS_SQL = """
+SELECT id, platform, signal_confidence,
+       round(CAST(flood_relevance_score AS DECIMAL(38, 12)), 3)::DOUBLE AS flood_relevance_score,
+       round(CAST(location_confidence AS DECIMAL(38, 12)), 3)::DOUBLE AS location_confidence,
+       country, substr(text, 1, 200) AS text_preview
+FROM post_signals WHERE signal_confidence IS NOT NULL
+ORDER BY signal_confidence, id LIMIT 15
+"""

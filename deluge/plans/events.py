@@ -317,3 +317,16 @@ SELECT b.n AS events_before, a.n AS events_after, CAST(b.d AS BIGINT) AS deaths_
        CAST(b.x - a.x AS BIGINT) AS displaced_removed
 FROM b, a
 """
+
+IMPACT_CONCENTRATION_SQL = """
+WITH d AS (SELECT displaced, row_number() OVER (ORDER BY displaced DESC) AS rn
+           FROM hazard_events WHERE displaced IS NOT NULL),
+t AS (SELECT sum(displaced) AS total FROM hazard_events),
+n AS (SELECT CAST(unnest([10, 100, 1000]) AS INTEGER) AS top_n),
+s AS (SELECT top_n, (SELECT coalesce(sum(displaced), 0) FROM d WHERE rn <= top_n) AS total_n
+      FROM n)
+SELECT top_n, CAST(total_n AS BIGINT) AS displaced_sum,
+       CASE WHEN t.total <> 0 THEN
+         round(CAST(100.0 * total_n / t.total AS DECIMAL(38, 12)), 2)::DOUBLE END AS pct_of_total
+FROM s, t
+"""

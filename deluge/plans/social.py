@@ -247,3 +247,16 @@ SELECT (SELECT count(*) FROM u) AS total_events,
        (SELECT CAST(date_trunc('month', min(date_start)) AS DATE) FROM u) AS first_month,
        (SELECT CAST(date_trunc('month', max(date_start)) AS DATE) FROM u) AS last_month
 """
+
+SIGNAL_FUNNEL_SQL = """
+WITH r AS (SELECT platform, count(DISTINCT post_id) AS raw_posts FROM post_payloads
+           GROUP BY platform),
+s AS (SELECT platform, count(*) AS n, avg(signal_confidence) AS c,
+             count(country) AS with_country, count(place_name) AS with_place
+      FROM post_signals GROUP BY platform)
+SELECT coalesce(r.platform, s.platform) AS platform, coalesce(r.raw_posts, 0) AS raw_posts,
+       coalesce(s.n, 0) AS staged_signals,
+       round(CAST(s.c AS DECIMAL(38, 12)), 3)::DOUBLE AS avg_confidence,
+       coalesce(s.with_country, 0) AS with_country, coalesce(s.with_place, 0) AS with_place
+FROM r FULL JOIN s ON r.platform = s.platform
+"""

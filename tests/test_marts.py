@@ -130,6 +130,14 @@ def _rows(rows):
     ("event_evidence", social.event_evidence, social.EVENT_EVIDENCE_SQL),
     ("signal_coverage", social.signal_coverage, social.SIGNAL_COVERAGE_SQL),
     ("headline_totals", social.headline_totals, social.HEADLINE_TOTALS_SQL),
+    ("impact_concentration", events.impact_concentration, events.IMPACT_CONCENTRATION_SQL),
+    ("signal_funnel", social.signal_funnel, social.SIGNAL_FUNNEL_SQL),
+    ("dense_months", analysis.dense_months, analysis.DENSE_MONTHS_SQL),
+    ("series_summary", analysis.series_summary, analysis.SERIES_SUMMARY_SQL),
+    ("year_month_matrix", analysis.year_month_matrix, analysis.YEAR_MONTH_MATRIX_SQL),
+    ("source_year_coverage", analysis.source_year_coverage, analysis.SOURCE_YEAR_COVERAGE_SQL),
+    ("trailing_mean", analysis.trailing_mean, analysis.TRAILING_MEAN_SQL),
+    ("weakest_signals", analysis.weakest_signals, analysis.WEAKEST_SIGNALS_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
