@@ -10,7 +10,8 @@ from deluge.operators import marts as M
 from deluge.operators import matching as X
 from deluge.operators import quality as Q
 from deluge.operators import series as TS
-from deluge.plans.events import BY_MONTH_SQL
+from deluge.plans.events import (BY_BASIN_YEAR_SQL, BY_MONTH_SQL, BY_REGION_SQL,
+                                 UNIQUE_EVENTS_SQL)
 from deluge.sources.tables import (HAZARD_EVENTS, INGEST_RUNS, POST_PAYLOADS, POST_SIGNALS,
                                    load)
 
@@ -265,3 +266,33 @@ SELECT id, platform, signal_confidence,
 FROM post_signals WHERE signal_confidence IS NOT NULL
 ORDER BY signal_confidence, id LIMIT 15
 """
+
+# Lookups at their default parameters.
+EVENTS_PAGE_SQL = f"""
+SELECT id, source, source_event_id, event_name, date_start, date_end, country, deaths,
+       displaced, severity, h3_index
+FROM ({UNIQUE_EVENTS_SQL}) u ORDER BY date_start DESC NULLS LAST, id LIMIT 100
+"""
+
+TOP_REGIONS_SQL = f"""
+SELECT * FROM ({BY_REGION_SQL}) r ORDER BY event_count DESC, country LIMIT 500
+"""
+
+EVENTS_IN_PERIOD_SQL = f"""
+SELECT id, source, source_event_id, date_start, date_end, country, severity
+FROM ({UNIQUE_EVENTS_SQL}) u WHERE date_start IS NOT NULL
+ORDER BY date_start DESC, id LIMIT 500
+"""
+
+EVENTS_BY_SEVERITY_SQL = f"""
+SELECT id, source, date_start, country, severity
+FROM ({UNIQUE_EVENTS_SQL}) u WHERE severity BETWEEN 0 AND 10
+ORDER BY severity DESC, date_start DESC NULLS LAST, id LIMIT 500
+"""
+
+COUNTRY_SEARCH_SQL = f"""
+SELECT id, source, country, date_start FROM ({UNIQUE_EVENTS_SQL}) u
+WHERE contains(lower(country), 'united')
+"""
+
+BASIN_HISTORY_SQL = f"SELECT * FROM ({BY_BASIN_YEAR_SQL}) b"

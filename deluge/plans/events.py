@@ -330,3 +330,22 @@ SELECT top_n, CAST(total_n AS BIGINT) AS displaced_sum,
          round(CAST(100.0 * total_n / t.total AS DECIMAL(38, 12)), 2)::DOUBLE END AS pct_of_total
 FROM s, t
 """
+
+SOURCE_OVERLAP_SQL = """
+WITH a AS (SELECT CAST(date_start AS DATE) AS day, country FROM hazard_events
+           WHERE source = 'Dartmouth_FO'),
+b AS (SELECT CAST(date_start AS DATE) AS day, country FROM hazard_events
+      WHERE source = 'Dartmouth_MasterList'),
+p AS (SELECT a.day, a.country FROM a JOIN b ON a.day = b.day AND a.country = b.country)
+SELECT (SELECT count(*) FROM a) AS rows_a, (SELECT count(*) FROM b) AS rows_b,
+       (SELECT count(*) FROM p) AS matched_pairs,
+       (SELECT count(*) FROM (SELECT DISTINCT day, country FROM p)) AS matched_keys
+"""
+
+VINTAGE_COMPARE_SQL = """
+SELECT l.source_event_id, l.deaths AS live_deaths, f.deaths AS frozen_deaths,
+       l.displaced AS live_displaced, f.displaced AS frozen_displaced
+FROM hazard_events l JOIN hazard_events f ON l.source_event_id = f.source_event_id
+WHERE l.source = 'Dartmouth_MasterList' AND f.source = 'Dartmouth_FO'
+ORDER BY l.displaced DESC NULLS LAST, l.source_event_id, f.id, l.id LIMIT 10
+"""

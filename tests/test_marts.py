@@ -138,6 +138,14 @@ def _rows(rows):
     ("source_year_coverage", analysis.source_year_coverage, analysis.SOURCE_YEAR_COVERAGE_SQL),
     ("trailing_mean", analysis.trailing_mean, analysis.TRAILING_MEAN_SQL),
     ("weakest_signals", analysis.weakest_signals, analysis.WEAKEST_SIGNALS_SQL),
+    ("source_overlap", events.source_overlap, events.SOURCE_OVERLAP_SQL),
+    ("vintage_compare", events.vintage_compare, events.VINTAGE_COMPARE_SQL),
+    ("events_page", analysis.events_page, analysis.EVENTS_PAGE_SQL),
+    ("top_regions", analysis.top_regions, analysis.TOP_REGIONS_SQL),
+    ("events_in_period", analysis.events_in_period, analysis.EVENTS_IN_PERIOD_SQL),
+    ("events_by_severity", analysis.events_by_severity, analysis.EVENTS_BY_SEVERITY_SQL),
+    ("country_search", analysis.country_search, analysis.COUNTRY_SEARCH_SQL),
+    ("basin_history", analysis.basin_history, analysis.BASIN_HISTORY_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
