@@ -7,6 +7,8 @@ of which aggregate partially before exchanging rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -293,6 +295,23 @@ def rejected_batches(landed: DataFrame) -> DataFrame:
             .where(F.col("empty_ids") > 0))
 
 
+def report_rejected_batches(landed: DataFrame, shown: int = 100) -> list[str]:
+    """Log the ids of rejected batches as an error; returns the ids logged.
+
+    Only batch ids reach the driver (one per rejected batch, of which there are
+    few); the message lists at most `shown` of them and gives the full count.
+    """
+    rejected = rejected_batches(landed).select("batch_id")
+    total = rejected.count()
+    if not total:
+        return []
+    ids = [r["batch_id"] for r in rejected.orderBy("batch_id").limit(shown).collect()]
+    more = f" and {total - len(ids)} more" if total > len(ids) else ""
+    logging.getLogger("deluge").error(
+        "rejected %d post batch(es) with an empty post id: %s%s", total, ", ".join(ids), more)
+    return ids
+
+
 def raw_post_upsert(landed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Merge landed batches into the raw post store, last write (highest seq) winning.
 

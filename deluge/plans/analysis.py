@@ -12,6 +12,7 @@ from deluge.operators import quality as Q
 from deluge.operators import series as TS
 from deluge.plans.events import (BY_BASIN_YEAR_SQL, BY_MONTH_SQL, BY_REGION_SQL,
                                  UNIQUE_EVENTS_SQL)
+from deluge.plans.social import EVENTS_WITH_SIGNALS_SQL
 from deluge.sources.tables import (HAZARD_EVENTS, INGEST_RUNS, POST_PAYLOADS, POST_SIGNALS,
                                    load)
 
@@ -296,3 +297,39 @@ WHERE contains(lower(country), 'united')
 """
 
 BASIN_HISTORY_SQL = f"SELECT * FROM ({BY_BASIN_YEAR_SQL}) b"
+
+CORROBORATED_PAGE_SQL = """
+SELECT id, source, country, date_start, social_signal_count, first_social_signal_at,
+       latest_social_signal_at, avg_social_signal_confidence, social_platforms
+FROM ({events_with_signals}) e
+ORDER BY social_signal_count DESC, date_start DESC NULLS LAST, id LIMIT 100
+""".replace("{events_with_signals}", EVENTS_WITH_SIGNALS_SQL)
+
+CENTERED_MEAN_SQL = f"""
+SELECT country, month,
+       CASE WHEN count(*) OVER w = 12 THEN avg(event_count) OVER w END AS value
+FROM ({DENSE_MONTHS_SQL}) d
+WINDOW w AS (PARTITION BY country ORDER BY month ROWS BETWEEN 6 PRECEDING AND 5 FOLLOWING)
+"""
+
+ANNUAL_TREND_SQL = f"""
+WITH a AS ({_SERIES_MONTHS_SQL}),
+span AS (SELECT country, greatest(min(year(month)), 1985) AS lo,
+                least(max(year(month)), 2019) AS hi FROM a GROUP BY country),
+years AS (SELECT country, unnest(range(lo, hi + 1)) AS year FROM span WHERE lo <= hi),
+totals AS (SELECT y.country, y.year, coalesce(sum(a.n), 0) AS total,
+                  row_number() OVER (PARTITION BY y.country ORDER BY y.year) AS i,
+                  row_number() OVER (PARTITION BY y.country ORDER BY y.year DESC) AS j
+           FROM years y LEFT JOIN a ON a.country = y.country AND year(a.month) = y.year
+           GROUP BY y.country, y.year)
+SELECT country, count(*) AS years, regr_slope(total, year) AS slope,
+       regr_intercept(total, year) AS intercept,
+       avg(total) FILTER (WHERE i <= 10) AS mean_first10,
+       avg(total) FILTER (WHERE j <= 10) AS mean_last10
+FROM totals GROUP BY country
+"""
+
+SIGNALS_PAGE_SQL = """
+SELECT id, platform, post_id, created_at, text, country, place_name, signal_confidence, h3_index
+FROM post_signals ORDER BY created_at DESC NULLS LAST, id LIMIT 100
+"""

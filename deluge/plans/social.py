@@ -88,8 +88,14 @@ def post_time_window(spark: SparkSession, data_dir: str, as_of=None, since=None,
 
 
 def raw_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw post store after merging every accepted landed batch."""
-    return S.raw_post_upsert(load(spark, data_dir, POST_PAYLOADS))
+    """The raw post store after merging every accepted landed batch.
+
+    Batches holding a row with an empty post id are rejected whole, and their ids
+    are reported as an error on the `deluge` logger before the merge is returned.
+    """
+    landed = load(spark, data_dir, POST_PAYLOADS)
+    S.report_rejected_batches(landed)
+    return S.raw_post_upsert(landed)
 
 
 def match_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,3 +266,21 @@ SELECT coalesce(r.platform, s.platform) AS platform, coalesce(r.raw_posts, 0) AS
        coalesce(s.with_country, 0) AS with_country, coalesce(s.with_place, 0) AS with_place
 FROM r FULL JOIN s ON r.platform = s.platform
 """
+
+RAW_POST_UPSERT_SQL = """
+WITH bad AS (SELECT DISTINCT batch_id FROM post_payloads
+             WHERE coalesce(trim(post_id), '') = ''),
+good AS (SELECT * FROM post_payloads WHERE batch_id NOT IN (SELECT batch_id FROM bad)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY platform, post_id ORDER BY seq DESC) AS rn
+           FROM good)
+SELECT seq, platform, post_id, source_url, file_path, batch_id, ingested_at, payload
+FROM ranked WHERE rn = 1
+"""
+
+EVENTS_WITH_SIGNALS_SQL = f"""
+SELECT u.id, u.source, u.source_event_id, u.date_start, u.date_end, u.country, u.h3_index,
+       u.severity, coalesce(e.social_signal_count, 0) AS social_signal_count,
+       e.first_social_signal_at, e.latest_social_signal_at, e.avg_social_signal_confidence,
+       coalesce(e.social_platforms, []::VARCHAR[]) AS social_platforms
+FROM ({UNIQUE_EVENTS_SQL}) u LEFT JOIN ({EVENT_EVIDENCE_SQL}) e ON u.id = e.event_id
+"""

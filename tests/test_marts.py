@@ -146,6 +146,12 @@ def _rows(rows):
     ("events_by_severity", analysis.events_by_severity, analysis.EVENTS_BY_SEVERITY_SQL),
     ("country_search", analysis.country_search, analysis.COUNTRY_SEARCH_SQL),
     ("basin_history", analysis.basin_history, analysis.BASIN_HISTORY_SQL),
+    ("raw_post_upsert", social.raw_post_upsert, social.RAW_POST_UPSERT_SQL),
+    ("events_with_signals", social.events_with_signals, social.EVENTS_WITH_SIGNALS_SQL),
+    ("signals_page", analysis.signals_page, analysis.SIGNALS_PAGE_SQL),
+    ("corroborated_page", analysis.corroborated_page, analysis.CORROBORATED_PAGE_SQL),
+    ("centered_mean", analysis.centered_mean, analysis.CENTERED_MEAN_SQL),
+    ("annual_trend", analysis.annual_trend, analysis.ANNUAL_TREND_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),

@@ -97,3 +97,13 @@ def test_raw_post_upsert_rejects_batches_with_empty_ids(spark):
     ], LANDED_SCHEMA)
     out = S.raw_post_upsert(landed)
     assert sorted((r["post_id"], r["seq"]) for r in out.collect()) == [("a", 2)]
+
+
+def test_rejected_batches_are_reported(spark, caplog):
+    landed = spark.createDataFrame([
+        _payload(1, "a", GOOD, "b1"), _payload(2, " ", GOOD, "b2"), _payload(3, "", GOOD, "b3"),
+    ], LANDED_SCHEMA)
+    with caplog.at_level("ERROR", logger="deluge"):
+        assert S.report_rejected_batches(landed) == ["b2", "b3"]
+    assert "rejected 2 post batch(es)" in caplog.text
+    assert S.report_rejected_batches(landed.where(F.col("batch_id") == "b1")) == []
