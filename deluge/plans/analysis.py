@@ -322,8 +322,9 @@ totals AS (SELECT y.country, y.year, coalesce(sum(a.n), 0) AS total,
                   row_number() OVER (PARTITION BY y.country ORDER BY y.year DESC) AS j
            FROM years y LEFT JOIN a ON a.country = y.country AND year(a.month) = y.year
            GROUP BY y.country, y.year)
-SELECT country, count(*) AS years, regr_slope(total, year) AS slope,
-       regr_intercept(total, year) AS intercept,
+SELECT country, count(*) AS years,
+       CASE WHEN count(*) > 1 THEN regr_slope(total, year) END AS slope,
+       CASE WHEN count(*) > 1 THEN regr_intercept(total, year) END AS intercept,
        avg(total) FILTER (WHERE i <= 10) AS mean_first10,
        avg(total) FILTER (WHERE j <= 10) AS mean_last10
 FROM totals GROUP BY country
