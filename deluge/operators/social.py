@@ -271,19 +271,21 @@ def post_time_window(hits: DataFrame, as_of: Column, since: Column | None = None
     """Hits whose post time lies in [lower, upper).
 
     The lower bound is `since`, else `as_of` minus the lookback when it is
-    positive, else none; the upper bound is `until`, else none.
+    positive, else none; the upper bound is `until`, else none. `as_of` may be a
+    column of the hits, such as `fetched_at`, the clock of the search that found
+    each hit.
     """
     t = F.coalesce(F.nullif(F.col("record.createdAt"), F.lit("")),
                    F.col("indexed_at")).try_cast("timestamp")
-    rows = hits.select("uri", "batch_id", t.alias("post_time")).where(
-        F.col("post_time").isNotNull())
-    if since is not None:
-        rows = rows.where(F.col("post_time") >= since)
-    elif lookback_hours > 0:
-        rows = rows.where(F.col("post_time") >= as_of - F.expr(f"INTERVAL {int(lookback_hours)} HOURS"))
+    lower = since
+    if lower is None and lookback_hours > 0:
+        lower = as_of - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
+    keep = t.isNotNull()
+    if lower is not None:
+        keep = keep & (t >= lower)
     if until is not None:
-        rows = rows.where(F.col("post_time") < until)
-    return rows
+        keep = keep & (t < until)
+    return hits.where(keep).select("uri", "batch_id", t.alias("post_time"))
 
 
 # ----------------------------------------------------------- raw post store

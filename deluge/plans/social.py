@@ -68,19 +68,11 @@ def post_time_window(spark: SparkSession, data_dir: str, as_of=None, since=None,
                      lookback_hours: int = 72) -> DataFrame:
     """Search hits created within a half-open window.
 
-    Without an explicit clock, `as_of` is the latest fetch time in the table, so
-    the default window is the lookback before the last fetch.
+    Without an explicit clock, each hit's lookback runs from its own fetch time,
+    the clock of the search run that found it.
     """
     hits = load(spark, data_dir, POST_HITS)
-    clock = F.lit(as_of).cast("timestamp") if as_of is not None else None
-    if clock is None and since is None and lookback_hours > 0:
-        last = hits.agg(F.max("fetched_at").alias("_as_of"), F.lit(1).alias("_k"))
-        rows = S.post_time_window(hits, F.col("_as_of"), None,
-                                  F.lit(until).cast("timestamp") if until else None, 0)
-        return (rows.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k")
-                .where(F.col("post_time") >= F.col("_as_of")
-                       - F.expr(f"INTERVAL {int(lookback_hours)} HOURS"))
-                .drop("_as_of", "_k"))
+    clock = F.lit(as_of).cast("timestamp") if as_of is not None else F.col("fetched_at")
     return S.post_time_window(hits, clock,
                               F.lit(since).cast("timestamp") if since else None,
                               F.lit(until).cast("timestamp") if until else None,
@@ -284,3 +276,11 @@ SELECT u.id, u.source, u.source_event_id, u.date_start, u.date_end, u.country, u
        coalesce(e.social_platforms, []::VARCHAR[]) AS social_platforms
 FROM ({UNIQUE_EVENTS_SQL}) u LEFT JOIN ({EVENT_EVIDENCE_SQL}) e ON u.id = e.event_id
 """
+
+POST_TIME_WINDOW_SQL = """
+SELECT uri, batch_id, t AS post_time
+FROM (SELECT uri, batch_id, fetched_at,
+             try_cast(coalesce(nullif(record.createdAt, ''), indexed_at) AS TIMESTAMPTZ) AS t
+      FROM post_hits)
+WHERE t IS NOT NULL AND t >= fetched_at - INTERVAL 72 HOUR
+"""
