@@ -94,7 +94,8 @@ def test_match_signals_plan_has_no_nested_loop(spark):
 def _duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("hazard_events", "post_signals", "post_payloads", "event_payloads"):
+    for name in ("hazard_events", "post_signals", "post_payloads", "event_payloads", "post_hits",
+                 "ingest_runs"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
                     f"read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
     return con
