@@ -12,7 +12,7 @@ from deluge.operators import quality as Q
 from deluge.operators import series as TS
 from deluge.plans.events import (BY_BASIN_YEAR_SQL, BY_MONTH_SQL, BY_REGION_SQL,
                                  UNIQUE_EVENTS_SQL)
-from deluge.plans.social import EVENTS_WITH_SIGNALS_SQL
+from deluge.plans.social import EVENTS_WITH_SIGNALS_SQL, SIGNALS_BY_COUNTRY_DAY_SQL
 from deluge.sources.tables import (HAZARD_EVENTS, INGEST_RUNS, POST_PAYLOADS, POST_SIGNALS,
                                    load)
 
@@ -334,3 +334,26 @@ SIGNALS_PAGE_SQL = """
 SELECT id, platform, post_id, created_at, text, country, place_name, signal_confidence, h3_index
 FROM post_signals ORDER BY created_at DESC NULLS LAST, id LIMIT 100
 """
+
+SEASONAL_PROFILE_SQL = f"""
+WITH d AS (SELECT country, CAST(month(month) AS INTEGER) AS calendar_month,
+                  CAST(event_count AS DOUBLE) AS v FROM ({DENSE_MONTHS_SQL}) s),
+q AS (SELECT country, calendar_month, count(*) AS n, avg(v) AS mean_count,
+             quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3
+      FROM d GROUP BY country, calendar_month),
+w AS (SELECT q.*, min(d.v) FILTER (WHERE d.v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(d.v) FILTER (WHERE d.v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM q JOIN d USING (country, calendar_month)
+      GROUP BY ALL)
+SELECT w.country, w.calendar_month, w.n, w.mean_count, w.q1, w.median, w.q3, w.whisker_low,
+       w.whisker_high,
+       count(*) FILTER (WHERE d.v < w.whisker_low OR d.v > w.whisker_high) AS outlier_count
+FROM w JOIN d USING (country, calendar_month)
+GROUP BY ALL
+"""
+
+SIGNAL_BURSTS_SQL = """
+SELECT * FROM ({by_country_day}) c WHERE avg_signal_confidence >= 0
+ORDER BY signal_date DESC, signal_count DESC, country LIMIT 500
+""".replace("{by_country_day}", SIGNALS_BY_COUNTRY_DAY_SQL)

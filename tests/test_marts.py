@@ -154,6 +154,8 @@ def _rows(rows):
     ("centered_mean", analysis.centered_mean, analysis.CENTERED_MEAN_SQL),
     ("annual_trend", analysis.annual_trend, analysis.ANNUAL_TREND_SQL),
     ("post_time_window", social.post_time_window, social.POST_TIME_WINDOW_SQL),
+    ("seasonal_profile", analysis.seasonal_profile, analysis.SEASONAL_PROFILE_SQL),
+    ("signal_bursts", analysis.signal_bursts, analysis.SIGNAL_BURSTS_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
