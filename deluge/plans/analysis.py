@@ -357,3 +357,28 @@ SIGNAL_BURSTS_SQL = """
 SELECT * FROM ({by_country_day}) c WHERE avg_signal_confidence >= 0
 ORDER BY signal_date DESC, signal_count DESC, country LIMIT 500
 """.replace("{by_country_day}", SIGNALS_BY_COUNTRY_DAY_SQL)
+
+RECENT_INGESTION_SQL = """
+(SELECT 'run' AS kind, batch_id, status, rows_ingested, started_at, finished_at,
+        NULL::VARCHAR AS post_id, NULL::TIMESTAMPTZ AS ingested_at, NULL::VARCHAR AS text_preview
+ FROM ingest_runs WHERE source = 'bluesky'
+ ORDER BY started_at DESC NULLS LAST, id LIMIT 3)
+UNION ALL
+(SELECT 'post', batch_id, NULL, NULL, NULL, NULL, post_id, ingested_at,
+        substr(CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.text') END,
+               1, 100)
+ FROM post_payloads ORDER BY ingested_at DESC NULLS LAST, seq DESC LIMIT 3)
+"""
+
+DECOMPOSE_SIMPLE_SQL = f"""
+WITH t AS (
+  SELECT country, month, event_count AS y,
+         CASE WHEN count(*) OVER w = 12 THEN avg(event_count) OVER w END AS trend
+  FROM ({DENSE_MONTHS_SQL}) d
+  WINDOW w AS (PARTITION BY country ORDER BY month ROWS BETWEEN 6 PRECEDING AND 5 FOLLOWING)),
+s AS (SELECT country, month(month) AS cm, avg(y - trend) AS seasonal FROM t
+      WHERE trend IS NOT NULL GROUP BY 1, 2)
+SELECT t.country, t.month, CAST(t.y AS DOUBLE) AS observed, t.trend, s.seasonal,
+       t.y - t.trend - s.seasonal AS residual
+FROM t LEFT JOIN s ON s.country = t.country AND s.cm = month(t.month)
+"""

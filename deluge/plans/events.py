@@ -349,3 +349,12 @@ FROM hazard_events l JOIN hazard_events f ON l.source_event_id = f.source_event_
 WHERE l.source = 'Dartmouth_MasterList' AND f.source = 'Dartmouth_FO'
 ORDER BY l.displaced DESC NULLS LAST, l.source_event_id, f.id, l.id LIMIT 10
 """
+
+TOP_RAW_VALUES_SQL = """
+SELECT seq, source, v AS displaced_text, CAST(v AS DOUBLE) AS displaced_value
+FROM (SELECT seq, source,
+             CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.Displaced') END AS v
+      FROM event_payloads)
+WHERE regexp_full_match(v, '[0-9.]+') AND TRY_CAST(v AS DOUBLE) IS NOT NULL
+ORDER BY CAST(v AS DOUBLE) DESC, seq LIMIT 10
+"""

@@ -156,6 +156,9 @@ def _rows(rows):
     ("post_time_window", social.post_time_window, social.POST_TIME_WINDOW_SQL),
     ("seasonal_profile", analysis.seasonal_profile, analysis.SEASONAL_PROFILE_SQL),
     ("signal_bursts", analysis.signal_bursts, analysis.SIGNAL_BURSTS_SQL),
+    ("top_raw_values", events.top_raw_values, events.TOP_RAW_VALUES_SQL),
+    ("recent_ingestion", analysis.recent_ingestion, analysis.RECENT_INGESTION_SQL),
+    ("decompose_simple", analysis.decompose_simple, analysis.DECOMPOSE_SIMPLE_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
