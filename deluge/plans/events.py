@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deluge.operators import conform as C
 from deluge.operators import events as E
 from deluge.operators import marts as M
+from deluge.sources import sinks
 from deluge.sources.tables import EVENT_PAYLOADS, HAZARD_EVENTS, load
 
 
@@ -106,10 +107,10 @@ def admit_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_relabel(spark: SparkSession, data_dir: str, old: str = "GloFAS",
                    new: str = C.MASTERLIST, out_dir: str | None = None) -> DataFrame:
-    """Rename a legacy source label; writes the relabelled table when `out_dir` is given."""
+    """Rename a legacy source label and write the relabelled table to a fresh folder
+    (`out_dir`, or one under the checkpoint location); returns the counts."""
     relabelled, counts = E.source_relabel(_events(spark, data_dir), old, new)
-    if out_dir:
-        relabelled.write.mode("overwrite").parquet(out_dir)
+    sinks.write_fresh(relabelled, spark, "hazard-events-relabelled", out_dir)
     return counts
 
 

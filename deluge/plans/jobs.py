@@ -126,20 +126,24 @@ def batch_log(event_landed: DataFrame, post_landed: DataFrame, runs: DataFrame)
 
 
 def ingestion_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Landed batches against the run log; new batches are appended when `log_dir` is set."""
+    """Landed batches against the run log.
+
+    Log rows for batches the run log lacks are appended to `log_dir` (a folder
+    under the checkpoint location when not given); a failure to append is
+    swallowed so it never fails the load.
+    """
     runs = load(spark, data_dir, INGEST_RUNS)
     log = batch_log(load(spark, data_dir, EVENT_PAYLOADS), load(spark, data_dir, POST_PAYLOADS),
                     runs)
-    if log_dir:
-        new = log.where(~F.col("logged")).select(
-            F.md5(F.col("batch_id")).alias("id"), "batch_id", "source",
-            F.lit(None).cast("string").alias("source_url"),
-            F.lit(None).cast("string").alias("file_path"),
-            F.lit(None).cast("string").alias("file_checksum"), "rows_ingested",
-            F.lit("success").alias("status"), F.lit(None).cast("string").alias("message"),
-            F.col("first_ingested_at").alias("started_at"),
-            F.col("last_ingested_at").alias("finished_at"))
-        sinks.append_log(new, log_dir)
+    new = log.where(~F.col("logged")).select(
+        F.md5(F.col("batch_id")).alias("id"), "batch_id", "source",
+        F.lit(None).cast("string").alias("source_url"),
+        F.lit(None).cast("string").alias("file_path"),
+        F.lit(None).cast("string").alias("file_checksum"), "rows_ingested",
+        F.lit("success").alias("status"), F.lit(None).cast("string").alias("message"),
+        F.col("first_ingested_at").alias("started_at"),
+        F.col("last_ingested_at").alias("finished_at"))
+    sinks.append_log(new, log_dir or shared_dir(spark, "ingest-log"))
     return log
 
 

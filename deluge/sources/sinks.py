@@ -28,9 +28,9 @@ def write_fresh(df: DataFrame, spark: SparkSession, purpose: str,
 def snapshot_batches(payloads: DataFrame, out_dir: str) -> DataFrame:
     """One JSON-lines snapshot per batch: every landed payload as written, nulls kept.
 
-    Returns batch_id, record_count and path. Re-running overwrites the same paths.
+    Returns batch_id, record_count and path. `out_dir` must not exist yet.
     """
-    payloads.select("batch_id", "payload").write.mode("overwrite").partitionBy(
+    payloads.select("batch_id", "payload").write.mode("errorifexists").partitionBy(
         "batch_id").text(out_dir)
     return payloads.groupBy("batch_id").agg(F.count(F.lit(1)).alias("record_count")).select(
         "batch_id", "record_count",
@@ -38,8 +38,11 @@ def snapshot_batches(payloads: DataFrame, out_dir: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, out_dir: str) -> str:
-    """A headered CSV export in the frame's order (one file; for small serving tables)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    """A headered CSV export in the frame's order (one file; for small serving tables).
+
+    `out_dir` must not exist yet.
+    """
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(out_dir)
     return out_dir
 
 

@@ -4,17 +4,24 @@ None of the jobs drops late rows. Instead of watermarked state they keep the
 complete record in tables and make every micro-batch write idempotent by its
 batch id, so a restart from the checkpoint replays a batch to the same result:
 
-* `run_post_stream` appends each batch's first copies to a folder per batch id;
-  reading the folder reduces them to the earliest copy per post.
+* `run_post_stream` writes each batch's first copies under its batch id;
+  reading them reduces them to the earliest copy per post.
 * `run_signal_stream` writes a new version of the raw post store and the
   signals table per batch id, each computed from the previous version.
 * `run_country_day_stream` keeps the rollup as streaming aggregation state,
-  whose size is bounded by countries times days, and rewrites the small rollup.
+  whose size is bounded by countries times days, and writes the small rollup
+  as a new version per batch id.
+
+A batch's output goes to a new attempt folder (`v=<batch id>/attempt=<uuid>`)
+and counts once Spark's `_SUCCESS` marker is in it. A replayed batch whose
+earlier attempt completed is skipped; an attempt cut short by a failure is
+ignored by readers and left in place. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +37,42 @@ def _run(writer, trigger_once: bool = True):
     return query
 
 
+def _complete(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The completed attempt folder of a batch, or None."""
+    folder = os.path.join(root, f"v={batch_id}")
+    for name in sorted(list_names(spark, folder)):
+        attempt = os.path.join(folder, name)
+        if name.startswith("attempt=") and path_exists(spark, os.path.join(attempt, "_SUCCESS")):
+            return attempt
+    return None
+
+
+def _write_once(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> str:
+    """Write a batch's rows to a new attempt folder unless one already completed."""
+    done = _complete(spark, root, batch_id)
+    if done:
+        return done
+    attempt = os.path.join(root, f"v={batch_id}", f"attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(attempt)
+    return attempt
+
+
+def _versions(spark: SparkSession, root: str, below: int | None = None) -> list[int]:
+    """Batch ids with a completed version under `root`, ascending."""
+    out = []
+    for name in list_names(spark, root):
+        if name.startswith("v="):
+            v = int(name.split("=")[1])
+            if (below is None or v < below) and _complete(spark, root, v):
+                out.append(v)
+    return sorted(out)
+
+
+def _latest(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    done = _versions(spark, root, below)
+    return _complete(spark, root, done[-1]) if done else None
+
+
 def run_post_stream(spark: SparkSession, source: str, schema: StructType, sink: str,
                     checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Classify arriving search-result files and keep the first copy of each post.
@@ -43,39 +86,25 @@ def run_post_stream(spark: SparkSession, source: str, schema: StructType, sink:
     records = S.post_records(hits)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = S.first_copies(batch)
-        firsts.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+        _write_once(spark, S.first_copies(batch), sink, batch_id)
 
     _run(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    if not _versions(spark, sink):
+        return S.post_ingest(spark.createDataFrame([], schema))
     return read_posts(spark, sink)
 
 
 def read_posts(spark: SparkSession, sink: str) -> DataFrame:
-    """The post store: the earliest kept copy per post across all written batches."""
-    copies = spark.read.option("basePath", sink).parquet(os.path.join(sink, "batch=*"))
-    others = [c for c in copies.columns if c not in ("post_id", "batch")]
+    """The post store: the earliest kept copy per post across all completed batches."""
+    paths = [_complete(spark, sink, v) for v in _versions(spark, sink)]
+    copies = spark.read.parquet(*paths)
+    others = [c for c in copies.columns if c != "post_id"]
     earliest = (copies.groupBy("post_id")
                 .agg(F.min_by(F.struct(*others), F.col("_arrival")).alias("_r"))
                 .select("post_id", "_r.*"))
     return earliest.select(*S.POST_RECORD_COLUMNS)
 
 
-def _versions(spark: SparkSession, root: str, below: int | None = None) -> list[int]:
-    """Batch ids of the complete table versions under `root`."""
-    out = []
-    for name in list_names(spark, root):
-        if name.startswith("v=") and path_exists(spark, os.path.join(root, name, "_SUCCESS")):
-            v = int(name.split("=")[1])
-            if below is None or v < below:
-                out.append(v)
-    return sorted(out)
-
-
-def _latest_version(spark: SparkSession, root: str) -> str | None:
-    done = _versions(spark, root)
-    return os.path.join(root, f"v={done[-1]}") if done else None
-
-
 def run_signal_stream(spark: SparkSession, source: str, schema: StructType,
                       initial_signals: DataFrame, store: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,24 +123,21 @@ def run_signal_stream(spark: SparkSession, source: str, schema: StructType,
     landed = reader.parquet(source)
     keys = ["platform", "post_id"]
 
-    def previous(root: str, batch_id: int) -> str | None:
-        done = _versions(spark, root, below=batch_id)
-        return os.path.join(root, f"v={done[-1]}") if done else None
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prev_raw = previous(raw_root, batch_id)
-        prev_sig = previous(sig_root, batch_id)
+        if _complete(spark, sig_root, batch_id):
+            return
+        prev_raw = _latest(spark, raw_root, below=batch_id)
+        prev_sig = _latest(spark, sig_root, below=batch_id)
         raw_before = spark.read.parquet(prev_raw) if prev_raw else None
         signals_before = spark.read.parquet(prev_sig) if prev_sig else initial_signals
-        raw_after = S.raw_post_upsert(batch, raw_before)
-        raw_after.write.mode("overwrite").parquet(os.path.join(raw_root, f"v={batch_id}"))
-        raw_after = spark.read.parquet(os.path.join(raw_root, f"v={batch_id}"))
+        raw_after = spark.read.parquet(
+            _write_once(spark, S.raw_post_upsert(batch, raw_before), raw_root, batch_id))
         changed = raw_after.join(batch.select(*keys, "seq"), [*keys, "seq"], "left_semi")
         signals_after = S.refresh_signals(changed, signals_before, F.current_timestamp())
-        signals_after.write.mode("overwrite").parquet(os.path.join(sig_root, f"v={batch_id}"))
+        _write_once(spark, signals_after, sig_root, batch_id)
 
     _run(landed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
-    latest = _latest_version(spark, sig_root)
+    latest = _latest(spark, sig_root)
     return spark.read.parquet(latest) if latest else initial_signals
 
 
@@ -137,16 +163,18 @@ def run_country_day_stream(spark: SparkSession, source: str, schema: StructType,
         F.collect_set("language").alias("_languages"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        _write_once(spark, batch, sink, batch_id)
 
     _run(rollup.writeStream.outputMode("complete").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
+    if not _versions(spark, sink):
+        raise ValueError(f"no signal files arrived under {source}")
     return read_country_day(spark, sink)
 
 
 def read_country_day(spark: SparkSession, sink: str) -> DataFrame:
-    """The rollup table with labels and sorted value lists."""
-    r = spark.read.parquet(sink)
+    """The latest completed rollup with labels and sorted value lists."""
+    r = spark.read.parquet(_latest(spark, sink))
     return r.select(F.coalesce(F.col("_country"), F.lit("unknown")).alias("country"),
                     "signal_date", "signal_count",
                     (F.col("_conf_sum") / F.col("_conf_n")).alias("avg_signal_confidence"),
