@@ -359,3 +359,15 @@ FROM (SELECT seq, source,
 WHERE regexp_full_match(v, '[0-9.]+') AND TRY_CAST(v AS DOUBLE) IS NOT NULL
 ORDER BY CAST(v AS DOUBLE) DESC, seq LIMIT 10
 """
+
+SOURCE_RELABEL_SQL = """
+WITH r AS (SELECT CASE WHEN source = 'GloFAS' THEN 'Dartmouth_MasterList' ELSE source END AS s,
+                  source_event_id FROM hazard_events)
+SELECT count(*) FILTER (WHERE source = 'GloFAS') AS old_before,
+       count(*) FILTER (WHERE source = 'Dartmouth_MasterList') AS new_before,
+       CAST(0 AS BIGINT) AS old_after,
+       count(*) FILTER (WHERE source IN ('GloFAS', 'Dartmouth_MasterList')) AS new_after,
+       (SELECT count(*) FROM (SELECT source_event_id FROM r WHERE s = 'Dartmouth_MasterList'
+                              GROUP BY source_event_id HAVING count(*) > 1)) AS collisions
+FROM hazard_events
+"""

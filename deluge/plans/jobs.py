@@ -228,3 +228,19 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     publish_views(spark, events, signals)
     report = Q.quality_report(events, signals, raw_posts)
     return sinks.write_fresh(report, spark, "quality", os.path.join(out, "quality_report"))
+
+INGESTION_LOG_SQL = """
+WITH landed AS (SELECT batch_id, source, ingested_at FROM event_payloads
+                UNION ALL
+                SELECT batch_id, 'bluesky', ingested_at FROM post_payloads),
+b AS (SELECT batch_id, min(source) AS source, count(*) AS rows_ingested,
+             min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+      FROM landed GROUP BY batch_id),
+r AS (SELECT batch_id, status, rows_ingested FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY started_at DESC) AS rn
+        FROM ingest_runs) WHERE rn = 1)
+SELECT b.batch_id, b.source, b.rows_ingested, b.first_ingested_at, b.last_ingested_at,
+       r.batch_id IS NOT NULL AS logged, r.status AS logged_status,
+       coalesce(r.rows_ingested = b.rows_ingested, false) AS count_matches
+FROM b LEFT JOIN r ON r.batch_id = b.batch_id
+"""

@@ -284,3 +284,17 @@ FROM (SELECT uri, batch_id, fetched_at,
       FROM post_hits)
 WHERE t IS NOT NULL AND t >= fetched_at - INTERVAL 72 HOUR
 """
+
+ADMIT_SIGNALS_SQL = """
+SELECT id, reason IS NULL AS admitted, reason FROM (
+  SELECT id, CASE
+    WHEN coalesce(platform, '') = '' THEN 'missing_platform'
+    WHEN coalesce(post_id, '') = '' THEN 'missing_post_id'
+    WHEN created_at IS NULL THEN 'missing_created_at'
+    WHEN coalesce(len(matched_keywords), 0) = 0 THEN 'no_keyword'
+    WHEN coalesce(len(excluded_keywords), 0) > 0 THEN 'excluded'
+    WHEN coalesce(flood_relevance_score, 0) <= 0 THEN 'zero_relevance'
+    WHEN coalesce(signal_confidence, 0) <= 0 THEN 'zero_confidence'
+  END AS reason
+  FROM post_signals)
+"""

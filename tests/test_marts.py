@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deluge.operators import events as E
 from deluge.operators import matching as X
-from deluge.plans import analysis, events, social
+from deluge.plans import analysis, events, jobs, social
 
 EVENT_SCHEMA = ("id string, source string, source_event_id string, date_start timestamp_ntz, "
                 "date_end timestamp_ntz, country string, h3_index string")
@@ -159,6 +159,9 @@ def _rows(rows):
     ("top_raw_values", events.top_raw_values, events.TOP_RAW_VALUES_SQL),
     ("recent_ingestion", analysis.recent_ingestion, analysis.RECENT_INGESTION_SQL),
     ("decompose_simple", analysis.decompose_simple, analysis.DECOMPOSE_SIMPLE_SQL),
+    ("source_relabel", events.source_relabel, events.SOURCE_RELABEL_SQL),
+    ("admit_signals", social.admit_signals, social.ADMIT_SIGNALS_SQL),
+    ("ingestion_log", jobs.ingestion_log, jobs.INGESTION_LOG_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
