@@ -175,10 +175,12 @@ def residual_anomalies(decomposed: DataFrame, threshold: float = 2.5,
                           F.stddev_samp(r).over(w).alias("_s"))
     z = F.when((F.col("_n") >= min_values) & (F.col("_s") != 0) & r.isNotNull(),
                (r - F.col("_m")) / F.col("_s"))
-    flagged = x.withColumn("_z", z).where(F.abs(F.col("_z")) >= threshold)
-    rank = F.row_number().over(Window.partitionBy(KEY).orderBy(F.col("_z").desc(), "month"))
-    return flagged.select(KEY, "month", "residual", F.round("_z", 2).alias("z"),
-                          rank.cast("int").alias("rank"))
+    # Ranked by the reported (rounded) z, so equal scores tie and fall back to month
+    # order instead of to floating-point noise.
+    flagged = (x.withColumn("_z", z).where(F.abs(F.col("_z")) >= threshold)
+               .withColumn("z", F.round("_z", 2)))
+    rank = F.row_number().over(Window.partitionBy(KEY).orderBy(F.col("z").desc(), "month"))
+    return flagged.select(KEY, "month", "residual", "z", rank.cast("int").alias("rank"))
 
 
 def annual_trend(rows: DataFrame, first_year: int = 1985, last_year: int = 2019) -> DataFrame:
