@@ -177,13 +177,16 @@ def _adjective_country(text: Column, g: Gazetteer) -> Column:
 
 
 def _named_country(text: Column, g: Gazetteer) -> Column:
+    # Any-case matching runs on lower-cased text with lower-cased patterns, which
+    # is much cheaper for Java's regex engine than its case-insensitive flag. The
+    # two differ only for letters whose lower case is longer than one character.
     forms, labels, patterns = [], [], []
     for name, aliases in g.countries:
         for phrase in sorted(dict.fromkeys((name, *aliases)), key=len, reverse=True):
             forms.append(_normal(phrase))
             labels.append(name)
-            patterns.append(_phrase_regex(phrase))
-    hits = _hits(text, patterns, "iU")
+            patterns.append(_phrase_regex(phrase.lower()))
+    hits = _hits(F.lower(text), patterns, "U")
     ranks = F.transform(hits, lambda h: F.array_position(_terms(forms), _normal_col(h)))
     return _best(ranks, labels)
 
