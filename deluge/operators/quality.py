@@ -75,10 +75,31 @@ def _long(wide: DataFrame, names: list[str], table: str) -> DataFrame:
         "r.check", F.lit(table).alias("table_name"), "r.bad")
 
 
+def _plans(df: DataFrame, column: Callable[[], Column]) -> bool:
+    """Whether an expression can be analysed against the frame (its columns exist)."""
+    try:
+        df.select(column().alias("_probe")).schema
+        return True
+    except Exception:  # a check over a missing or mistyped column cannot run
+        return False
+
+
 def row_checks(df: DataFrame, checks, table: str) -> DataFrame:
-    """All row checks of one table in a single aggregation, one row per check."""
-    wide = df.agg(*[F.count_if(fn()).alias(name) for name, fn in checks])
-    return _long(wide, [name for name, _ in checks], table)
+    """All row checks of one table in a single aggregation, one row per check.
+
+    A check whose expression cannot be analysed against the table is reported
+    with -1 (status 'error'); the others still run.
+    """
+    runnable = [(name, fn) for name, fn in checks if _plans(df, fn)]
+    broken = [name for name, fn in checks if (name, fn) not in runnable]
+    parts = [failed_check(df.sparkSession, name, table).drop("status") for name in broken]
+    if runnable:
+        wide = df.agg(*[F.count_if(fn()).alias(name) for name, fn in runnable])
+        parts.insert(0, _long(wide, [name for name, _ in runnable], table))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], id_col: str, name: str,
@@ -97,16 +118,31 @@ def orphan_signals(signals: DataFrame, raw_posts: DataFrame) -> DataFrame:
     return _long(orphans, ["social_orphan_staging_signals"], "post_signals")
 
 
+def _guarded(build: Callable[[], DataFrame], spark, name: str, table: str) -> DataFrame:
+    """A check's rows, or its error row when the check cannot be planned."""
+    try:
+        out = build()
+        out.schema
+        return out
+    except Exception:  # one check that cannot run must not stop the report
+        return failed_check(spark, name, table).drop("status")
+
+
 def quality_report(events: DataFrame, signals: DataFrame, raw_posts: DataFrame) -> DataFrame:
-    """The fifteen checks with counts and status: 'ok' at 0, 'fail' above."""
+    """The fifteen checks with counts and status: 'ok' at 0, 'fail' above, 'error'
+    with -1 for a check that cannot run."""
+    spark = events.sparkSession
     parts = [
-        duplicate_keys(events, ["source", "source_event_id"], "source_event_id",
-                       "duplicate_source_event_ids", "hazard_events"),
+        _guarded(lambda: duplicate_keys(events, ["source", "source_event_id"], "source_event_id",
+                                        "duplicate_source_event_ids", "hazard_events"),
+                 spark, "duplicate_source_event_ids", "hazard_events"),
         row_checks(events, EVENT_ROW_CHECKS, "hazard_events"),
-        duplicate_keys(signals, ["platform", "post_id"], "post_id",
-                       "social_duplicate_platform_post_ids", "post_signals"),
+        _guarded(lambda: duplicate_keys(signals, ["platform", "post_id"], "post_id",
+                                        "social_duplicate_platform_post_ids", "post_signals"),
+                 spark, "social_duplicate_platform_post_ids", "post_signals"),
         row_checks(signals, SIGNAL_ROW_CHECKS, "post_signals"),
-        orphan_signals(signals, raw_posts),
+        _guarded(lambda: orphan_signals(signals, raw_posts), spark,
+                 "social_orphan_staging_signals", "post_signals"),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deluge.operators import events as E
@@ -13,6 +15,8 @@ from deluge.operators import series as TS
 from deluge.plans.events import (BY_BASIN_YEAR_SQL, BY_MONTH_SQL, BY_REGION_SQL,
                                  UNIQUE_EVENTS_SQL)
 from deluge.plans.social import EVENTS_WITH_SIGNALS_SQL, SIGNALS_BY_COUNTRY_DAY_SQL
+from deluge.session import shared_dir
+from deluge.sources import sinks
 from deluge.sources.tables import (HAZARD_EVENTS, INGEST_RUNS, POST_PAYLOADS, POST_SIGNALS,
                                    load)
 
@@ -123,10 +127,21 @@ def recent_ingestion(spark: SparkSession, data_dir: str, source: str = "bluesky"
 
 # ------------------------------------------------------------- quality
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen data-quality checks with violation counts and status."""
-    return Q.quality_report(_events(spark, data_dir), _signals(spark, data_dir),
-                            load(spark, data_dir, POST_PAYLOADS))
+def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The fifteen data-quality checks with violation counts and status.
+
+    The report and the per-source event and per-platform signal coverage tables
+    are written to fresh folders under `out_dir` (or the checkpoint location);
+    the report is returned as written.
+    """
+    events, signals = _events(spark, data_dir), _signals(spark, data_dir)
+    out = out_dir or shared_dir(spark, "quality")
+    sinks.write_fresh(M.event_coverage(events), spark, "coverage",
+                      os.path.join(out, "event_coverage"))
+    sinks.write_fresh(M.signal_coverage(signals), spark, "coverage",
+                      os.path.join(out, "signal_coverage"))
+    report = Q.quality_report(events, signals, load(spark, data_dir, POST_PAYLOADS))
+    return sinks.write_fresh(report, spark, "quality", os.path.join(out, "report"))
 
 
 # ------------------------------------------------------------- series
