@@ -371,3 +371,32 @@ SELECT count(*) FILTER (WHERE source = 'GloFAS') AS old_before,
                               GROUP BY source_event_id HAVING count(*) > 1)) AS collisions
 FROM hazard_events
 """
+
+HAZARD_FILTER_SQL = """
+WITH p AS (SELECT seq, CASE WHEN json_valid(payload) THEN payload END AS j
+           FROM event_payloads WHERE source = 'EM-DAT'),
+k AS (SELECT seq, j,
+             coalesce(json_exists(j, '$."Disaster Type"'), false) AS has_type,
+             json_extract_string(j, '$."Disaster Type"') AS disaster_type,
+             CASE WHEN coalesce(json_exists(j, '$.Year') AND json_exists(j, '$.Country')
+                                AND json_exists(j, '$.ISO')
+                                AND json_exists(j, '$."Disaster Type"'), false)
+                  THEN 'aggregate'
+                  WHEN coalesce(json_exists(j, '$."DisNo."')
+                                AND json_exists(j, '$."Start Year"'), false)
+                  THEN 'per_event' ELSE 'unknown' END AS layout
+      FROM p)
+SELECT seq, layout, disaster_type FROM k
+WHERE NOT has_type OR coalesce(contains(lower(disaster_type), 'flood'), false)
+"""
+
+WKT_POINTS_SQL = """
+WITH c AS (SELECT seq, json_extract_string(payload, '$.centroid') AS t FROM event_payloads
+           WHERE json_valid(payload) AND json_exists(payload, '$.centroid')),
+m AS (SELECT seq, regexp_extract(t, '^\\s*(?i:POINT)\\s*\\(\\s*([-+]?(?:\\d+\\.?\\d*|\\.\\d+))\\s+'
+                                  '([-+]?(?:\\d+\\.?\\d*|\\.\\d+))\\s*\\)\\s*$', ['lon', 'lat']) AS g
+      FROM c)
+SELECT seq, CAST(nullif(g.lat, '') AS DOUBLE) AS latitude,
+       CAST(nullif(g.lon, '') AS DOUBLE) AS longitude
+FROM m
+"""

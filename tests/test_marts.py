@@ -162,6 +162,8 @@ def _rows(rows):
     ("source_relabel", events.source_relabel, events.SOURCE_RELABEL_SQL),
     ("admit_signals", social.admit_signals, social.ADMIT_SIGNALS_SQL),
     ("ingestion_log", jobs.ingestion_log, jobs.INGESTION_LOG_SQL),
+    ("hazard_filter", events.hazard_filter, events.HAZARD_FILTER_SQL),
+    ("wkt_points", events.wkt_points, events.WKT_POINTS_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
