@@ -400,3 +400,20 @@ SELECT seq, CAST(nullif(g.lat, '') AS DOUBLE) AS latitude,
        CAST(nullif(g.lon, '') AS DOUBLE) AS longitude
 FROM m
 """
+
+# GeoJSON point text of a `geometry` struct column, as the serving tables show it.
+_GEOJSON = """CASE WHEN geometry IS NOT NULL THEN '{"type":"Point","coordinates":[' ||
+       CAST(geometry.lon AS VARCHAR) || ',' || CAST(geometry.lat AS VARCHAR) || ']}' END"""
+
+UNIQUE_EVENTS_SERVED_SQL = f"""
+SELECT id, source, source_event_id, event_name, main_cause, date_start, date_end, country,
+       river_basin, latitude, longitude, {_GEOJSON} AS geometry_geojson, deaths, displaced,
+       affected, severity, flood_impact_index, glide_number, url, h3_index, loaded_at
+FROM ({UNIQUE_EVENTS_SQL}) u
+"""
+
+EVENTS_FLAT_SQL = f"""
+SELECT id, source, source_event_id, date_start, country, latitude, longitude,
+       {_GEOJSON} AS geometry_geojson, h3_index
+FROM hazard_events
+"""

@@ -298,3 +298,24 @@ SELECT id, reason IS NULL AS admitted, reason FROM (
   END AS reason
   FROM post_signals)
 """
+
+GEOJSON_POINTS_SQL = """
+SELECT 'hazard_events' AS table_name, id,
+       CASE WHEN geometry IS NOT NULL THEN '{"type":"Point","coordinates":[' ||
+            CAST(geometry.lon AS VARCHAR) || ',' || CAST(geometry.lat AS VARCHAR) || ']}' END
+       AS geojson
+FROM hazard_events
+UNION ALL
+SELECT 'post_signals', id,
+       CASE WHEN geometry IS NOT NULL THEN '{"type":"Point","coordinates":[' ||
+            CAST(geometry.lon AS VARCHAR) || ',' || CAST(geometry.lat AS VARCHAR) || ']}' END
+FROM post_signals
+"""
+
+SIGNALS_FLAT_SQL = """
+SELECT id, platform, post_id, created_at, text, signal_confidence, country,
+       CASE WHEN geometry IS NOT NULL THEN '{"type":"Point","coordinates":[' ||
+            CAST(geometry.lon AS VARCHAR) || ',' || CAST(geometry.lat AS VARCHAR) || ']}' END
+       AS geometry_geojson
+FROM post_signals
+"""

@@ -164,6 +164,10 @@ def _rows(rows):
     ("ingestion_log", jobs.ingestion_log, jobs.INGESTION_LOG_SQL),
     ("hazard_filter", events.hazard_filter, events.HAZARD_FILTER_SQL),
     ("wkt_points", events.wkt_points, events.WKT_POINTS_SQL),
+    ("geojson_points", social.geojson_points, social.GEOJSON_POINTS_SQL),
+    ("unique_events", events.unique_events, events.UNIQUE_EVENTS_SERVED_SQL),
+    ("events_flat", events.events_flat, events.EVENTS_FLAT_SQL),
+    ("signals_flat", social.signals_flat, social.SIGNALS_FLAT_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
