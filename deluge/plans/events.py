@@ -417,3 +417,26 @@ SELECT id, source, source_event_id, date_start, country, latitude, longitude,
        {_GEOJSON} AS geometry_geojson, h3_index
 FROM hazard_events
 """
+
+FLATTEN_ACTIVATIONS_SQL = """
+WITH p AS (SELECT seq, payload AS j FROM event_payloads
+           WHERE source = 'Copernicus_EMS' AND json_valid(payload) AND json_exists(payload, '$.code')),
+f AS (SELECT seq, j,
+             regexp_extract(json_extract_string(j, '$.centroid'),
+                            '^\\s*(?i:POINT)\\s*\\(\\s*([-+]?(?:\\d+\\.?\\d*|\\.\\d+))\\s+'
+                            '([-+]?(?:\\d+\\.?\\d*|\\.\\d+))\\s*\\)\\s*$', ['lon', 'lat']) AS g,
+             list_filter(json_extract_string(j, '$.countries[*].short_name'),
+                         lambda x: x IS NOT NULL AND x <> '') AS names
+      FROM p)
+SELECT seq, json_extract_string(j, '$.code') AS code, json_extract_string(j, '$.name') AS name,
+       json_extract_string(j, '$.category.slug') AS category_slug,
+       json_extract_string(j, '$.category.name') AS category_name,
+       nullif(array_to_string(names, ', '), '') AS countries,
+       CAST(nullif(g.lat, '') AS DOUBLE) AS latitude, CAST(nullif(g.lon, '') AS DOUBLE) AS longitude,
+       json_extract_string(j, '$.activationTime') AS activation_time,
+       json_extract_string(j, '$.lastUpdate') AS last_update,
+       TRY_CAST(json_extract_string(j, '$.closed') AS BOOLEAN) AS closed,
+       TRY_CAST(json_extract_string(j, '$.n_aois') AS BIGINT) AS n_aois,
+       TRY_CAST(json_extract_string(j, '$.n_products') AS BIGINT) AS n_products
+FROM f
+"""

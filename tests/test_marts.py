@@ -168,6 +168,7 @@ def _rows(rows):
     ("unique_events", events.unique_events, events.UNIQUE_EVENTS_SERVED_SQL),
     ("events_flat", events.events_flat, events.EVENTS_FLAT_SQL),
     ("signals_flat", social.signals_flat, social.SIGNALS_FLAT_SQL),
+    ("flatten_activations", events.flatten_activations, events.FLATTEN_ACTIVATIONS_SQL),
     ("match_signals", social.match_signals, social.MATCH_SIGNALS_SQL),
     ("signals_by_platform", social.signals_by_platform, social.SIGNALS_BY_PLATFORM_SQL),
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
