@@ -205,7 +205,7 @@ def trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.trailing_mean(M.by_month(_unique(spark, data_dir)))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- results as SQL
 
 TOP_SIGNAL_COUNTRIES_SQL = """
 SELECT coalesce(country, '(none)') AS country, count(*) AS signal_count FROM post_signals

@@ -203,7 +203,7 @@ def top_raw_values(spark: SparkSession, data_dir: str, limit: int = 10) -> DataF
             .orderBy(F.col("displaced_value").desc(), "seq").limit(limit))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- results as SQL
 # Plain SQL statements of what some queries return, over views named as the
 # stored tables. Tests run them on DuckDB and compare with the Spark plans.
 

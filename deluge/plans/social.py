@@ -183,7 +183,7 @@ def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("with_place", zero).alias("with_place"))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- results as SQL
 
 MATCH_SIGNALS_SQL = """
 WITH u AS ({unique}),

@@ -174,7 +174,7 @@ def _rows(rows):
     ("signals_by_country_day", social.signals_by_country_day, social.SIGNALS_BY_COUNTRY_DAY_SQL),
     ("top_signal_countries", analysis.top_signal_countries, analysis.TOP_SIGNAL_COUNTRIES_SQL),
 ])
-def test_query_matches_reference_sql(spark, sf001, name, query, sql):
+def test_query_matches_its_sql(spark, sf001, name, query, sql):
     got = _rows(query(spark, sf001).collect())
     want = _rows(_duck(sf001).execute(sql).fetchall())
     assert len(got) == len(want), name
