@@ -192,6 +192,10 @@ def conform_registry(landed: DataFrame, urls: CatalogueUrls = DEFAULT_URLS,
                                           "_basin": J.basin(p)})
     df = df.withColumn("_year", J.s_count("Year")).withColumn(
         "_agg", F.col("_layout") == "aggregate").where(~F.col("_agg") | F.col("_year").isNotNull())
+    # Each date part is cleaned once into its own column.
+    parts = {"_sy": "Start Year", "_sm": "Start Month", "_sd": "Start Day", "_ey": "End Year",
+             "_em": "End Month", "_ed": "End Day"}
+    df = df.select("*", *[clean_count(J.staged_text(k)).alias(n) for n, k in parts.items()])
     aggregate = F.col("_agg")
     year = F.col("_year")
     kind_raw = J.pick_text("Disaster Subtype", "Disaster Type")
@@ -206,12 +210,10 @@ def conform_registry(landed: DataFrame, urls: CatalogueUrls = DEFAULT_URLS,
         "source_event_id": F.when(aggregate, agg_id).otherwise(J.s_text("DisNo.")),
         "event_name": F.when(aggregate, clean_text(agg_name)).otherwise(J.s_text("Event Name")),
         "main_cause": F.coalesce(J.s_text("Disaster Subtype"), J.s_text("Disaster Type")),
-        "date_start": F.when(aggregate, dates.from_parts(year, F.lit(1), F.lit(1))).otherwise(
-            dates.from_parts(J.staged_text("Start Year"), J.staged_text("Start Month"),
-                             J.staged_text("Start Day"))),
-        "date_end": F.when(aggregate, dates.from_parts(year, F.lit(12), F.lit(31))).otherwise(
-            dates.from_parts(J.staged_text("End Year"), J.staged_text("End Month"),
-                             J.staged_text("End Day"))),
+        "date_start": F.when(aggregate, dates.from_counts(year, F.lit(1), F.lit(1))).otherwise(
+            dates.from_counts(F.col("_sy"), F.col("_sm"), F.col("_sd"))),
+        "date_end": F.when(aggregate, dates.from_counts(year, F.lit(12), F.lit(31))).otherwise(
+            dates.from_counts(F.col("_ey"), F.col("_em"), F.col("_ed"))),
         "country": J.s_text("Country"),
         "river_basin": F.when(F.coalesce(named_basin.rlike(r"\p{L}"), F.lit(False)),
                               named_basin).otherwise(F.col("_basin")),
