@@ -316,47 +316,50 @@ def typed_archive_view(landed: DataFrame) -> DataFrame:
     """Frozen-archive payloads read by lower-case keys with strict casts.
 
     No aliases and no fallback; '' and missing keys are NULL, zeros stay 0. A
-    value that does not convert raises an error, failing the query.
+    value that does not convert raises an error, failing the query. The check
+    runs as a filter over every row, so it fires whichever columns a caller
+    reads (a projection alone would be pruned away by a count).
     """
     p = F.col("_p")
 
     def raw(key: str) -> Column:
         return F.nullif(J.as_text(J.field(p, key)), F.lit(""))
 
-    def strict(key: str, dtype: str) -> Column:
-        v = raw(key)
-        return F.when(v.isNull(), F.lit(None).cast(dtype)).otherwise(
-            F.coalesce(v.try_cast(dtype), F.raise_error(
-                F.concat(F.lit(f"cannot read {key} as {dtype}: "), v)).cast(dtype)))
-
-    def strict_ts(key: str) -> Column:
-        v = raw(key)
-        ts = v.try_cast("timestamp").try_cast("timestamp_ntz")
-        return F.when(v.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
-            F.coalesce(ts, F.raise_error(F.concat(F.lit(f"cannot read {key} as timestamp: "),
-                                                  v)).cast("timestamp_ntz")))
-
-    def strict_num(key: str, dtype: str) -> Column:
-        v = raw(key)
-        numeric = v.rlike(r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$")
-        good = F.when(numeric, v.try_cast(dtype))
-        return F.when(v.isNull(), F.lit(None).cast(dtype)).otherwise(
-            F.coalesce(good, F.raise_error(F.concat(F.lit(f"cannot read {key} as {dtype}: "),
-                                                    v)).cast(dtype)))
-
-    return _parsed(landed, ARCHIVE).select(
+    def as_ts(key: str) -> Column:
+        return raw(key).try_cast("timestamp").try_cast("timestamp_ntz")
+
+    def as_num(key: str, dtype: str) -> Column:
+        # Plain decimals for every number; doubles also take NaN and infinities,
+        # as a SQL double does, while counts reject them.
+        v = F.trim(raw(key))
+        pattern = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+        if dtype == "double":
+            pattern = r"(?i)^(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|[+-]?inf(?:inity)?)$"
+        return F.when(v.rlike(pattern), v.try_cast(dtype))
+
+    typed = {
+        "date_start": (as_ts("date_start"), "timestamp"),
+        "date_end": (as_ts("date_end"), "timestamp"),
+        "latitude": (as_num("latitude", "double"), "double"),
+        "longitude": (as_num("longitude", "double"), "double"),
+        "deaths": (as_num("deaths", "int"), "int"),
+        "displaced": (as_num("displaced", "int"), "int"),
+        "severity": (as_num("severity", "double"), "double"),
+    }
+    failure = F.coalesce(*[
+        F.when(raw(key).isNotNull() & value.isNull(),
+               F.concat(F.lit(f"cannot read {key} as {dtype}: "), raw(key)))
+        for key, (value, dtype) in typed.items()])
+    rows = _parsed(landed, ARCHIVE)
+    checked = rows.where(F.when(failure.isNotNull(), F.raise_error(failure)).isNull())
+    return checked.select(
         "seq",
         F.lit(ARCHIVE).alias("source"),
         J.as_text(J.field(p, "event_id")).alias("source_event_id"),
         raw("main_cause").alias("main_cause"),
         raw("country").alias("country"),
-        strict_ts("date_start").alias("date_start"),
-        strict_ts("date_end").alias("date_end"),
-        strict_num("latitude", "double").alias("latitude"),
-        strict_num("longitude", "double").alias("longitude"),
-        strict_num("deaths", "int").alias("deaths"),
-        strict_num("displaced", "int").alias("displaced"),
-        strict_num("severity", "double").alias("severity"),
+        *[typed[k][0].alias(k) for k in ("date_start", "date_end", "latitude", "longitude",
+                                         "deaths", "displaced", "severity")],
         raw("glide_number").alias("glide_number"),
         raw("source_url").alias("url"),
     )
