@@ -107,3 +107,31 @@ def test_rejected_batches_are_reported(spark, caplog):
         assert S.report_rejected_batches(landed) == ["b2", "b3"]
     assert "rejected 2 post batch(es)" in caplog.text
     assert S.report_rejected_batches(landed.where(F.col("batch_id") == "b1")) == []
+
+
+HITS_SCHEMA = ("uri string, record struct<text:string,createdAt:string,langs:array<string>>, "
+               "indexed_at string, batch_id string, fetched_at timestamp")
+
+
+def test_post_time_window_bounds(spark):
+    # Made-up search hits: times with a zone offset, a missing createdAt falling back to
+    # indexed_at, and one unparsable time.
+    fetched = dt.datetime(2026, 1, 4, 0, 0, tzinfo=UTC)
+    hits = spark.createDataFrame([
+        ("u1", ("a", "2026-01-01T00:00:00Z", ["en"]), None, "b", fetched),
+        ("u2", ("b", "2026-01-02T01:00:00+01:00", ["en"]), None, "b", fetched),
+        ("u3", ("c", "", ["en"]), "2026-01-03T12:00:00Z", "b", fetched),
+        ("u4", ("d", "not a time", ["en"]), None, "b", fetched),
+    ], HITS_SCHEMA)
+
+    def uris(**kw):
+        return sorted(r["uri"] for r in S.post_time_window(hits, **kw).collect())
+    since = F.lit("2026-01-02T00:00:00Z").cast("timestamp")
+    until = F.lit("2026-01-03T12:00:00Z").cast("timestamp")
+    # [since, until): u2 is exactly at since, u3 exactly at until (excluded).
+    assert uris(as_of=F.col("fetched_at"), since=since, until=until) == ["u2"]
+    # 72 hours before each hit's fetch time: from 2026-01-01T00:00Z inclusive.
+    assert uris(as_of=F.col("fetched_at")) == ["u1", "u2", "u3"]
+    assert uris(as_of=F.col("fetched_at"), lookback_hours=24) == ["u3"]
+    # No lookback and no since: no lower bound.
+    assert uris(as_of=F.col("fetched_at"), lookback_hours=0) == ["u1", "u2", "u3"]
