@@ -92,23 +92,25 @@ def linked(spark: SparkSession, groups: DataFrame, verify: Callable[[DataFrame],
     group is compared, unless other links already connect it.
     """
     edges, found = None, None
-    pivots = (F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), None)
-    for pivot in pivots:
-        if found is not None:
-            groups = groups.select("key", "id").join(found, "id", "left").select(
+    for pivot in (F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), None):
+        if found is None:
+            groups = groups.withColumn("component", F.col("id"))
+        else:
+            groups = groups.drop("component").join(found, "id", "left").select(
                 "key", "id", F.coalesce("component", "id").alias("component"))
-            open_keys = groups.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-            groups = write_fresh(groups.join(open_keys.where("x != y").select("key"), "key"), spark, "groups")
+            spread = groups.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+            groups = write_fresh(groups.join(spread.where("x != y").select("key"), "key"), spark, "groups")
             if groups.isEmpty():
                 break
-        else:
-            groups = groups.withColumn("component", F.col("id"))
         one = groups if pivot is None else groups.groupBy("key").agg(pivot.alias("id")).join(groups, ["key", "id"])
-        one = one.select("key", F.col("id").alias("a"), F.col("component").alias("other"))
-        different = F.col("component") > F.col("other") if pivot is None else F.col("component") != F.col("other")
-        pairs = groups.join(one, "key").where(different).select(
+        other = one.select("key", F.col("id").alias("a"), F.col("component").alias("other"))
+        apart = F.col("component") > F.col("other") if pivot is None else F.col("component") != F.col("other")
+        pairs = groups.join(other, "key").where(apart).select(
             F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         new = write_fresh(verify(pairs), spark, "links")
-        edges = new if edges is None else edges.union(new)
-        found = components(edges)
+        # A pivot has met its whole group and need not be compared there again.
+        groups = groups.join(one.select("key", "id"), ["key", "id"], "left_anti")
+        if found is None or not new.isEmpty():
+            edges = new if edges is None else edges.union(new)
+            found = components(edges)
     return found
