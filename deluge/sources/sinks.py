@@ -22,7 +22,7 @@ def write_fresh(df: DataFrame, spark: SparkSession, purpose: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)  # an empty table may have no file
 
 
 def snapshot_batches(payloads: DataFrame, out_dir: str) -> DataFrame:
