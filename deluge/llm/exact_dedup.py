@@ -76,7 +76,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     index = DigestIndex(spark, shared_dir(spark, "digests"))
     index.add(rows, "documents")
     # Read by path, the index is no bucketed table, so a hot digest's rows can be split.
-    seen = spark.read.parquet(index.path).select("digest", F.col("doc_id").alias("keep_id"), "copies")
+    seen = spark.read.schema(index.rows().schema).parquet(index.path).select("digest", F.col("doc_id").alias("keep_id"), "copies")
     return rows.join(seen, "digest").select(
         "doc_id", "keep_id", F.col("copies").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
