@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deluge.llm.encoding import slices
 from deluge.llm.language import remainder
-from deluge.llm.linear import fit_hinge, gram_counts, margins, sample
+from deluge.llm.linear import DIMENSIONS, fit_hinge, gram_counts, margins, sample
 
 #: Labelled documents of each class that the model is fitted on, at most about.
 SAMPLE = 2000
@@ -58,7 +58,7 @@ def fit(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> QualityModel:
                                              names=["quality", "x"])
 
     found = rows.mapInArrow(features, "quality int, x binary").toArrow()
-    bits = np.frombuffer(b"".join(found["x"].to_pylist()), np.uint8).reshape(found.num_rows, -1)
+    bits = np.frombuffer(b"".join(found["x"].to_pylist()), np.uint8).reshape(found.num_rows, DIMENSIONS // 8)
     return QualityModel(np.unpackbits(bits, axis=1).astype(bool), found["quality"].to_numpy() == 1)
 
 
