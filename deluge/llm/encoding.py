@@ -6,7 +6,7 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -128,11 +128,11 @@ class TextEncoder:
         distinct = joined.split(" ") if len(coded.dictionary) else []
         if len(self._slots) > self._max_words:
             self._forget()
-        slots = list(map(self._slots.get, distinct))
-        if None in slots:
-            self._learn([w for w, slot in zip(distinct, slots) if slot is None])
-            slots = map(self._slots.__getitem__, distinct)
-        slots = np.fromiter(slots, np.int32, len(distinct))
+        slots = np.array(list(map(self._slots.get, distinct, repeat(-1))), np.int32)
+        if len(missing := np.flatnonzero(slots < 0)):
+            new = [distinct[k] for k in missing.tolist()]
+            self._learn(new)
+            slots[missing] = list(map(self._slots.__getitem__, new))
         self._uses[slots] += 1
         slots = slots[coded.indices.to_numpy()]
         lengths = self._lengths[slots]
@@ -172,7 +172,7 @@ def with_crc32(rows: DataFrame, ids: str, name: str = "ids_crc32") -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch[ids]
-            values = column.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
+            values = column.values.to_numpy(zero_copy_only=False).view(np.uint32)
             cuts = column.offsets.to_pylist()
             crcs = [zlib.crc32(values[a:b]) for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array(crcs, pa.int64())],

@@ -45,7 +45,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 names=["doc_id", "file_no", "start_in_file", "n_tokens", "tokens"])
             before += int(ends[-1])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     return ordered.sortWithinPartitions("doc_id", "text").mapInArrow(encode, SCHEMA)
 
 
