@@ -78,7 +78,8 @@ def merge_events(conformed: DataFrame, stored: DataFrame, loaded_at: Column) ->
     a (source, source_event_id) key the highest `seq` wins and replaces every
     field of the stored row (NULLs included), with `loaded_at` set to the run
     time. Stored keys with no admitted row keep their latest stored row (by
-    `loaded_at`), so the result has one row per key and nothing is deleted.
+    `loaded_at`), so the result has one row per key. Stored rows without an id have
+    no key and all stay as they are.
 
     Both sides meet in one aggregation on the key, which Spark combines
     partially before the shuffle. Admission enters as the ranking value
@@ -100,7 +101,7 @@ def merge_events(conformed: DataFrame, stored: DataFrame, loaded_at: Column) ->
         ).alias("_row"),
         F.when(admitted, F.struct(F.lit(1).alias("tier"), F.col("seq").cast("bigint")
                                   .alias("order"))).alias("_rank"))
-    current = stored.select(
+    current = stored.where(F.col("source_event_id").isNotNull()).select(
         *keys, F.struct(*[F.col(c) for c in values]).alias("_row"),
         F.struct(F.lit(0).alias("tier"), F.unix_micros(F.col("loaded_at")).alias("order"))
         .alias("_rank"))
@@ -108,8 +109,9 @@ def merge_events(conformed: DataFrame, stored: DataFrame, loaded_at: Column) ->
               .agg(F.max_by(F.col("_row"), F.col("_rank")).alias("_row"),
                    F.max(F.col("_rank")).alias("_best"))
               .where(F.col("_best").isNotNull()))
-    return merged.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c)
-                           for c in EVENT_COLUMNS])
+    merged = merged.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c)
+                             for c in EVENT_COLUMNS])
+    return merged.unionByName(stored.where(F.col("source_event_id").isNull()).select(*EVENT_COLUMNS))
 
 
 def source_relabel(events: DataFrame, old: str = "GloFAS",

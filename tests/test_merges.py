@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from deluge.operators import social as S
+from deluge.operators.events import merge_events
 from deluge.sources.tables import POST_SIGNALS
 
 UTC = dt.timezone.utc
@@ -135,3 +136,13 @@ def test_post_time_window_bounds(spark):
     assert uris(as_of=F.col("fetched_at"), lookback_hours=24) == ["u3"]
     # No lookback and no since: no lower bound.
     assert uris(as_of=F.col("fetched_at"), lookback_hours=0) == ["u1", "u2", "u3"]
+
+
+def test_event_merge_keeps_stored_rows_without_an_id(spark, sf0001):
+    stored = spark.read.parquet(f"{sf0001}/hazard_events.parquet")
+    keyed = stored.where("source_event_id is not null")
+    nameless = keyed.limit(7).withColumn("source_event_id", F.lit(None).cast("string"))
+    merged = merge_events(stored.limit(0).withColumn("seq", F.lit(0)), keyed.unionByName(nameless),
+                          F.current_timestamp())
+    assert merged.where("source_event_id is null").count() == 7
+    assert merged.count() == 7 + keyed.select("source", "source_event_id").distinct().count()
