@@ -85,11 +85,14 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def linked(spark: SparkSession, groups: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked(spark: SparkSession, groups: DataFrame, verify: Callable[[DataFrame], DataFrame],
+           narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components of the items in candidate groups (key, id): id, component, for items with a link.
 
     `verify` gets pairs (a, b) and returns those that are similar. Every pair within a
-    group is compared, unless other links already connect it.
+    group is compared, unless other links already connect it. `narrow` serves groups whose
+    items mostly are not similar: it gets the items (id, component) that the pivots left
+    apart, and returns all pairs of different components that can still be similar.
     """
     edges, found = None, None
     for pivot in (F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), None):
@@ -102,6 +105,9 @@ def linked(spark: SparkSession, groups: DataFrame, verify: Callable[[DataFrame],
             groups = write_fresh(groups.join(spread.where("x != y").select("key"), "key"), spark, "groups")
             if groups.isEmpty():
                 break
+        if pivot is None and narrow is not None:
+            new = write_fresh(verify(narrow(groups.select("id", "component").distinct())), spark, "links")
+            return found if new.isEmpty() else components(edges.union(new))
         one = groups if pivot is None else groups.groupBy("key").agg(pivot.alias("id")).join(groups, ["key", "id"])
         other = one.select("key", F.col("id").alias("a"), F.col("component").alias("other"))
         apart = F.col("component") > F.col("other") if pivot is None else F.col("component") != F.col("other")

@@ -133,6 +133,22 @@ def test_near_duplicates(spark, docs):
     assert {r[0]: tuple(r[1:]) for r in ngram_join.document_links(spark, docs).collect()} == want
 
 
+def test_copies_edited_too_much_for_a_link(spark, tmp_path):
+    rng = random.Random(8)
+    base = [f"word{k}" for k in range(150)]
+    texts = []
+    for i in range(90):  # made-up copies with none to many words replaced, so that similarities lie around the threshold
+        words = list(base)
+        for k in rng.sample(range(150), i % 9):
+            words[k] = f"edit{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for t in texts]
+    want = components(len(texts), lambda i, j: 10 * len(sets[i] & sets[j]) >= 8 * len(sets[i] | sets[j]))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.component_id for r in ngram_join.document_links(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(len(texts))] == want and 1 < len(set(want)) < len(texts)
+
+
 def test_repeated_lines(spark, docs):
     lines = [(i, k, x) for i, t in documents() for k, x in enumerate((t or "").split("\n")) if x.strip()]
     sets = [{x[a:a + 5] for a in range(max(1, len(x) - 4))} for _, _, x in lines]
