@@ -110,10 +110,10 @@ def run_signal_stream(spark: SparkSession, source: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply each arriving batch of landed posts to the signals table.
 
-    Per batch: report landed batches rejected for an empty post id, merge the
-    rest into the raw post store (highest seq per key), re-score the
-    keys whose current post changed, upsert admitted rows and delete keys whose
-    current post is excluded. Version `v=<batch id>` is computed from the
+    Per batch: merge its posts into the raw post store (highest seq per key),
+    re-score the keys whose current post changed, upsert admitted rows and delete
+    keys whose current post is excluded. A post without an id is not admitted, but
+    the others of its batch are, as in the batch refresh. Version `v=<batch id>` is computed from the
     version before it; a replayed batch whose version completed is skipped.
     """
     raw_root = os.path.join(store, "raw_posts")
@@ -131,9 +131,10 @@ def run_signal_stream(spark: SparkSession, source: str, schema: StructType,
         prev_sig = _latest(spark, sig_root, below=batch_id)
         raw_before = spark.read.parquet(prev_raw) if prev_raw else None
         signals_before = spark.read.parquet(prev_sig) if prev_sig else initial_signals
-        S.report_rejected_batches(batch)
+        posts = batch.where(F.trim("post_id") != "")
+        posts = posts if raw_before is None else posts.unionByName(raw_before)
         raw_after = spark.read.parquet(
-            _write_once(spark, S.raw_post_upsert(batch, raw_before), raw_root, batch_id))
+            _write_once(spark, S.latest_per_key(posts, keys).select(*batch.columns), raw_root, batch_id))
         changed = raw_after.join(batch.select(*keys, "seq"), [*keys, "seq"], "left_semi")
         signals_after = S.refresh_signals(changed, signals_before, F.current_timestamp())
         _write_once(spark, signals_after, sig_root, batch_id)

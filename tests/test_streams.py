@@ -41,3 +41,18 @@ def test_post_stream_equals_batch_ingest(spark, sf0001):
     streamed = R.run_post_stream(spark, stream_path(sf0001, POST_HITS), schema,
                                  os.path.join(root, "out"), os.path.join(root, "cp"))
     assert _same(streamed, S.post_ingest(load(spark, sf0001, POST_HITS)))
+
+
+def test_signal_stream_keeps_the_posts_beside_one_without_an_id(spark, sf0001):
+    posts = load(spark, sf0001, POST_PAYLOADS)
+    # Made up for the test: the first landed post has lost its id and payload.
+    first = F.col("seq") == posts.agg(F.min("seq")).first()[0]
+    posts = (posts.withColumn("post_id", F.when(first, "").otherwise(F.col("post_id")))
+             .withColumn("payload", F.when(first, "{}").otherwise(F.col("payload"))))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    posts.repartition(1).write.parquet(os.path.join(root, "landed"))
+    initial = load(spark, sf0001, POST_SIGNALS)
+    streamed = R.run_signal_stream(spark, os.path.join(root, "landed"), posts.schema, initial,
+                                   os.path.join(root, "store"), os.path.join(root, "cp"))
+    refreshed = S.refresh_signals(posts, initial, F.current_timestamp())
+    assert _same(streamed.select(*SIGNAL_FIELDS), refreshed.select(*SIGNAL_FIELDS))
