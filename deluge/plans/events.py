@@ -11,7 +11,7 @@ from deluge.operators import conform as C
 from deluge.operators import events as E
 from deluge.operators import marts as M
 from deluge.sources import sinks
-from deluge.sources.tables import EVENT_PAYLOADS, HAZARD_EVENTS, load
+from deluge.sources.tables import EVENT_PAYLOADS, HAZARD_EVENTS, LANDED_FILES, load
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,11 @@ def flatten_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.flatten_activations(_landed(spark, data_dir))
 
 
+def flatten_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed report pages as flat report rows."""
+    return C.flatten_reports(load(spark, data_dir, LANDED_FILES))
+
+
 def wkt_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroid text of landed payloads parsed to coordinates."""
     return C.wkt_points(_landed(spark, data_dir))

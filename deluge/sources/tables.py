@@ -14,6 +14,7 @@ EVENT_PAYLOADS = "event_payloads"
 POST_PAYLOADS = "post_payloads"
 POST_HITS = "post_hits"
 INGEST_RUNS = "ingest_runs"
+LANDED_FILES = "landed_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
