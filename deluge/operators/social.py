@@ -297,20 +297,15 @@ def rejected_batches(landed: DataFrame) -> DataFrame:
             .where(F.col("empty_ids") > 0))
 
 
-def report_rejected_batches(landed: DataFrame, shown: int = 100) -> list[str]:
-    """Log the ids of rejected batches as an error; returns the ids logged.
+def report_rejected_batches(landed: DataFrame) -> list[str]:
+    """Log the ids of all rejected batches as an error; returns them.
 
-    Only batch ids reach the driver (one per rejected batch, of which there are
-    few); the message lists at most `shown` of them and gives the full count.
+    Only batch ids reach the driver, one per rejected batch.
     """
-    rejected = rejected_batches(landed).select("batch_id")
-    total = rejected.count()
-    if not total:
-        return []
-    ids = [r["batch_id"] for r in rejected.orderBy("batch_id").limit(shown).collect()]
-    more = f" and {total - len(ids)} more" if total > len(ids) else ""
-    logging.getLogger("deluge").error(
-        "rejected %d post batch(es) with an empty post id: %s%s", total, ", ".join(ids), more)
+    ids = [r["batch_id"] for r in rejected_batches(landed).select("batch_id").orderBy("batch_id").collect()]
+    if ids:
+        logging.getLogger("deluge").error(
+            "rejected %d post batch(es) with an empty post id: %s", len(ids), ", ".join(map(str, ids)))
     return ids
 
 
