@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,20 +55,25 @@ def refresh_events(landed: DataFrame, stored: DataFrame, run_at: Column,
 
 
 def event_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily catalogue job: the merged event table, written to a fresh folder."""
-    merged, _ = refresh_events(load(spark, data_dir, EVENT_PAYLOADS),
-                               load(spark, data_dir, HAZARD_EVENTS), F.current_timestamp())
-    return sinks.write_fresh(merged, spark, "hazard-events", out_dir)
-
-
-def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows conformed per source in the refresh, -1 for a source that failed."""
-    conformed, status = conform_all(load(spark, data_dir, EVENT_PAYLOADS))
-    counts = conformed.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-    failed = [(s, -1) for s, v in status.items() if v < 0]
-    if failed:
-        counts = counts.unionByName(spark.createDataFrame(failed, "source string, rows bigint"))
-    return counts
+    """Daily catalogue job: the merged event table, written to a fresh folder.
+
+    The rows loaded per source are written to a table of their own and logged.
+    """
+    run_at = F.lit(datetime.now(timezone.utc))
+    merged, status = refresh_events(load(spark, data_dir, EVENT_PAYLOADS),
+                                    load(spark, data_dir, HAZARD_EVENTS), run_at)
+    events = sinks.write_fresh(merged, spark, "hazard-events", out_dir)
+    counts = sinks.write_fresh(source_counts(events, status, run_at), spark, "event-counts")
+    logging.getLogger("deluge").info("events loaded per source: %s", dict(counts.collect()))
+    return events
+
+
+def source_counts(events: DataFrame, status: dict[str, int], run_at: Column) -> DataFrame:
+    """New and replaced events per source of the refresh at `run_at`, -1 for a source that failed."""
+    sources = events.sparkSession.createDataFrame(list(status.items()), "source string, status bigint")
+    loaded = events.where(F.col("loaded_at") == run_at).groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+    rows = F.when(F.col("status") < 0, F.col("status")).otherwise(F.coalesce("n", F.lit(0)))
+    return sources.join(loaded, "source", "left").select("source", rows.alias("rows"))
 
 
 VIEWS = (
