@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deluge.sources.sinks import write_fresh
@@ -57,9 +57,9 @@ def shared_keys(rows: DataFrame) -> DataFrame:
     return rows.groupBy("bucket").applyInArrow(repeated, "key long, id long")
 
 
-def having(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+def having(rows: DataFrame, ids: DataFrame, how: str = "left_semi", on: str = "id") -> DataFrame:
     """The rows whose id is (or with left_anti: is not) among `ids`, without moving the rows if those are few."""
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", how)
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, on, how)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -120,3 +120,31 @@ def linked(spark: SparkSession, groups: DataFrame, verify: Callable[[DataFrame],
             edges = new if edges is None else edges.union(new)
             found = components(edges)
     return found
+
+
+def pairs_by_rare_grams(items: DataFrame, grams: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """The pairs (a, b) of different components among items (id, component) that can be similar.
+
+    `grams` has the elements of the items' sets, with the sets' sizes: id, n, gram.
+    Edited copies of one text share many segments even when too much was edited for a link.
+    With each set in order of rarity, the first gram that two similar sets share comes early
+    in both: enough grams for their overlap must follow it. The edits are rare, so such
+    copies begin with grams of their own and don't meet.
+    """
+    spark, (p, q) = items.sparkSession, similarity
+    grams = write_fresh(grams, spark, "grams")
+    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # Grams of one set alone come first; only their number matters.
+    last = Window.partitionBy("id").orderBy(F.desc("sets"), F.desc("gram"))
+    early = (grams.join(counts, "gram").withColumn("rest", F.row_number().over(last))
+             .where(F.col("rest") * q >= F.col("n") * p).join(items, "id").select("gram", "id", "component", "n", "rest"))
+    early = write_fresh(early, spark, "rare-grams")
+    # Most sets with a gram may be linked already; these are not paired with one another.
+    main = early.groupBy("gram", "component").count().groupBy("gram").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"))
+    x = early.join(main, "gram").where("component != main").select(
+        "gram", *(F.col(c).alias(f"{c}_x") for c in ("id", "component", "n", "rest")))
+    overlap = (F.col("n") + F.col("n_x")) * p
+    near = (F.col("component") != F.col("component_x")) & (F.least("rest", "rest_x") * (p + q) >= overlap)
+    return early.join(x, "gram").where(near).select(
+        F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b")).distinct()

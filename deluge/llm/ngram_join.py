@@ -16,11 +16,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deluge.llm.encoding import slices
-from deluge.llm.linking import BLOBS, blobs, bucket_count, having, linked, shared_keys
+from deluge.llm.linking import BLOBS, blobs, bucket_count, having, linked, pairs_by_rare_grams, shared_keys
 from deluge.sources.sinks import write_fresh
 
 N = 5
@@ -189,14 +189,8 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def pairs_by_rare_grams(items: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of different components among items (id, component) that can be similar.
-
-    Edited copies of one text share many segments even when too much was edited for a link.
-    With each set in order of rarity, the first gram that two similar sets share comes early
-    in both: enough grams for their overlap must follow it. The edits are rare, so such
-    copies begin with grams of their own and don't meet.
-    """
+def single_grams(items: DataFrame, sets: DataFrame) -> DataFrame:
+    """The grams of some documents, a row for each: id, n, gram."""
     def singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, n, grams in zip(batch["id"].to_pylist(), batch["n"].to_pylist(), batch["grams"]):
@@ -204,24 +198,7 @@ def pairs_by_rare_grams(items: DataFrame, sets: DataFrame) -> DataFrame:
                     [pa.array(np.full(n, doc)), pa.array(np.full(n, n)),
                      pa.array(np.frombuffer(grams.as_buffer(), np.int64))], names=["id", "n", "gram"])
 
-    spark, (p, q) = items.sparkSession, SIMILARITY
-    grams = write_fresh(having(sets, items.select("id")).mapInArrow(singly, "id long, n long, gram long"),
-                        spark, "grams")
-    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    # Grams of one set alone come first; only their number matters.
-    last = Window.partitionBy("id").orderBy(F.desc("sets"), F.desc("gram"))
-    early = (grams.join(counts, "gram").withColumn("rest", F.row_number().over(last))
-             .where(F.col("rest") * q >= F.col("n") * p).join(items, "id").select("gram", "id", "component", "n", "rest"))
-    early = write_fresh(early, spark, "rare-grams")
-    # Most sets with a gram may be linked already; these are not paired with one another.
-    main = early.groupBy("gram", "component").count().groupBy("gram").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"))
-    x = early.join(main, "gram").where("component != main").select(
-        "gram", *(F.col(c).alias(f"{c}_x") for c in ("id", "component", "n", "rest")))
-    overlap = (F.col("n") + F.col("n_x")) * p
-    near = (F.col("component") != F.col("component_x")) & (F.least("rest", "rest_x") * (p + q) >= overlap)
-    return early.join(x, "gram").where(near).select(
-        F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b")).distinct()
+    return having(sets, items.select("id")).mapInArrow(singly, "id long, n long, gram long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -238,7 +215,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     single = having(docs, copies.select("id"), "left_anti")
     groups = write_fresh(candidate_groups(single, docs.count()), spark, "groups")
     sets = write_fresh(gram_sets(having(docs, groups.select("id").distinct())), spark, "sets")
-    found = linked(spark, groups, lambda pairs: similar(pairs, sets), lambda items: pairs_by_rare_grams(items, sets))
+    found = linked(spark, groups, lambda pairs: similar(pairs, sets),
+                   lambda items: pairs_by_rare_grams(items, single_grams(items, sets), SIMILARITY))
     copied = copies.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "id", F.coalesce("component", "first").alias("component"))
     return found.union(copied)
