@@ -34,6 +34,11 @@ def lowered(text: str) -> Column:
     return F.translate(text, CAPITALS, CAPITALS.lower())
 
 
+def document_key() -> Column:
+    """A 64-bit hash of doc_id and text: documents without a doc_id, or with the same one, stay apart."""
+    return F.xxhash64("doc_id", "text")
+
+
 def places(rows: DataFrame, array: str, size: int) -> DataFrame:
     """One row per run of `size` (1 or 2) words: the other columns of `rows`, place and run (a text)."""
     rest = [c for c in rows.columns if c != array]
@@ -59,11 +64,11 @@ def windows(items: DataFrame, size: int) -> DataFrame:
 
 
 def hits(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """Each place where a window of an item occurs: doc_id, start (in words), length, items."""
+    """Each place where a window of an item occurs: key (of the document), start (in words), length, items."""
     spark = docs.sparkSession
     found = write_fresh(windows(items, size).withColumn("id", F.sha2(F.array_join("window", " "), 256)), spark, "windows")
     blocks = found.count() // BLOCK_WINDOWS + 1
-    split = docs.select("doc_id", words().alias("words"))
+    split = docs.select(document_key().alias("key"), words().alias("words"))
     parts = []
     for block in range(blocks):
         own = found.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
@@ -72,7 +77,7 @@ def hits(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
             if not some.isEmpty():
                 parts.append(_occurrences(split, some, least))
     return reduce(DataFrame.union, parts) if parts else split.selectExpr(
-        "doc_id", "0 as start", "0 as length", "array('') as items").limit(0)
+        "key", "0 as start", "0 as length", "array('') as items").limit(0)
 
 
 def _occurrences(docs: DataFrame, some: DataFrame, least: int) -> DataFrame:
@@ -80,28 +85,30 @@ def _occurrences(docs: DataFrame, some: DataFrame, least: int) -> DataFrame:
     # The built-in lower() is fast but changes other letters too, so it only preselects.
     known = F.broadcast(runs.select(F.lower("run").alias("low"), F.col("run").alias("same")).distinct())
     there = write_fresh(places(docs, "words", least).withColumn("low", F.lower("run")).join(known, "low")
-                        .where(lowered("run") == F.col("same")).select("doc_id", "place", F.col("same").alias("run")),
+                        .where(lowered("run") == F.col("same")).select("key", "place", F.col("same").alias("run")),
                         docs.sparkSession, "runs")
     # Of each window the rarest run; one that no document has rules the window out.
     rarest = (runs.join(there.groupBy("run").count(), "run", "left").groupBy("id")
               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "run", "offset")).alias("rarest"))
               .where("rarest.count > 0").select("id", "rarest.run", "rarest.offset"))
     starts = (there.join(F.broadcast(rarest), "run").where(F.col("place") >= F.col("offset"))
-              .select("doc_id", "id", (F.col("place") - F.col("offset")).alias("start")))
+              .select("key", "id", (F.col("place") - F.col("offset")).alias("start")).distinct())
     expected = starts.join(F.broadcast(runs), "id").select(
-        "doc_id", "id", "start", (F.col("start") + F.col("offset")).alias("place"), "run")
-    whole = expected.join(there, ["doc_id", "place", "run"]).groupBy("doc_id", "id", "start").count()
+        "key", "id", "start", (F.col("start") + F.col("offset")).alias("place"), "run")
+    # A document that is there in several rows has each place several times.
+    whole = expected.join(there, ["key", "place", "run"]).groupBy("key", "id", "start").agg(
+        F.count_distinct("place").alias("count"))
     return whole.join(F.broadcast(some), "id").where(F.col("count") == F.col("length") - (least - 1)).select(
-        "doc_id", "start", "length", "items")
+        "key", "start", "length", "items")
 
 
 def contaminated_words(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """One row per document with a hit: doc_id, n_hit (words inside any window found) and items."""
+    """One row per document with a hit: key, n_hit (words inside any window found) and items."""
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
-    return (hits(docs, items, size).groupBy("doc_id")
+    return (hits(docs, items, size).groupBy("key")
             .agg(F.collect_set(F.struct("start", "length")).alias("spans"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-            .select("doc_id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items"))
+            .select("key", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items"))
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +121,7 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = contaminated_words(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return docs.select("doc_id", F.size(words()).cast("long").alias("n_words")).join(found, "doc_id", "left").select(
+    sizes = docs.select("doc_id", document_key().alias("key"), F.size(words()).cast("long").alias("n_words"))
+    return sizes.join(found, "key", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

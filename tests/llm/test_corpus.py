@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from deluge.llm import (decontamination, exact_dedup, language, line_dedup, ngram_join, packing, preferences,
                         quality, sharding, token_files)
 from deluge.llm.encoding import TextEncoder, default_tokenizer
@@ -179,6 +180,21 @@ def test_contamination(spark, docs):
         assert tuple(r)[1:] == (len(words), len(hit), len(items), digest, bool(hit))
 
 
+def test_contamination_of_repeated_rows_and_rows_without_id(spark, tmp_path):
+    passage = [f"word{k}" for k in range(12)]
+    leak, half, rest = " ".join(passage), " ".join(passage[:6]), " ".join(["x"] * 6 + passage[6:])
+    rows = [(1, leak), (1, leak), (1, "clean"), (2, half), (None, f"so {leak}"), (None, half), (None, rest), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = decontamination.contamination(spark, str(tmp_path)).collect()
+    order = lambda rows: sorted(rows, key=str)
+    assert order((r.doc_id, r.n_words, r.n_hit) for r in found) == order(
+        (i, len((t or "").split()), 12 if leak in (t or "") else 0) for i, t in rows)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    left = corpus_pipeline.clean_of_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert order(map(tuple, left)) == order(r for r in rows if leak not in (r[1] or ""))
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").collect()}
     rows = [r for r in language.languages(spark, sf001).collect() if r.held_out]
