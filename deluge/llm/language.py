@@ -136,6 +136,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told; those without a letter go."""
-    columns = docs.columns
-    return predicted(docs, fit(docs)).where(F.col("lang_pred") != UNKNOWN).select(columns)
+    """The documents whose language can be told; those without a letter go.
+
+    If no document's language is known, there is nothing to tell it by, and all others stay.
+    """
+    columns, model = docs.columns, fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\pL"))
+    return predicted(docs, model).where(F.col("lang_pred") != UNKNOWN).select(columns)

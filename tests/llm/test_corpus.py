@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -210,6 +211,12 @@ def test_texts_without_letters_have_no_language(spark, docs):
     assert all(found[i] == ("und", 0.0) for i in range(4)) and found[4][0] == "en"
 
 
+def test_unlabelled_documents_with_a_letter_stay(spark, docs):
+    rows = spark.read.parquet(f"{docs}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    left = {r.doc_id for r in language.in_known_language(rows).collect()}
+    assert left == {i for i, t in documents() if any(c.isalpha() for c in t or "")}
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn int, role string, text string"
