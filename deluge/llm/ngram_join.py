@@ -204,12 +204,12 @@ def single_grams(items: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Documents linked with others, and the smallest doc_id each is connected with: id, component.
 
-    Identical texts count once until the end. Null and empty texts link with nothing.
+    Identical texts count once until the end. Null texts and those without words link with nothing.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").alias("id"), "text")
     text = F.sha2("text", 256)
-    hashed = docs.where(F.trim("text") != "").select("id", text.alias("digest"))
+    hashed = docs.where(F.col("text").rlike(r"\S")).select("id", text.alias("digest"))
     same = hashed.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = write_fresh(hashed.join(same, "digest").where("id != first").select("id", "first"), spark, "copies")
     single = having(docs, copies.select("id"), "left_anti")

@@ -151,6 +151,18 @@ def test_copies_edited_too_much_for_a_link(spark, tmp_path):
     assert [found[i] for i in range(len(texts))] == want and 1 < len(set(want)) < len(texts)
 
 
+def test_texts_without_words_are_no_copies(spark):
+    texts = ["\n\n", "\n\n", "\t\r", "\t\r", "  ", "  ", "a text", "a text"]
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.id: r.component for r in found.collect() if r.id != r.component} == {7: 6}
+
+
+def test_copy_with_blank_lines_goes(spark):
+    text = "The river rose overnight.\n\nThe bridge was closed.\n\nNobody was hurt."
+    rows = spark.createDataFrame([(1, text), (2, text), (3, "\n\n"), (4, None)], "doc_id long, text string")
+    assert sorted(map(tuple, line_dedup.without_repeated_lines(rows).collect())) == [(1, text), (3, "\n\n"), (4, None)]
+
+
 def test_repeated_lines(spark, docs):
     lines = [(i, k, x) for i, t in documents() for k, x in enumerate((t or "").split("\n")) if x.strip()]
     sets = [{x[a:a + 5] for a in range(max(1, len(x) - 4))} for _, _, x in lines]
