@@ -18,7 +18,7 @@ from deluge.operators import social as S
 from deluge.session import shared_dir
 from deluge.sources import files as FS
 from deluge.sources import sinks
-from deluge.sources.tables import (EVENT_PAYLOADS, HAZARD_EVENTS, INGEST_RUNS, POST_HITS,
+from deluge.sources.tables import (EVENT_PAYLOADS, HAZARD_EVENTS, INGEST_RUNS, LANDED_FILES, POST_HITS,
                                    POST_PAYLOADS, POST_SIGNALS, load)
 
 
@@ -202,18 +202,18 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw payload table from the landed catalogue files under `data_dir`/landed."""
-    return FS.landed_file_scan(spark, os.path.join(data_dir, "landed"))
+    """Raw payload table from the landed catalogue files."""
+    return FS.file_records(load(spark, data_dir, LANDED_FILES))
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checksum manifest of the landed files under `data_dir`/landed."""
-    return FS.file_manifest(spark, os.path.join(data_dir, "landed"))
+    """Checksum manifest of the landed files."""
+    return FS.file_manifest(load(spark, data_dir, LANDED_FILES))
 
 
 def fallback_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed fallback for landed primaries that do not parse."""
-    return FS.fallback_scan(spark, os.path.join(data_dir, "landed"), os.path.join(data_dir, "seeds"))
+    """Records of the landed primaries, with seeds for sources of which some do not parse."""
+    return FS.fallback_scan(load(spark, data_dir, LANDED_FILES))
 
 
 def daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,195 +1,164 @@
-"""Scans of landed catalogue files into the raw payload table.
-
-A landing folder holds one sub-folder per source. CSV files of any delimiter
-and JSON response pages are read with Spark's own readers in parallel across
-files; workbooks and zipped shapefiles are read one file per task by the small
-readers in `deluge.sources.archives`. Each record becomes one JSON payload row
-with its file path. Only per-file metadata (path, kind, dialect) reaches the
-driver, never file contents.
+"""Records of landed catalogue files as raw payload rows.
+
+Files come as a table with their content, from a stored table or a folder. Each file is
+read by itself: a CSV file by its own header and delimiter, a JSON page by its record
+array, workbooks and zipped shapefiles by the small readers in `deluge.sources.archives`.
+A file that cannot be read gives one row with the error in place of a payload.
 """
 
 from __future__ import annotations
 
 import json
-import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deluge.session import path_exists
 from deluge.sources import archives
+from deluge.sources.sinks import write_fresh
 
 CANDIDATE_DELIMITERS = (",", ";", "\t", "|")
 # Top-level arrays that hold the records of a response page, by page layout.
 PAGE_ARRAYS = ("results", "data", "posts")
-_HEADER_BYTES = 65536
 # Zip archives: workbooks by their extension, any other archive as a zipped shapefile.
 _ZIP_MAGIC = bytearray(b"PK\x03\x04")
 WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
 
+_ROWS = "source string, file_path string, payload string, error string"
+_READERS = {"workbook": archives.workbook_records, "shapefile": archives.shapefile_records}
 
-def _files(spark: SparkSession, landing: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
-            .select("path", "length", "modificationTime", "content"))
-
-
-def _source_of(path_col) -> F.Column:
-    """The source is the name of the file's parent folder."""
-    return F.try_element_at(F.split(path_col, "/"), F.lit(-2))
-
-
-def file_manifest(spark: SparkSession, landing: str, fallbacks: DataFrame | None = None
-                  ) -> DataFrame:
-    """Per landed file: source, path, SHA-256, size, time and fallback flag with reason."""
-    files = _files(spark, landing)
-    out = files.select(
-        _source_of(F.col("path")).alias("source"),
-        F.lit(None).cast("string").alias("source_url"),
-        F.col("path").alias("file_path"),
-        F.sha2(F.col("content"), 256).alias("checksum"),
-        F.col("length").alias("bytes_downloaded"),
-        F.col("modificationTime").alias("downloaded_at"))
-    if fallbacks is None:
-        return out.select("*", F.lit(False).alias("used_fallback"),
-                          F.lit(None).cast("string").alias("fallback_reason"))
-    return out.join(fallbacks.select("source", "used_fallback", "fallback_reason"), "source",
-                    "left").select(*out.columns,
-                                   F.coalesce("used_fallback", F.lit(False)).alias("used_fallback"),
-                                   "fallback_reason")
-
-
-def file_dialects(spark: SparkSession, landing: str) -> DataFrame:
-    """Per file: kind ('csv', 'json', 'workbook' or 'shapefile') and, for CSV, the
-    delimiter most frequent in the header line."""
-    head = F.decode(F.substring(F.col("content"), 1, _HEADER_BYTES), "UTF-8")
-    first_line = F.substring_index(head, "\n", 1)
-    counts = [F.size(F.split(first_line, "\\" + d if d in "|" else d)) - 1
-              for d in CANDIDATE_DELIMITERS]
-    best = F.greatest(*counts)
-    delim = F.coalesce(*[F.when(c == best, F.lit(d)) for c, d in zip(counts, CANDIDATE_DELIMITERS)])
-    is_json = F.ltrim(head).startswith("{") | F.ltrim(head).startswith("[")
-    is_zip = F.substring(F.col("content"), 1, 4) == F.lit(_ZIP_MAGIC)
-    is_book = F.lit(False)
-    for suffix in WORKBOOK_SUFFIXES:
-        is_book = is_book | F.lower(F.col("path")).endswith(suffix)
-    kind = (F.when(is_zip & is_book, F.lit("workbook")).when(is_zip, F.lit("shapefile"))
-            .when(is_json, F.lit("json")).otherwise(F.lit("csv")))
-    return _files(spark, landing).select(
-        "path", _source_of(F.col("path")).alias("source"), kind.alias("kind"),
-        F.when(kind == "csv", delim).alias("delimiter"))
-
-
-def read_csv_payloads(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:
-    """CSV files of one dialect as payload rows (all values as text, blanks NULL)."""
-    df = (spark.read.option("header", True).option("sep", delimiter).option("escape", '"')
-          .option("multiLine", True).option("mode", "PERMISSIVE").csv(paths))
-    return df.select(F.col("_metadata.file_path").alias("file_path"),
-                     F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("payload"))
-
-
-def read_json_pages(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Records of JSON response pages: one row per element of the page's record array."""
-    raw = spark.read.option("wholetext", True).text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"), F.try_parse_json("value").alias("v"))
-    arrays = [F.try_variant_get("v", f"$.{k}", "array<variant>") for k in PAGE_ARRAYS]
-    records = F.coalesce(*arrays, F.when(F.schema_of_variant("v").startswith("ARRAY"),
-                                         F.try_variant_get("v", "$", "array<variant>")))
-    return raw.select("file_path", F.explode(records).alias("r")).select(
-        "file_path", F.to_json("r").alias("payload"))
 
+def files_in(spark: SparkSession, landing: str) -> DataFrame:
+    """The files of a landing folder, which has a sub-folder per source: source, file_path, content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+    return files.select(F.try_element_at(F.split("path", "/"), F.lit(-2)).alias("source"),
+                        F.col("path").alias("file_path"), "content")
 
-_READERS = {"workbook": archives.workbook_records, "shapefile": archives.shapefile_records}
+
+def _text(content: Column) -> Column:
+    """File content as text: UTF-8, or else Latin-1, without a byte order mark."""
+    text = content.cast("string")
+    text = F.when(F.is_valid_utf8(text), text).otherwise(F.decode(content, "ISO-8859-1"))
+    return F.regexp_replace(text, "^\ufeff", "")
+
+
+def _kind(path: Column, content: Column, text: Column) -> Column:
+    """'workbook', 'shapefile', 'json', 'csv', or NULL for content of another kind than the file's name says."""
+    path, start = F.lower(path), F.substring(F.ltrim(text), 1, 1)
+    is_book = path.rlike("(" + "|".join(WORKBOOK_SUFFIXES).replace(".", r"\.") + ")$")
+    return (F.when(F.substring(content, 1, 4) == F.lit(_ZIP_MAGIC),
+                   F.when(is_book, F.lit("workbook")).otherwise(F.lit("shapefile")))
+            .when(is_book | path.endswith(".zip") | (start == "<"), F.lit(None))
+            .when(start.isin("{", "[") | path.endswith(".json"), F.lit("json")).otherwise(F.lit("csv")))
+
+
+def _cells(record: Column, delimiter: Column) -> Column:
+    """The values of a CSV record, quotes removed; blanks are NULL."""
+    one = F.concat(F.lit("["), delimiter, F.lit(r']("(?:[^"]++|"")*+"|[^'), delimiter, F.lit("]*+)"))
+    cells = F.regexp_extract_all(F.concat(delimiter, record), one, F.lit(1))
+    plain = lambda c: F.when(c.startswith('"') & c.endswith('"') & (F.length(c) > 1), F.replace(
+        F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c)
+    return F.transform(cells, lambda c: F.nullif(plain(c), F.lit("")))
 
 
-def read_zipped_payloads(spark: SparkSession, paths: list[str], kind: str) -> DataFrame:
-    """Records of workbooks or zipped shapefiles as payload rows, one file per task.
+def csv_payloads(texts: DataFrame) -> DataFrame:
+    """Records of CSV files, by each file's own header. Values are text; blanks are left out.
 
-    A file that cannot be read fails the scan with its path in the message.
+    A column without a name, or with one that an earlier column has, is told by its number.
     """
-    reader = _READERS[kind]
+    # Line breaks inside quotes don't end a record.
+    cut = texts.withColumn("records", F.regexp_extract_all("text", F.lit(r'(?:[^"\r\n]++|"[^"]*+")++'), F.lit(0)))
+    bare = F.regexp_replace(F.get("records", F.lit(0)), '"[^"]*+"', "")
+    counts = [F.length(bare) - F.length(F.replace(bare, F.lit(d), F.lit(""))) for d in CANDIDATE_DELIMITERS]
+    delimiter = F.coalesce(*(F.when(n == F.greatest(*counts), F.lit(d)) for n, d in zip(counts, CANDIDATE_DELIMITERS)))
+    cut = cut.where(F.size("records") > 1).withColumn("delimiter", delimiter)
+    rows = cut.select("source", "file_path", "delimiter", F.get("records", F.lit(0)).alias("header"),
+                      F.explode(F.slice("records", F.lit(2), F.size("records"))).alias("record"))
+    rows = rows.select("source", "file_path", _cells(F.col("header"), F.col("delimiter")).alias("names"),
+                       _cells(F.col("record"), F.col("delimiter")).alias("cells"))
+
+    def entry(value: Column, i: Column) -> Column:
+        name, number = F.get("names", i), (i + 1).cast("string")
+        again = F.array_position("names", name) != i + 1
+        name = F.when(name.isNull(), F.concat(F.lit("column_"), number)).when(again, F.concat(name, number)).otherwise(name)
+        return F.struct(name.alias("key"), value.alias("value"))
+
+    entries = F.filter(F.transform("cells", entry), lambda e: e["value"].isNotNull())
+    return rows.select("source", "file_path", F.to_json(F.map_from_entries(entries)).alias("payload"),
+                       F.lit(None).cast("string").alias("error"))
+
+
+def page_payloads(texts: DataFrame) -> DataFrame:
+    """Records of JSON response pages: one row per element of the page's record array. NaN counts as null."""
+    number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"N])*+)NaN'  # outside of strings only
+    pages = texts.select("source", "file_path", F.coalesce(
+        F.try_parse_json("text"), F.try_parse_json(F.regexp_replace("text", number, "$1null"))).alias("v"))
+    arrays = [F.try_variant_get("v", f"$.{k}", "array<variant>") for k in PAGE_ARRAYS]
+    records = F.coalesce(*arrays, F.when(F.schema_of_variant("v").startswith("ARRAY"),
+                                         F.try_variant_get("v", "$", "array<variant>")))
+    pages = pages.select("source", "file_path", records.alias("records"))
+    none = F.array(F.lit(None).cast("variant"))
+    return pages.select("source", "file_path", F.col("records").isNull().alias("bad"),
+                        F.explode(F.coalesce("records", none)).alias("r")).select(
+        "source", "file_path", F.when(~F.col("bad"), F.to_json("r")).alias("payload"),
+        F.when(F.col("bad"), F.lit("no page of records")).alias("error"))
 
+
+def zipped_payloads(files: DataFrame) -> DataFrame:
+    """Records of workbooks and zipped shapefiles, one file at a time."""
     def records(batches):
         for batch in batches:
-            out_paths, payloads = [], []
-            for path, content in zip(batch["path"], batch["content"]):
+            for source, path, kind, content in batch.itertuples(index=False):
                 try:
-                    rows = reader(bytes(content))
-                except Exception as exc:
-                    raise ValueError(f"cannot read {kind} {path}: {exc}") from exc
-                for row in rows:
-                    out_paths.append(path)
-                    payloads.append(json.dumps(row, ensure_ascii=False, default=str))
-            yield pd.DataFrame({"file_path": out_paths, "payload": payloads})
+                    rows = [(source, path, json.dumps(row, ensure_ascii=False, default=str), None)
+                            for row in _READERS[kind](bytes(content))]
+                except Exception as exc:  # the file's row tells what is wrong with it
+                    rows = [(source, path, None, f"cannot read {kind}: {exc}")]
+                yield pd.DataFrame(rows, columns=["source", "file_path", "payload", "error"])
+
+    return files.select("source", "file_path", "kind", "content").mapInPandas(records, _ROWS)
+
 
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(records, "file_path string, payload string")
+def file_records(files: DataFrame) -> DataFrame:
+    """All records of a table of files (source, file_path, content): source, file_path, payload, error, seq."""
+    text = _text(F.col("content"))
+    files = files.select("source", "file_path", "content", _kind(F.col("file_path"), F.col("content"), text).alias("kind"))
+    texts = lambda kind: files.where(F.col("kind") == kind).select("source", "file_path", text.alias("text"))
+    other = files.where("kind is null").selectExpr(
+        "source", "file_path", "string(null) as payload", "'content is not what the name says' as error")
+    rows = csv_payloads(texts("csv")).union(page_payloads(texts("json"))).union(
+        zipped_payloads(files.where(F.col("kind").isin(*_READERS)))).union(other)
+    return rows.withColumn("seq", F.monotonically_increasing_id())
 
 
 def landed_file_scan(spark: SparkSession, landing: str) -> DataFrame:
-    """All landed files under `landing` as one raw payload table.
+    """All records of the files under a landing folder."""
+    return file_records(files_in(spark, landing))
 
-    Columns: source, file_path, payload, seq. The file kind and CSV dialect are
-    detected per file from its first bytes; one reader runs per dialect.
-    """
-    dialects = file_dialects(spark, landing)
-    plan = [(r["kind"], r["delimiter"], r["path"]) for r in
-            dialects.select("kind", "delimiter", "path").collect()]
-    groups: dict[tuple[str, str | None], list[str]] = {}
-    for kind, delim, path in plan:
-        groups.setdefault((kind, delim), []).append(path)
-    parts = []
-    for (kind, delim), paths in sorted(groups.items(), key=lambda kv: (kv[0][0], kv[0][1] or "")):
-        if kind == "json":
-            parts.append(read_json_pages(spark, paths))
-        elif kind in _READERS:
-            parts.append(read_zipped_payloads(spark, paths, kind))
-        else:
-            parts.append(read_csv_payloads(spark, paths, delim))
-    if not parts:
-        return spark.createDataFrame([], "source string, file_path string, payload string, "
-                                         "seq bigint")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(_source_of(F.col("file_path")).alias("source"), "file_path", "payload",
-                      F.monotonically_increasing_id().alias("seq"))
-
-
-def corrupt_counts(spark: SparkSession, paths: list[str]) -> dict[str, int]:
-    """Per primary file, the number of lines that are not valid JSON objects."""
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_path"),
-                                          F.col("value"))
-    bad = lines.where(F.trim("value") != "").groupBy("file_path").agg(
-        F.count_if(F.try_parse_json("value").isNull()).alias("bad"))
-    return {r["file_path"]: r["bad"] for r in bad.collect()}
-
-
-def fallback_scan(spark: SparkSession, landing: str, seeds: str) -> DataFrame:
-    """Per source: use the seed when the primary does not parse, and record why.
-
-    A primary (JSON lines under `landing`/<source>/) that has unparsable lines
-    falls back to `seeds`/<source>.csv. An absent seed, or a seed that is the
-    primary itself, is an error. Returns source, file_path, used_fallback,
-    fallback_reason and the rows read.
+
+def file_manifest(files: DataFrame) -> DataFrame:
+    """Per file: source, URL, path, SHA-256, size, time, and whether and why the seed stands in for it."""
+    bad = file_records(files.where("role = 'primary'")).where("error is not null").select("file_path", "error")
+    return files.join(bad, "file_path", "left").select(
+        "source", "source_url", "file_path", F.sha2("content", 256).alias("checksum"),
+        F.octet_length("content").cast("long").alias("bytes_downloaded"), "downloaded_at",
+        F.col("error").isNotNull().alias("used_fallback"), F.col("error").alias("fallback_reason"))
+
+
+def fallback_scan(files: DataFrame) -> DataFrame:
+    """The records of all primaries that can be read, and of the seeds of sources with one that cannot.
+
+    Returns source, file_path, payload, used_fallback and fallback_reason. A source that
+    needs a seed and has none that can be read is an error.
     """
-    dialects = file_dialects(spark, landing).select("source", "path").collect()
-    by_source: dict[str, list[str]] = {}
-    for r in dialects:
-        by_source.setdefault(r["source"], []).append(r["path"])
-    bad = corrupt_counts(spark, [p for ps in by_source.values() for p in ps]) if by_source else {}
-    rows = []
-    for source, paths in sorted(by_source.items()):
-        broken = [p for p in paths if bad.get(p, 0) > 0]
-        if not broken:
-            rows.append((source, ",".join(sorted(paths)), False, None))
-            continue
-        seed = os.path.join(seeds, f"{source}.csv")
-        if any(os.path.normpath(p.replace("file:", "")) == os.path.normpath(seed) for p in paths):
-            raise ValueError(f"seed for {source} is the primary file itself")
-        if not path_exists(spark, seed):
-            raise FileNotFoundError(f"no seed file for {source} at {seed}")
-        reason = f"{len(broken)} primary file(s) with {sum(bad[p] for p in broken)} unparsable line(s)"
-        rows.append((source, seed, True, reason))
-    return spark.createDataFrame(rows, "source string, file_path string, used_fallback boolean, "
-                                       "fallback_reason string")
+    spark = files.sparkSession
+    rows = write_fresh(file_records(files.where("role = 'primary'")), spark, "primaries")
+    bad = rows.where("error is not null").groupBy("source").agg(
+        F.concat_ws("; ", F.count(F.lit(1)).cast("string"), F.min("error")).alias("fallback_reason"))
+    seeds = write_fresh(file_records(files.where("role = 'seed'")).where("error is null"), spark, "seeds")
+    if lost := bad.join(seeds, "source", "left_anti").first():
+        raise FileNotFoundError(f"no seed for {lost.source}, of which files cannot be read: {lost.fallback_reason}")
+    good = rows.where("error is null").selectExpr(
+        "source", "file_path", "payload", "false as used_fallback", "string(null) as fallback_reason")
+    return good.union(seeds.join(F.broadcast(bad), "source").selectExpr(
+        "source", "file_path", "payload", "true as used_fallback", "fallback_reason"))

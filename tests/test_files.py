@@ -89,6 +89,21 @@ def test_archive_without_shapefile_is_an_error(tmp_path):
         archives.shapefile_records(path.read_bytes())
 
 
+def test_csv_files_keep_their_own_headers(spark):
+    files = [("a", "a/1.csv", 'ID,Name,,Name\n1,"x, ""y""\nz",3,4\n2,,,\n'.encode()),
+             ("b", "b/1.csv", "DisNo.,Area (km²)\r\n7,8\r\n".encode("latin-1")),
+             ("b", "b/2.csv", "Code;Title\nE1;Flood, heavy rain\n".encode()),
+             ("c", "c/1.json", b'{"data": [{"id": NaN, "t": "NaN, N"}]}'), ("c", "c/2.json", b"<html>503</html>"),
+             ("d", "d/1.zip", b"PK\x03\x04cut")]  # made-up broken downloads
+    rows = FS.file_records(spark.createDataFrame(files, "source string, file_path string, content binary")).collect()
+    assert sorted((r.file_path, json.dumps(json.loads(r.payload), sort_keys=True)) for r in rows if not r.error) == sorted(
+        (path, json.dumps(row, sort_keys=True)) for path, row in [
+            ("a/1.csv", {"ID": "1", "Name": 'x, "y"\nz', "column_3": "3", "Name4": "4"}), ("a/1.csv", {"ID": "2"}),
+            ("b/1.csv", {"DisNo.": "7", "Area (km²)": "8"}), ("b/2.csv", {"Code": "E1", "Title": "Flood, heavy rain"}),
+            ("c/1.json", {"id": None, "t": "NaN, N"})])
+    assert sorted(r.file_path for r in rows if r.error) == ["c/2.json", "d/1.zip"]
+
+
 def test_landing_scan_reads_every_kind(spark, tmp_path):
     landing = tmp_path / "landed"
     for source in ("activations", "reports", "archive", "registry"):
