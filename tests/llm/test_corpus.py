@@ -174,6 +174,22 @@ def test_repeated_lines(spark, docs):
         assert r.text == (None if text is None else "\n".join(left))
 
 
+def test_similar_lines_share_a_hash(spark):
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    pairs = []
+    while len(pairs) < 1500:  # made-up lines of about 95 characters with two edits
+        x = " ".join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(14))[:95]
+        i, j = sorted(rng.sample(range(95), 2))
+        y = x[:i] + "#" + x[i + 1:j] + "#" + x[j + 1:]
+        a, b = ({t[k:k + 5] for k in range(91)} for t in (x, y))
+        if 5 * len(a & b) >= 4 * len(a | b):
+            pairs.append((x, y))
+    rows = spark.createDataFrame(pairs, "x string, y string")
+    found = rows.where(F.arrays_overlap(line_dedup.signature(F.col("x")), line_dedup.signature(F.col("y")))).count()
+    assert found >= 0.998 * len(pairs)
+
+
 def test_contamination(spark, docs):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     split = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
