@@ -277,24 +277,27 @@ _REPORT = ("struct<id:string, fields:struct<name:string, date:struct<created:str
            "country:array<struct<name:string, iso3:string>>, status:string, glide:string, url:string>>")
 
 
+def report_fields(item: str) -> list[Column]:
+    """The flat keys that `conform_reports` reads, from a report's JSON text. Of several countries the first counts."""
+    r = F.from_json(item, _REPORT)
+    fields, country = r["fields"], F.get(r["fields"]["country"], F.lit(0))
+    return [r["id"].alias("event_id"), fields["name"].alias("title"), fields["date"]["created"].alias("date"),
+            country["name"].alias("country"), F.nullif(F.lower(country["iso3"]), F.lit("")).alias("iso3"),
+            fields["status"].alias("status"), fields["glide"].alias("glide_number"), fields["url"].alias("url")]
+
+
 def flatten_reports(files: DataFrame) -> DataFrame:
     """Report pages (source, file_path, content) as flat rows with the keys that `conform_reports` reads.
 
     One row per record, repeats included, even where its fields are missing. A page that
-    is not complete JSON, such as a cut-off download, gives none. Of several countries the
-    first counts.
+    is not complete JSON, such as a cut-off download, gives none.
     """
     page = F.from_json(F.col("content").cast("string"), "data string, broken string",
                        {"columnNameOfCorruptRecord": "broken"})
     pages = (files.where((F.col("source") == REPORTS) & F.col("file_path").endswith(".json"))
              .select("file_id", page.alias("page")).where("page.broken is null"))
     items = pages.select("file_id", F.posexplode(F.from_json("page.data", "array<string>")).alias("at", "item"))
-    fields, country = F.col("r.fields"), F.get("r.fields.country", F.lit(0))
-    return items.withColumn("r", F.from_json("item", _REPORT)).select(
-        "file_id", (F.col("at") + 1).cast("bigint").alias("item_no"), F.col("r.id").alias("event_id"),
-        fields["name"].alias("title"), fields["date"]["created"].alias("date"), country["name"].alias("country"),
-        F.nullif(F.lower(country["iso3"]), F.lit("")).alias("iso3"), fields["status"].alias("status"),
-        fields["glide"].alias("glide_number"), fields["url"].alias("url"))
+    return items.select("file_id", (F.col("at") + 1).cast("bigint").alias("item_no"), *report_fields("item"))
 
 
 def flatten_activations(landed: DataFrame) -> DataFrame:
@@ -387,13 +390,3 @@ def typed_archive_view(landed: DataFrame) -> DataFrame:
         raw("glide_number").alias("glide_number"),
         raw("source_url").alias("url"),
     )
-
-
-def unify_sources(landed: DataFrame, conformers: dict | None = None) -> DataFrame:
-    """All catalogues conformed into one table (a union of narrow projections)."""
-    conformers = conformers or CONFORMERS
-    parts = [fn(landed) for fn in conformers.values()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

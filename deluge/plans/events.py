@@ -92,17 +92,9 @@ def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.with_geojson(_unique(spark, data_dir))
 
 
-FLAT_EVENT_COLUMNS = ("id", "source", "source_event_id", "date_start", "country", "latitude",
-                      "longitude", "geometry_geojson", "h3_index")
-
-
 def events_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored events, duplicates included, located by GeoJSON point text.
-
-    The serving view `flood_events` keeps every column; this flat export keeps
-    the identifying and locating ones.
-    """
-    return E.with_geojson(_events(spark, data_dir)).select(*FLAT_EVENT_COLUMNS)
+    """All stored events, duplicates included, located by GeoJSON point text."""
+    return E.with_geojson(_events(spark, data_dir).select(*E.EVENT_COLUMNS))
 
 
 def admit_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,8 +410,9 @@ FROM ({UNIQUE_EVENTS_SQL}) u
 """
 
 EVENTS_FLAT_SQL = f"""
-SELECT id, source, source_event_id, date_start, country, latitude, longitude,
-       {_GEOJSON} AS geometry_geojson, h3_index
+SELECT id, source, source_event_id, event_name, main_cause, date_start, date_end, country, river_basin,
+       latitude, longitude, {_GEOJSON} AS geometry_geojson, deaths, displaced, affected, severity,
+       flood_impact_index, glide_number, url, h3_index, loaded_at
 FROM hazard_events
 """
 

@@ -68,12 +68,12 @@ def post_time_window(spark: SparkSession, data_dir: str, as_of=None, since=None,
                      lookback_hours: int = 72) -> DataFrame:
     """Search hits created within a half-open window.
 
-    Without an explicit clock, each hit's lookback runs from its own fetch time,
-    the clock of the search run that found it.
+    Without an explicit clock, the lookback runs from the time of the latest fetch.
     """
     hits = load(spark, data_dir, POST_HITS)
-    clock = F.lit(as_of).cast("timestamp") if as_of is not None else F.col("fetched_at")
-    return S.post_time_window(hits, clock,
+    if as_of is None:
+        as_of = hits.agg(F.date_format(F.max("fetched_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    return S.post_time_window(hits, F.lit(as_of).cast("timestamp"),
                               F.lit(since).cast("timestamp") if since else None,
                               F.lit(until).cast("timestamp") if until else None,
                               lookback_hours)
@@ -131,14 +131,8 @@ def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signals_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored signals without the raw payload, located by GeoJSON point text.
-
-    The serving view `social_flood_signals` keeps every other column; this flat
-    export keeps the identifying, scoring and locating ones.
-    """
-    signals = _signals(spark, data_dir)
-    return signals.select("id", "platform", "post_id", "created_at", "text", "signal_confidence",
-                          "country", geojson_point(F.col("geometry")).alias("geometry_geojson"))
+    """All stored signals without the raw payload, located by GeoJSON point text."""
+    return E.with_geojson(_signals(spark, data_dir).select(*S.SIGNAL_COLUMNS).drop("raw_payload"))
 
 
 def geojson_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,10 +273,9 @@ FROM ({UNIQUE_EVENTS_SQL}) u LEFT JOIN ({EVENT_EVIDENCE_SQL}) e ON u.id = e.even
 
 POST_TIME_WINDOW_SQL = """
 SELECT uri, batch_id, t AS post_time
-FROM (SELECT uri, batch_id, fetched_at,
-             try_cast(coalesce(nullif(record.createdAt, ''), indexed_at) AS TIMESTAMPTZ) AS t
+FROM (SELECT uri, batch_id, try_cast(coalesce(nullif(record.createdAt, ''), indexed_at) AS TIMESTAMPTZ) AS t
       FROM post_hits)
-WHERE t IS NOT NULL AND t >= fetched_at - INTERVAL 72 HOUR
+WHERE t >= (SELECT max(fetched_at) FROM post_hits) - INTERVAL 72 HOUR
 """
 
 ADMIT_SIGNALS_SQL = """
@@ -313,9 +306,11 @@ FROM post_signals
 """
 
 SIGNALS_FLAT_SQL = """
-SELECT id, platform, post_id, created_at, text, signal_confidence, country,
+SELECT id, platform, post_id, source_event_id, created_at, ingested_at, text, language, url, author_id_hash,
+       matched_keywords, excluded_keywords, flood_relevance_score, location_confidence, signal_confidence,
+       place_name, country, latitude, longitude,
        CASE WHEN geometry IS NOT NULL THEN '{"type":"Point","coordinates":[' ||
             CAST(geometry.lon AS VARCHAR) || ',' || CAST(geometry.lat AS VARCHAR) || ']}' END
-       AS geometry_geojson
+       AS geometry_geojson, h3_index, loaded_at
 FROM post_signals
 """

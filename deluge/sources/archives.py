@@ -1,158 +1,47 @@
-"""Records of zipped landing files: workbooks and shapefile attribute tables.
-
-Both formats are zip archives. A workbook's first sheet is read with its first
-row as the header; a shapefile archive's attribute table (the `.dbf` beside the
-first `.shp`) is read row by row, shapes ignored. Each function maps one file's
-bytes to a list of records (dicts of text or number values, None for blanks),
-and `deluge.sources.files` runs them over many files at once in Spark tasks.
-"""
+"""Entries of zip archives as rows; what they hold is parsed by column expressions."""
 
 from __future__ import annotations
 
-import datetime as dt
 import io
-import posixpath
-import re
-import struct
 import zipfile
-import xml.etree.ElementTree as ET
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-
-
-def _text(el) -> str:
-    """All text under a string item, rich-text runs joined."""
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
-
-
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    first = book.find("m:sheets/m:sheet", _NS)
-    rel_id = first.get(f"{{{_NS['r']}}}id")
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("p:Relationship", _NS):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target")
-            return target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
-    raise ValueError("workbook has no first sheet")
-
-
-def _cell_value(cell, shared: list[str]):
-    kind = cell.get("t")
-    if kind == "inlineStr":
-        node = cell.find("m:is", _NS)
-        return _text(node) if node is not None else None
-    v = cell.find("m:v", _NS)
-    if v is None or v.text is None:
-        return None
-    if kind == "s":
-        return shared[int(v.text)]
-    if kind in ("str", "e"):
-        return v.text
-    if kind == "b":
-        return v.text == "1"
-    number = float(v.text)
-    return int(number) if number.is_integer() else number
-
-
-def workbook_records(content: bytes) -> list[dict]:
-    """Rows of the first sheet as records keyed by the first row's headers.
-
-    Blank header cells are named by their column position; fully empty rows are
-    skipped.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        values = {}
-        for pos, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            values[_column_index(ref) if ref else pos] = _cell_value(cell, shared)
-        rows.append(values)
-    if not rows:
-        return []
-    header = rows[0]
-    width = max(header) + 1 if header else 0
-    names = [str(header.get(i)) if header.get(i) not in (None, "") else f"column_{i + 1}"
-             for i in range(width)]
-    out = []
-    for values in rows[1:]:
-        if all(v in (None, "") for v in values.values()):
-            continue
-        out.append({names[i]: (values.get(i) if values.get(i) != "" else None)
-                    for i in range(width)})
-    return out
-
+import zlib
+from collections.abc import Iterator
 
-def _dbf_value(kind: str, raw: bytes, encoding: str):
-    text = raw.decode(encoding, errors="replace").strip().strip("\x00")
-    if text == "" or set(text) <= {"*", "?"}:
-        return None
-    if kind in ("N", "F"):
-        try:
-            number = float(text)
-        except ValueError:
-            return None
-        return int(number) if number.is_integer() and "." not in text else number
-    if kind == "L":
-        return text.upper() in ("T", "Y") if text.upper() in ("T", "Y", "F", "N") else None
-    if kind == "D":
-        try:
-            return dt.datetime.strptime(text, "%Y%m%d").date().isoformat()
-        except ValueError:
-            return text
-    return text
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def dbf_records(data: bytes, encoding: str = "latin-1") -> list[dict]:
-    """Records of a dBase attribute table; deleted records are skipped."""
-    count, header_len, record_len = struct.unpack("<IHH", data[4:12])
-    fields, pos = [], 32
-    while pos + 32 <= header_len and data[pos] != 0x0D:
-        name = data[pos:pos + 11].split(b"\x00")[0].decode(encoding, errors="replace")
-        fields.append((name, chr(data[pos + 11]), data[pos + 16]))
-        pos += 32
-    out = []
-    for i in range(count):
-        start = header_len + i * record_len
-        record = data[start:start + record_len]
-        if len(record) < record_len or record[:1] == b"*":
-            continue
-        offset, row = 1, {}
-        for name, kind, width in fields:
-            row[name] = _dbf_value(kind, record[offset:offset + width], encoding)
-            offset += width
-        out.append(row)
-    return out
+def _unzipped(content: bytes, wanted: tuple[str, ...]) -> list[tuple[int, str | None, bytes | None]]:
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            return [(0, "", None)] + [
+                (n, entry.filename, archive.read(entry) if entry.filename.lower().endswith(wanted) else None)
+                for n, entry in enumerate(archive.infolist(), 1)]
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+        return [(0, None, None)]
 
 
-def shapefile_records(content: bytes) -> list[dict]:
-    """Attribute rows of the first shapefile in a zip archive.
+def entries(files: DataFrame, wanted: tuple[str, ...]) -> DataFrame:
+    """One row per entry of each archive, and one before them for the archive itself.
 
-    Raises ValueError when the archive holds no `.shp` with its `.dbf` beside it.
+    `files` has `content` and other columns, which are kept. Added are archive (a number for
+    each row of files), entry_no (in the archive's order, 0 for the archive itself), entry (the
+    entry's name; '' for a complete archive and NULL for content that isn't one) and data,
+    for entries whose names end as `wanted` says in any letter case.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = sorted(n for n in z.namelist() if not n.endswith("/"))
-        shapes = [n for n in names if n.lower().endswith(".shp")]
-        if not shapes:
-            raise ValueError("no shapefile in archive")
-        stem = shapes[0][:-4]
-        tables = [n for n in names if n[:-4] == stem and n.lower().endswith(".dbf")]
-        if not tables:
-            raise ValueError(f"shapefile {shapes[0]} has no attribute table")
-        return dbf_records(z.read(tables[0]))
+    rows = files.withColumn("archive", F.monotonically_increasing_id())
+    kept = [c for c in rows.columns if c != "content"]
+    schema = rows.select(*kept).schema.add("entry_no", "integer").add("entry", "string").add("data", "binary")
+
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                found = _unzipped(batch["content"][i].as_py() or b"", wanted)
+                numbers, names, data = zip(*found)
+                same = pa.array([i] * len(found))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].take(same) for c in kept), pa.array(numbers, pa.int32()), pa.array(names, pa.string()),
+                     pa.array(data, pa.binary())], names=schema.names)
+
+    return rows.select(*kept, "content").mapInArrow(unzip, schema)

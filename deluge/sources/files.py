@@ -2,31 +2,25 @@
 
 Files come as a table with their content, from a stored table or a folder. Each file is
 read by itself: a CSV file by its own header and delimiter, a JSON page by its record
-array, workbooks and zipped shapefiles by the small readers in `deluge.sources.archives`.
+array, workbooks by their first sheet and zipped shapefiles by their attribute table.
 A file that cannot be read gives one row with the error in place of a payload.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deluge.sources import archives
+from deluge.functions.strict_json import json_object, parsed, quoted, strict
+from deluge.sources.shapefiles import shapefile_attribute_scan
 from deluge.sources.sinks import write_fresh
+from deluge.sources.workbooks import workbook_scan
 
 CANDIDATE_DELIMITERS = (",", ";", "\t", "|")
 # Top-level arrays that hold the records of a response page, by page layout.
 PAGE_ARRAYS = ("results", "data", "posts")
-# Zip archives: workbooks by their extension, any other archive as a zipped shapefile.
-_ZIP_MAGIC = bytearray(b"PK\x03\x04")
 WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
 
-_ROWS = "source string, file_path string, payload string, error string"
-_READERS = {"workbook": archives.workbook_records, "shapefile": archives.shapefile_records}
-
 
 def files_in(spark: SparkSession, landing: str) -> DataFrame:
     """The files of a landing folder, which has a sub-folder per source: source, file_path, content."""
@@ -42,21 +36,24 @@ def _text(content: Column) -> Column:
     return F.regexp_replace(text, "^\ufeff", "")
 
 
-def _kind(path: Column, content: Column, text: Column) -> Column:
-    """'workbook', 'shapefile', 'json', 'csv', or NULL for content of another kind than the file's name says."""
+def _kind(path: Column, text: Column) -> Column:
+    """'workbook', 'shapefile', 'json', 'csv', or NULL for an HTML page in place of a text file."""
     path, start = F.lower(path), F.substring(F.ltrim(text), 1, 1)
-    is_book = path.rlike("(" + "|".join(WORKBOOK_SUFFIXES).replace(".", r"\.") + ")$")
-    return (F.when(F.substring(content, 1, 4) == F.lit(_ZIP_MAGIC),
-                   F.when(is_book, F.lit("workbook")).otherwise(F.lit("shapefile")))
-            .when(is_book | path.endswith(".zip") | (start == "<"), F.lit(None))
+    return (F.when(path.rlike("(" + "|".join(WORKBOOK_SUFFIXES).replace(".", r"\.") + ")$"), F.lit("workbook"))
+            .when(path.endswith(".zip"), F.lit("shapefile")).when(start == "<", F.lit(None))
             .when(start.isin("{", "[") | path.endswith(".json"), F.lit("json")).otherwise(F.lit("csv")))
 
 
+def _pattern(pattern: str, delimiter: Column) -> Column:
+    """A pattern in which `~` stands for the delimiter."""
+    return F.replace(F.lit(pattern), F.lit("~"), delimiter)
+
+
 def _cells(record: Column, delimiter: Column) -> Column:
     """The values of a CSV record, quotes removed; blanks are NULL."""
-    one = F.concat(F.lit("["), delimiter, F.lit(r']("(?:[^"]++|"")*+"|[^'), delimiter, F.lit("]*+)"))
+    one = _pattern(r'[~]("(?:[^"]++|"")*+"(?=[~]|$)|[^~]*+)', delimiter)
     cells = F.regexp_extract_all(F.concat(delimiter, record), one, F.lit(1))
-    plain = lambda c: F.when(c.startswith('"') & c.endswith('"') & (F.length(c) > 1), F.replace(
+    plain = lambda c: F.when(c.rlike(r'(?s)^".*"$') & (F.length(c) > 1), F.replace(
         F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c)
     return F.transform(cells, lambda c: F.nullif(plain(c), F.lit("")))
 
@@ -64,16 +61,19 @@ def _cells(record: Column, delimiter: Column) -> Column:
 def csv_payloads(texts: DataFrame) -> DataFrame:
     """Records of CSV files, by each file's own header. Values are text; blanks are left out.
 
-    A column without a name, or with one that an earlier column has, is told by its number.
+    Only a quote at the start of a cell opens a quoted text, which may hold delimiters and line
+    breaks. A column without a name, or with one that an earlier column has, is told by its number.
     """
-    # Line breaks inside quotes don't end a record.
-    cut = texts.withColumn("records", F.regexp_extract_all("text", F.lit(r'(?:[^"\r\n]++|"[^"]*+")++'), F.lit(0)))
-    bare = F.regexp_replace(F.get("records", F.lit(0)), '"[^"]*+"', "")
+    header = F.regexp_extract("text", r'^(?:[^"\r\n]++|"[^"]*+")++', 0)
+    bare = F.regexp_replace(header, '"[^"]*+"', "")
     counts = [F.length(bare) - F.length(F.replace(bare, F.lit(d), F.lit(""))) for d in CANDIDATE_DELIMITERS]
     delimiter = F.coalesce(*(F.when(n == F.greatest(*counts), F.lit(d)) for n, d in zip(counts, CANDIDATE_DELIMITERS)))
-    cut = cut.where(F.size("records") > 1).withColumn("delimiter", delimiter)
-    rows = cut.select("source", "file_path", "delimiter", F.get("records", F.lit(0)).alias("header"),
-                      F.explode(F.slice("records", F.lit(2), F.size("records"))).alias("record"))
+    cell = r'(?:"(?:[^"]++|"")*+"[^~\r\n]*+|[^~"\r\n][^~\r\n]*+)?+'
+    cut = texts.withColumn("delimiter", delimiter).withColumn("records", F.filter(F.regexp_extract_all(
+        "text", _pattern(f"{cell}(?:[~]{cell})*+", F.col("delimiter")), F.lit(0)), lambda r: r != ""))
+    rows = cut.where(F.size("records") > 1).select(
+        "source", "file_path", "delimiter", F.get("records", F.lit(0)).alias("header"),
+        F.explode(F.slice("records", F.lit(2), F.size("records"))).alias("record"))
     rows = rows.select("source", "file_path", _cells(F.col("header"), F.col("delimiter")).alias("names"),
                        _cells(F.col("record"), F.col("delimiter")).alias("cells"))
 
@@ -81,54 +81,53 @@ def csv_payloads(texts: DataFrame) -> DataFrame:
         name, number = F.get("names", i), (i + 1).cast("string")
         again = F.array_position("names", name) != i + 1
         name = F.when(name.isNull(), F.concat(F.lit("column_"), number)).when(again, F.concat(name, number)).otherwise(name)
-        return F.struct(name.alias("key"), value.alias("value"))
+        return F.named_struct(F.lit("name"), name, F.lit("value"), quoted(value))
 
     entries = F.filter(F.transform("cells", entry), lambda e: e["value"].isNotNull())
-    return rows.select("source", "file_path", F.to_json(F.map_from_entries(entries)).alias("payload"),
-                       F.lit(None).cast("string").alias("error"))
-
-
-def page_payloads(texts: DataFrame) -> DataFrame:
-    """Records of JSON response pages: one row per element of the page's record array. NaN counts as null."""
-    number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"N])*+)NaN'  # outside of strings only
-    pages = texts.select("source", "file_path", F.coalesce(
-        F.try_parse_json("text"), F.try_parse_json(F.regexp_replace("text", number, "$1null"))).alias("v"))
-    arrays = [F.try_variant_get("v", f"$.{k}", "array<variant>") for k in PAGE_ARRAYS]
-    records = F.coalesce(*arrays, F.when(F.schema_of_variant("v").startswith("ARRAY"),
-                                         F.try_variant_get("v", "$", "array<variant>")))
-    pages = pages.select("source", "file_path", records.alias("records"))
-    none = F.array(F.lit(None).cast("variant"))
-    return pages.select("source", "file_path", F.col("records").isNull().alias("bad"),
-                        F.explode(F.coalesce("records", none)).alias("r")).select(
-        "source", "file_path", F.when(~F.col("bad"), F.to_json("r")).alias("payload"),
-        F.when(F.col("bad"), F.lit("no page of records")).alias("error"))
-
-
-def zipped_payloads(files: DataFrame) -> DataFrame:
-    """Records of workbooks and zipped shapefiles, one file at a time."""
-    def records(batches):
-        for batch in batches:
-            for source, path, kind, content in batch.itertuples(index=False):
-                try:
-                    rows = [(source, path, json.dumps(row, ensure_ascii=False, default=str), None)
-                            for row in _READERS[kind](bytes(content))]
-                except Exception as exc:  # the file's row tells what is wrong with it
-                    rows = [(source, path, None, f"cannot read {kind}: {exc}")]
-                yield pd.DataFrame(rows, columns=["source", "file_path", "payload", "error"])
-
-    return files.select("source", "file_path", "kind", "content").mapInPandas(records, _ROWS)
+    return rows.select("source", "file_path", json_object(entries).alias("payload"), F.lit(None).cast("string").alias("error"))
+
+
+def page_items(files: DataFrame, arrays: tuple[str, ...] = PAGE_ARRAYS) -> DataFrame:
+    """The records of JSON response pages, one row per element of a page's record array.
+
+    Returns the columns of `files` but content, with item_no (from 1) and item, a variant in
+    which NaN and infinities are null at any depth. A page that isn't one complete JSON object
+    gives one row with item_no 0; a page without a record array gives none.
+    """
+    about = [c for c in files.columns if c != "content"]
+    text = _text(F.col("content"))
+    page = files.select(*about, F.when(text.rlike(r"^\s*\{"), parsed(text)).alias("page"))
+    records = F.coalesce(*(F.try_variant_get("page", f"$.{k}", "array<variant>") for k in arrays))
+    none = F.when(F.col("page").isNull(), F.array(F.lit(None).cast("variant")))
+    return page.select(*about, F.col("page").isNull().cast("int").alias("bad"), F.posexplode(F.coalesce(records, none)).alias("at", "item")).select(
+        *about, (F.col("at") + 1 - F.col("bad")).cast("long").alias("item_no"), "item")
+
+
+def sanitize_nested(files: DataFrame) -> DataFrame:
+    """Records of JSON pages (file_id, file_path, content) as strict JSON: file_id, item_no, payload.
+
+    NaN and infinities are null at any depth, and the text has the form of
+    `deluge.functions.strict_json`. Pages that aren't complete give no rows.
+    """
+    pages = files.where(F.col("file_path").endswith(".json")).select("file_id", "content")
+    return page_items(pages, ("results", "data")).where("item_no > 0").select("file_id", "item_no", strict(F.col("item")).alias("payload"))
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """All records of a table of files (source, file_path, content): source, file_path, payload, error, seq."""
     text = _text(F.col("content"))
-    files = files.select("source", "file_path", "content", _kind(F.col("file_path"), F.col("content"), text).alias("kind"))
-    texts = lambda kind: files.where(F.col("kind") == kind).select("source", "file_path", text.alias("text"))
+    files = files.select("source", "file_path", "content", _kind(F.col("file_path"), text).alias("kind"))
+    of = lambda kind: files.where(F.col("kind") == kind).drop("kind")
+    rows = lambda df, error: df.select("source", "file_path", "payload", error.alias("error"))
+    sheets = rows(workbook_scan(of("workbook")), F.when(F.col("row_no") == 0, F.lit("not a complete workbook")))
+    shapes = rows(shapefile_attribute_scan(of("shapefile")), F.col("failure"))
+    pages = rows(page_items(of("json")).withColumn("payload", F.when(F.col("item_no") > 0, strict(F.col("item")))),
+                 F.when(F.col("item_no") == 0, F.lit("not a complete JSON page")))
     other = files.where("kind is null").selectExpr(
         "source", "file_path", "string(null) as payload", "'content is not what the name says' as error")
-    rows = csv_payloads(texts("csv")).union(page_payloads(texts("json"))).union(
-        zipped_payloads(files.where(F.col("kind").isin(*_READERS)))).union(other)
-    return rows.withColumn("seq", F.monotonically_increasing_id())
+    texts = of("csv").select("source", "file_path", text.alias("text"))
+    return csv_payloads(texts).union(pages).union(sheets).union(shapes).union(other).withColumn(
+        "seq", F.monotonically_increasing_id())
 
 
 def landed_file_scan(spark: SparkSession, landing: str) -> DataFrame:
