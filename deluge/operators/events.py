@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from deluge.functions.cleaning import geojson_point, make_point, strip_space
 from deluge.operators.conform import ARCHIVE, MASTERLIST
+from deluge.sources.sinks import write_fresh
+
+KEYS = ["source", "source_event_id"]
 
 EVENT_COLUMNS = (
     "id", "source", "source_event_id", "event_name", "main_cause", "date_start", "date_end",
@@ -81,37 +84,22 @@ def merge_events(conformed: DataFrame, stored: DataFrame, loaded_at: Column) ->
     `loaded_at`), so the result has one row per key. Stored rows without an id have
     no key and all stay as they are.
 
-    Both sides meet in one aggregation on the key, which Spark combines
-    partially before the shuffle. Admission enters as the ranking value
-    (rejected rows rank NULL, which `max_by` skips) rather than as a filter,
-    because Spark would push a filter below the conforming projection and
-    evaluate that projection again inside it.
+    The conformed rows are written first. Winners are picked by number, and only their keys
+    meet the stored table, so a table bucketed by key isn't moved.
     """
-    keys = ["source", "source_event_id"]
-    values = [c for c in EVENT_COLUMNS if c not in keys]
     admitted = event_rejection(F.col("date_start"), F.col("source_event_id")).isNull()
-    incoming = conformed.select(
-        *keys,
-        F.struct(
-            event_id(F.col("source"), F.col("source_event_id")).alias("id"),
-            *[F.col(c) for c in EVENT_COLUMNS[3:11]],
-            make_point(F.col("latitude"), F.col("longitude")).alias("geometry"),
-            *[F.col(c) for c in EVENT_COLUMNS[12:20]],
-            loaded_at.cast("timestamp").alias("loaded_at"),
-        ).alias("_row"),
-        F.when(admitted, F.struct(F.lit(1).alias("tier"), F.col("seq").cast("bigint")
-                                  .alias("order"))).alias("_rank"))
-    current = stored.where(F.col("source_event_id").isNotNull()).select(
-        *keys, F.struct(*[F.col(c) for c in values]).alias("_row"),
-        F.struct(F.lit(0).alias("tier"), F.unix_micros(F.col("loaded_at")).alias("order"))
-        .alias("_rank"))
-    merged = (current.unionByName(incoming).groupBy(*keys)
-              .agg(F.max_by(F.col("_row"), F.col("_rank")).alias("_row"),
-                   F.max(F.col("_rank")).alias("_best"))
-              .where(F.col("_best").isNotNull()))
-    merged = merged.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c)
-                             for c in EVENT_COLUMNS])
-    return merged.unionByName(stored.where(F.col("source_event_id").isNull()).select(*EVENT_COLUMNS))
+    rows = write_fresh(conformed.select(
+        admitted.alias("admitted"), F.col("seq").cast("bigint").alias("seq"), F.monotonically_increasing_id().alias("row"),
+        event_id(F.col("source"), F.col("source_event_id")).alias("id"), *EVENT_COLUMNS[1:11],
+        make_point(F.col("latitude"), F.col("longitude")).alias("geometry"), *EVENT_COLUMNS[12:20],
+        loaded_at.cast("timestamp").alias("loaded_at")), conformed.sparkSession, "conformed-events")
+    winners = rows.where("admitted").groupBy(*KEYS).agg(F.max_by("row", "seq").alias("row"))
+    rest = stored.select(*EVENT_COLUMNS).join(winners, KEYS, "left_anti").select(*EVENT_COLUMNS)
+    latest = Window.partitionBy(*KEYS).orderBy(F.desc_nulls_last("loaded_at"))
+    keyed = rest.where(F.col("source_event_id").isNotNull()).withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
+    return (rows.join(winners.select("row"), "row", "left_semi").select(*EVENT_COLUMNS)
+            .unionByName(keyed.select(*EVENT_COLUMNS))
+            .unionByName(stored.where(F.col("source_event_id").isNull()).select(*EVENT_COLUMNS)))
 
 
 def source_relabel(events: DataFrame, old: str = "GloFAS",

@@ -17,6 +17,7 @@ from deluge.functions import text as T
 from deluge.functions.cleaning import (clean_double, clean_text, make_point, sha256_hex,
                                        text_list)
 from deluge.functions.spatial import hex_cell
+from deluge.sources.sinks import write_fresh
 from deluge.vocabulary import DEFAULT_GAZETTEER, DEFAULT_LEXICON, Gazetteer, Lexicon
 
 POST_LINK_PREFIX = "https://bsky.app/profile/"
@@ -67,10 +68,11 @@ def conform_posts(landed: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
     independently; given values are kept.
     """
     parsed = landed.select("seq", F.col("ingested_at").alias("_envelope_ingested_at"),
+                           F.struct("platform", "post_id").alias("landed_key"),
                            J.parse(F.col("payload")).alias("_p"))
     p = F.col("_p")
     stage1 = parsed.select(
-        "seq", "_p", "_envelope_ingested_at",
+        "seq", "_p", "_envelope_ingested_at", "landed_key",
         J.text(p, "platform").alias("platform"),
         J.text(p, "post_id").alias("post_id"),
         J.text(p, "text").alias("text"),
@@ -112,7 +114,7 @@ def conform_posts(landed: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
                                      F.col("place_name"), F.col("country"))
     raw = J.field(p, "raw_payload")
     return stage3.select(
-        "seq", "platform", "post_id",
+        "seq", "landed_key", "platform", "post_id",
         F.when(F.col("platform").isNotNull() & F.col("post_id").isNotNull(),
                F.concat(F.col("platform"), F.lit(":"), F.col("post_id")))
         .alias("source_event_id"),
@@ -162,10 +164,36 @@ def signal_id(platform: Column, post_id: Column) -> Column:
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
-    """The row with the greatest `order` value for each key (partial aggregation)."""
-    others = [c for c in rows.columns if c not in keys]
-    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_r"))
-            .select(*keys, "_r.*"))
+    """The row with the greatest `order` value for each key; of equal ones any."""
+    rank = Window.partitionBy(*keys).orderBy(F.desc(order))  # Spark drops most rows before it moves any
+    return rows.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1).drop("_rank")
+
+
+KEYS = ["platform", "post_id"]
+REPLACE, DELETE = "replace", "delete"
+
+
+def scored_posts(posts: DataFrame, loaded_at: Column, lexicon: Lexicon = DEFAULT_LEXICON,
+                 gazetteer: Gazetteer = DEFAULT_GAZETTEER) -> DataFrame:
+    """Signal rows of landed posts with what each does to the signals table.
+
+    `action` is `replace` for an admitted post, `delete` for one with any exclusion, and NULL for
+    one that leaves the table as it is. The post keeps `seq` and the key that it was landed under.
+    """
+    action = F.when(signal_rejection().isNull(), F.lit(REPLACE)).when(F.size("excluded_keywords") > 0, F.lit(DELETE))
+    return conform_posts(posts, lexicon, gazetteer).select(
+        "seq", "landed_key", action.alias("action"), signal_id(F.col("platform"), F.col("post_id")).alias("id"),
+        *SIGNAL_COLUMNS[1:22], loaded_at.cast("timestamp").alias("loaded_at"))
+
+
+def merge_signals(stored: DataFrame, scored: DataFrame) -> DataFrame:
+    """The signals table after the actions of the scored posts, of which each key has one.
+
+    Only the scored posts' keys meet the stored table, so a table bucketed by key isn't moved.
+    """
+    touched = scored.where("action is not null and platform is not null and post_id is not null").select(*KEYS)
+    return stored.select(*SIGNAL_COLUMNS).join(touched, KEYS, "left_anti").select(*SIGNAL_COLUMNS).unionByName(
+        scored.where(F.col("action") == REPLACE).select(*SIGNAL_COLUMNS))
 
 
 def refresh_signals(landed: DataFrame, stored: DataFrame, loaded_at: Column,
@@ -176,28 +204,10 @@ def refresh_signals(landed: DataFrame, stored: DataFrame, loaded_at: Column,
     Admitted rows replace the stored rows of their key (the id is a digest of the
     key) or are added; stored keys whose current post has any exclusion are
     deleted; other stored rows, repeated keys included, stay as they are.
-
-    Stored and re-scored rows meet in one shuffle on the key: each row carries an
-    action (0 keep stored, 1 delete key, 2 replace key, NULL leave alone) and a
-    window takes the strongest action per key. The merge keeps no filter on the
-    re-scored rows themselves, because Spark would push such a filter below the
-    parsing and scoring projection and evaluate that projection again inside it.
+    The scored posts are written first, as the merge reads them twice.
     """
-    keys = ["platform", "post_id"]
-    conformed = conform_posts(latest_per_key(landed, keys), lexicon, gazetteer)
-    action = (F.when(signal_rejection().isNull(), F.lit(2))
-              .when(F.size("excluded_keywords") > 0, F.lit(1)))
-    incoming = conformed.select(
-        signal_id(F.col("platform"), F.col("post_id")).alias("id"),
-        *[F.col(c) for c in SIGNAL_COLUMNS[1:22]],
-        loaded_at.cast("timestamp").alias("loaded_at"),
-        action.alias("_action"))
-    current = stored.select(*SIGNAL_COLUMNS, F.lit(0).alias("_action"))
-    strongest = F.max("_action").over(Window.partitionBy(*keys))
-    merged = current.unionByName(incoming).withColumn("_top", strongest)
-    keep = (((F.coalesce(F.col("_top"), F.lit(0)) == 0) & (F.col("_action") == 0))
-            | ((F.col("_top") == 2) & (F.col("_action") == 2)))
-    return merged.where(F.coalesce(keep, F.lit(False))).select(*SIGNAL_COLUMNS)
+    scored = scored_posts(latest_per_key(landed, KEYS), loaded_at, lexicon, gazetteer)
+    return merge_signals(stored, write_fresh(scored, landed.sparkSession, "scored-posts"))
 
 
 # ----------------------------------------------------------- search results

@@ -55,14 +55,14 @@ def refresh_events(landed: DataFrame, stored: DataFrame, run_at: Column,
 
 
 def event_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily catalogue job: the merged event table, written to a fresh folder.
+    """Daily catalogue job: the merged event table, written to a fresh folder and bucketed by key.
 
     The rows loaded per source are written to a table of their own and logged.
     """
     run_at = F.lit(datetime.now(timezone.utc))
     merged, status = refresh_events(load(spark, data_dir, EVENT_PAYLOADS),
                                     load(spark, data_dir, HAZARD_EVENTS), run_at)
-    events = sinks.write_fresh(merged, spark, "hazard-events", out_dir)
+    events = sinks.write_bucketed(merged, spark, "hazard-events", E.KEYS, out_dir=out_dir)
     counts = sinks.write_fresh(source_counts(events, status, run_at), spark, "event-counts")
     logging.getLogger("deluge").info("events loaded per source: %s", dict(counts.collect()))
     return events

@@ -11,6 +11,7 @@ from deluge.operators import marts as M
 from deluge.operators import matching as X
 from deluge.operators import social as S
 from deluge.plans.events import UNIQUE_EVENTS_SQL
+from deluge.sources.sinks import write_bucketed
 from deluge.sources.tables import (HAZARD_EVENTS, POST_HITS, POST_PAYLOADS, POST_SIGNALS,
                                    load)
 
@@ -49,9 +50,12 @@ def admit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signals table after re-scoring every current post and retracting excluded ones."""
-    return S.refresh_signals(load(spark, data_dir, POST_PAYLOADS), _signals(spark, data_dir),
-                             F.current_timestamp())
+    """Signals table after re-scoring every current post and retracting excluded ones.
+
+    The table is written to a new folder, bucketed by key for the next refresh.
+    """
+    signals = S.refresh_signals(load(spark, data_dir, POST_PAYLOADS), _signals(spark, data_dir), F.current_timestamp())
+    return write_bucketed(signals, spark, "post-signals", S.KEYS)
 
 
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

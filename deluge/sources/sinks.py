@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,17 @@ def write_fresh(df: DataFrame, spark: SparkSession, purpose: str,
     return spark.read.schema(df.schema).parquet(target)  # an empty table may have no file
 
 
+def write_bucketed(df: DataFrame, spark: SparkSession, purpose: str, keys: list[str],
+                   buckets: int = 64, out_dir: str | None = None) -> DataFrame:
+    """Write `df` to a new folder, bucketed by key, and read it back as a bucketed table.
+
+    A later merge on these keys moves the new rows to the table's buckets, not the table.
+    """
+    target, name = out_dir or shared_dir(spark, purpose), f"{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").option("path", target).bucketBy(buckets, *keys).saveAsTable(name)
+    return spark.table(name)
+
+
 def snapshot_batches(payloads: DataFrame, out_dir: str) -> DataFrame:
     """One JSON-lines snapshot per batch: every landed payload as written, nulls kept.
 

@@ -6,8 +6,8 @@ batch id, so a restart from the checkpoint replays a batch to the same result:
 
 * `run_post_stream` writes each batch's first copies under its batch id;
   reading them reduces them to the earliest copy per post.
-* `run_signal_stream` writes a new version of the raw post store and the
-  signals table per batch id, each computed from the previous version.
+* `run_signal_stream` writes each batch's scored posts under its batch id;
+  reading them merges the current post of every key into the stored signals.
 * `run_country_day_stream` keeps the rollup as streaming aggregation state,
   whose size is bounded by countries times days, and writes the small rollup
   as a new version per batch id.
@@ -108,40 +108,34 @@ def read_posts(spark: SparkSession, sink: str) -> DataFrame:
 def run_signal_stream(spark: SparkSession, source: str, schema: StructType,
                       initial_signals: DataFrame, store: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply each arriving batch of landed posts to the signals table.
+    """Apply arriving landed posts, late ones and edits too, to the signals table.
 
-    Per batch: merge its posts into the raw post store (highest seq per key),
-    re-score the keys whose current post changed, upsert admitted rows and delete
-    keys whose current post is excluded. A post without an id is not admitted, but
-    the others of its batch are, as in the batch refresh. Version `v=<batch id>` is computed from the
-    version before it; a replayed batch whose version completed is skipped.
+    Each batch is scored once and written beside the earlier ones, so a batch costs what it
+    holds, however large the table is. Returns the table after all available input.
     """
-    raw_root = os.path.join(store, "raw_posts")
-    sig_root = os.path.join(store, "signals")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    landed = reader.parquet(source)
-    keys = ["platform", "post_id"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if _complete(spark, sig_root, batch_id):
-            return
-        prev_raw = _latest(spark, raw_root, below=batch_id)
-        prev_sig = _latest(spark, sig_root, below=batch_id)
-        raw_before = spark.read.parquet(prev_raw) if prev_raw else None
-        signals_before = spark.read.parquet(prev_sig) if prev_sig else initial_signals
-        posts = batch.where(F.trim("post_id") != "")
-        posts = posts if raw_before is None else posts.unionByName(raw_before)
-        raw_after = spark.read.parquet(
-            _write_once(spark, S.latest_per_key(posts, keys).select(*batch.columns), raw_root, batch_id))
-        changed = raw_after.join(batch.select(*keys, "seq"), [*keys, "seq"], "left_semi")
-        signals_after = S.refresh_signals(changed, signals_before, F.current_timestamp())
-        _write_once(spark, signals_after, sig_root, batch_id)
-
-    _run(landed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
-    latest = _latest(spark, sig_root)
-    return spark.read.parquet(latest) if latest else initial_signals
+        if not _complete(spark, store, batch_id):
+            posts = S.latest_per_key(batch, S.KEYS)
+            _write_once(spark, S.scored_posts(posts, F.current_timestamp()), store, batch_id)
+
+    _run(reader.parquet(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return read_signals(spark, store, initial_signals)
+
+
+def read_signals(spark: SparkSession, store: str, initial_signals: DataFrame) -> DataFrame:
+    """The signals table: the stored signals and, over them, the current post of every key.
+
+    A post that is no longer current, because a later one has its key, has no effect, as if
+    all posts had come at once.
+    """
+    paths = [_complete(spark, store, v) for v in _versions(spark, store)]
+    if not paths:
+        return initial_signals
+    return S.merge_signals(initial_signals, S.latest_per_key(spark.read.parquet(*paths), ["landed_key"]))
 
 
 def run_country_day_stream(spark: SparkSession, source: str, schema: StructType, sink: str,

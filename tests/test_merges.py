@@ -8,7 +8,8 @@ import json
 from pyspark.sql import functions as F
 
 from deluge.operators import social as S
-from deluge.operators.events import merge_events
+from deluge.operators.events import EVENT_COLUMNS, KEYS, merge_events
+from deluge.sources.sinks import write_bucketed
 from deluge.sources.tables import POST_SIGNALS
 
 UTC = dt.timezone.utc
@@ -146,3 +147,33 @@ def test_event_merge_keeps_stored_rows_without_an_id(spark, sf0001):
                           F.current_timestamp())
     assert merged.where("source_event_id is null").count() == 7
     assert merged.count() == 7 + keyed.select("source", "source_event_id").distinct().count()
+
+
+def test_event_merge_replaces_adds_and_keeps(spark, tmp_path):
+    """Whole rows are replaced, nulls too; the highest seq wins, and a bucketed table stays in place."""
+    fields = {"source": "string", "source_event_id": "string", "date_start": "timestamp_ntz", "country": "string", "deaths": "long"}
+    stored_schema = spark.createDataFrame([], ", ".join(
+        f"{c} {'timestamp' if c == 'loaded_at' else fields.get(c, 'struct<lon:double,lat:double>' if c == 'geometry' else 'string')}"
+        for c in EVENT_COLUMNS)).schema
+
+    def table(rows, *more):
+        frame = spark.createDataFrame([dict(zip(("source", "source_event_id", "date_start", "country", "deaths", *more), r)) for r in rows],
+                                      ", ".join([f"{c} {t}" for c, t in fields.items()] + [f"{m} {'long' if m == 'seq' else 'timestamp'}" for m in more]))
+        return frame.select(*(F.col(f.name).cast(f.dataType) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in stored_schema), *(m for m in more if m == "seq"))
+
+    day, later = dt.datetime(2020, 1, 1), T0 + dt.timedelta(days=1)
+    stored = table([("A", "1", day, "Chad", 5, T0), ("A", "2", day, "Peru", 6, T0), ("A", "2", day, "Peru", 7, later), ("A", "3", day, "Mali", 8, T0)],
+                   "loaded_at")
+    stored = write_bucketed(stored, spark, "events", KEYS, 8, str(tmp_path / "events"))
+    new = table([("A", "1", day, "Chad", 1, 3), ("A", "1", day, None, None, 9), ("A", "1", day, "Chad", 2, 4), ("B", "1", day, "Fiji", 3, 1),
+                 ("A", "3", None, "Mali", 0, 5), ("A", " ", day, "Mali", 0, 6)], "seq")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_events(new, stored, F.lit(later))
+        plan = merged._jdf.queryExecution().sparkPlan().toString() + merged._jdf.queryExecution().executedPlan().toString()
+        found = {(r.source, r.source_event_id): (r.country, r.deaths) for r in merged.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {("A", "1"): (None, None), ("B", "1"): ("Fiji", 3), ("A", "2"): ("Peru", 7), ("A", "3"): ("Mali", 8)}
+    assert merged.count() == 4 and "Bucketed: true" in plan
