@@ -12,7 +12,7 @@ branch already holds, so the union has each pair once and needs no distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86400
@@ -80,13 +80,62 @@ def match_signals(events: DataFrame, signals: DataFrame, bucket_days: int = 7,
     return by_country.unionByName(by_cell)
 
 
-def event_evidence(pairs: DataFrame) -> DataFrame:
-    """Per matched event: count, first and latest time, mean confidence, platforms."""
-    return pairs.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("social_signal_count"),
-        F.min("created_at").alias("first_social_signal_at"),
-        F.max("created_at").alias("latest_social_signal_at"),
-        F.avg("signal_confidence").alias("avg_social_signal_confidence"),
+def _scopes(country: Column, cell: Column) -> Column:
+    """The places that a row counts in: its country, its cell and, to take off what both hold, the two together."""
+    scope = lambda kind, key, sign: F.when(key.isNotNull(), F.struct(
+        F.concat(F.lit(kind), key).alias("scope"), F.lit(sign).alias("sign")))
+    return F.array_compact(F.array(scope("country ", country, 1), scope("cell ", cell, 1),
+                                   scope("both ", F.concat(country, F.lit("\u001f"), cell), -1)))
+
+
+def event_evidence(events: DataFrame, signals: DataFrame, bucket_days: int = 7,
+                   before_days: int = 1, after_days: int = 3) -> DataFrame:
+    """Per matched event (see `match_signals`): count, first and latest time, mean confidence, platforms.
+
+    No pairs are made. Running totals of each place's signals over time are read where an event's
+    window begins and ends; what lies between is the event's. Its country and its cell are added
+    up, and signals of both taken off once. Totals run within time buckets first and over the
+    buckets then, so that a hot country is many small groups.
+    """
+    sig = signals.where((F.col("signal_confidence") > 0) & F.col("created_at").isNotNull()).select(
+        F.explode(_scopes(F.lower("country"), F.col("h3_index"))).alias("s"), "platform", F.col("created_at").alias("at"),
+        F.col("signal_confidence").cast("decimal(22,18)").alias("confidence"))
+    sig = sig.select("s.scope", "platform", "at", "confidence", F.lit(1).alias("turn"), F.col("at").alias("seen"))
+    windows = event_windows(events, before_days, after_days)
+    edges = windows.select("event_id", F.explode(_scopes(F.col("country_key"), F.col("cell_key"))).alias("s"), "lo", "hi")
+    edges = edges.select("event_id", "s.*", "lo", "hi").join(sig.select("scope", "platform").distinct(), "scope")
+    # At equal times a window begins before the signals and ends after them.
+    edges = edges.withColumn("edge", F.explode(F.array(F.struct(F.col("lo").alias("at"), F.lit(0).alias("turn")),
+                                                       F.struct(F.col("hi").alias("at"), F.lit(2).alias("turn")))))
+    line = sig.unionByName(edges.select("event_id", "scope", "sign", "platform", "lo", "hi", "edge.*"), allowMissingColumns=True)
+    line = line.withColumn("bucket", _bucket(F.col("at"), bucket_days))
+    place = ["scope", "platform"]
+    there = lambda order: Window.partitionBy(*place, "bucket").orderBy(*order)
+    until, since = there([F.col("at"), F.col("turn")]), there([F.desc("at"), F.desc("turn")])
+    zero = F.lit(0).cast("decimal(38,18)")
+    inside = line.select("*", F.count("seen").over(until).alias("n"), F.coalesce(F.sum("confidence").over(until), zero).alias("sum"),
+                         F.max("seen").over(until).alias("last"), F.min("seen").over(since).alias("next")).where("event_id is not null")
+    buckets = line.groupBy(*place, "bucket").agg(
+        F.count("seen").alias("n"), F.coalesce(F.sum("confidence"), zero).alias("sum"), F.max("seen").alias("last"), F.min("seen").alias("next"))
+    past = Window.partitionBy(*place).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy(*place).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        F.col("scope").alias("b_scope"), F.col("platform").alias("b_platform"), F.col("bucket").alias("b_bucket"),
+        F.coalesce(F.sum("n").over(past), F.lit(0)).alias("n_before"), F.coalesce(F.sum("sum").over(past), zero).alias("sum_before"),
+        F.max("last").over(past).alias("last_before"), F.min("next").over(ahead).alias("next_after"))
+    at_edges = inside.join(buckets, (F.col("scope") == F.col("b_scope")) & (F.col("bucket") == F.col("b_bucket"))
+                           & F.col("platform").eqNullSafe(F.col("b_platform")))
+    adds = (F.col("sign") > 0) == (F.col("turn") == 2)
+    signed = lambda total: F.when(adds, total).otherwise(-total)
+    following, latest = F.coalesce("next", "next_after"), F.coalesce("last", "last_before")
+    per_platform = at_edges.groupBy("event_id", "platform").agg(
+        F.sum(signed(F.col("n") + F.col("n_before"))).alias("n"), F.sum(signed(F.col("sum") + F.col("sum_before"))).alias("sum"),
+        F.min(F.when((F.col("turn") == 0) & (following <= F.col("hi")), following)).alias("first"),
+        F.max(F.when((F.col("turn") == 2) & (latest >= F.col("lo")), latest)).alias("last"))
+    return per_platform.where("n > 0").groupBy("event_id").agg(
+        F.sum("n").alias("social_signal_count"), F.min("first").alias("first_social_signal_at"),
+        F.max("last").alias("latest_social_signal_at"),
+        (F.sum("sum").cast("double") / F.sum("n")).alias("avg_social_signal_confidence"),
         F.array_sort(F.collect_set("platform")).alias("social_platforms"))
 
 

@@ -47,7 +47,7 @@ def corroborated_page(spark: SparkSession, data_dir: str, country: str | None =
                       min_social_signals: int = 0, limit: int = 100, offset: int = 0) -> DataFrame:
     """A page of events with their social corroboration."""
     unique = _unique(spark, data_dir)
-    evidence = X.event_evidence(X.match_signals(unique, _signals(spark, data_dir)))
+    evidence = X.event_evidence(unique, _signals(spark, data_dir))
     page = L.corroborated_page(X.events_with_signals(unique, evidence), country,
                                min_social_signals, limit, offset)
     return page.select("id", "source", "country", "date_start", "social_signal_count",

@@ -86,7 +86,7 @@ VIEWS = (
 def publish_views(spark: SparkSession, events: DataFrame, signals: DataFrame) -> DataFrame:
     """Register the nine serving views; returns each view with its row count."""
     unique = E.unique_events(events)
-    evidence = X.event_evidence(X.match_signals(unique, signals))
+    evidence = X.event_evidence(unique, signals)
     frames = {
         "flood_events": E.with_geojson(events),
         "flood_events_unique": E.with_geojson(unique),

@@ -101,13 +101,13 @@ def match_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unique event, a summary of the signals that match it."""
-    return X.event_evidence(match_signals(spark, data_dir))
+    return X.event_evidence(_unique(spark, data_dir), _signals(spark, data_dir))
 
 
 def events_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unique event with its social corroboration attached."""
     unique = _unique(spark, data_dir)
-    evidence = X.event_evidence(X.match_signals(unique, _signals(spark, data_dir)))
+    evidence = X.event_evidence(unique, _signals(spark, data_dir))
     return X.events_with_signals(unique, evidence).select(
         "id", "source", "source_event_id", "date_start", "date_end", "country", "h3_index",
         "severity", "social_signal_count", "first_social_signal_at", "latest_social_signal_at",
