@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deluge.operators import events as E
 from deluge.operators import matching as X
-from deluge.plans import analysis, events, jobs, social
+from deluge.plans import alerts, analysis, events, jobs, social
 
 EVENT_SCHEMA = ("id string, source string, source_event_id string, date_start timestamp_ntz, "
                 "date_end timestamp_ntz, country string, h3_index string")
@@ -166,6 +166,8 @@ def _rows(rows):
     ("wkt_points", events.wkt_points, events.WKT_POINTS_SQL),
     ("geojson_points", social.geojson_points, social.GEOJSON_POINTS_SQL),
     ("unique_events", events.unique_events, events.UNIQUE_EVENTS_SERVED_SQL),
+    ("flood_alerts", alerts.flood_alerts, alerts.FLOOD_ALERTS_SQL),
+    ("social_incidents", alerts.social_incidents, alerts.SOCIAL_INCIDENTS_SQL),
     ("events_flat", events.events_flat, events.EVENTS_FLAT_SQL),
     ("signals_flat", social.signals_flat, social.SIGNALS_FLAT_SQL),
     ("flatten_activations", events.flatten_activations, events.FLATTEN_ACTIVATIONS_SQL),
