@@ -266,6 +266,15 @@ def post_ingest(hits: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFram
     return first_copies(post_records(hits, lexicon)).select(*POST_RECORD_COLUMNS)
 
 
+def landed_posts(records: DataFrame, batch_id: str, after_seq: int) -> DataFrame:
+    """Post records as landed payloads of one batch, in the form that `conform_posts` reads."""
+    payload = F.to_json(F.struct(*POST_RECORD_COLUMNS), {"ignoreNullFields": "false"})
+    none = F.lit(None).cast("string")
+    return records.select(
+        (F.monotonically_increasing_id() + after_seq + 1).alias("seq"), "platform", "post_id", none.alias("source_url"),
+        none.alias("file_path"), F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("ingested_at"), payload.alias("payload"))
+
+
 def distinct_posts(hits: DataFrame, max_posts: int | None = None,
                    lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """First kept copy of each post in arrival order, optionally the first `max_posts`."""

@@ -98,8 +98,13 @@ def events_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admit_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored events split into admitted rows and rows lacking a start or an id."""
-    return E.admit_events(_events(spark, data_dir)).select("id", "admitted", "reason")
+    """Stored events split into admitted rows and rows lacking a start or an id.
+
+    Rejected events are written to a table of their own with the reason.
+    """
+    checked = E.admit_events(_events(spark, data_dir))
+    sinks.write_fresh(checked.where("not admitted").drop("admitted"), spark, "rejected-events")
+    return checked.select("id", "admitted", "reason")
 
 
 def source_relabel(spark: SparkSession, data_dir: str, old: str = "GloFAS",

@@ -15,11 +15,12 @@ from deluge.operators import marts as M
 from deluge.operators import matching as X
 from deluge.operators import quality as Q
 from deluge.operators import social as S
-from deluge.session import shared_dir
+from deluge.plans.social import ingest_posts
+from deluge.session import lasting_dir, shared_dir
 from deluge.sources import files as FS
 from deluge.sources import sinks
-from deluge.sources.tables import (EVENT_PAYLOADS, HAZARD_EVENTS, INGEST_RUNS, LANDED_FILES, POST_HITS,
-                                   POST_PAYLOADS, POST_SIGNALS, load)
+from deluge.sources.tables import (EVENT_PAYLOADS, HAZARD_EVENTS, INGEST_RUNS, LANDED_FILES, POST_PAYLOADS,
+                                   POST_SIGNALS, load)
 
 
 def conform_all(landed: DataFrame, conformers: dict | None = None
@@ -135,9 +136,9 @@ def batch_log(event_landed: DataFrame, post_landed: DataFrame, runs: DataFrame)
 def ingestion_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Landed batches against the run log.
 
-    Log rows for batches the run log lacks are appended to `log_dir` (a folder
-    under the checkpoint location when not given); a failure to append is
-    swallowed so it never fails the load.
+    Log rows for batches the run log lacks are appended to `log_dir`, or to a lasting
+    folder under the checkpoint location, once for each batch; a failure to append
+    is swallowed so it never fails the load.
     """
     runs = load(spark, data_dir, INGEST_RUNS)
     log = batch_log(load(spark, data_dir, EVENT_PAYLOADS), load(spark, data_dir, POST_PAYLOADS),
@@ -150,13 +151,13 @@ def ingestion_log(spark: SparkSession, data_dir: str, log_dir: str | None = None
         F.lit("success").alias("status"), F.lit(None).cast("string").alias("message"),
         F.col("first_ingested_at").alias("started_at"),
         F.col("last_ingested_at").alias("finished_at"))
-    sinks.append_log(new, log_dir or shared_dir(spark, "ingest-log"))
+    sinks.append_log(new, log_dir or lasting_dir(spark, "ingest-log"))
     return log
 
 
 def snapshot_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """JSON snapshot per landed post batch and a CSV of the monthly series."""
-    out = out_dir or shared_dir(spark, "snapshots")
+    """JSON snapshot per landed post batch and a CSV of the monthly series, at lasting paths."""
+    out = out_dir or lasting_dir(spark, "snapshots")
     result = sinks.snapshot_batches(load(spark, data_dir, POST_PAYLOADS),
                                     os.path.join(out, "posts"))
     monthly = M.by_month(E.unique_events(load(spark, data_dir, HAZARD_EVENTS)))
@@ -217,19 +218,18 @@ def fallback_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """End to end: refresh events and signals, publish the views, run the checks.
+    """End to end: land the searched posts, refresh events and signals, publish the views, run the checks.
 
     Each refreshed table is written to a fresh folder and read back before the
     views and checks use it, so they start from stored files.
     """
     out = out_dir or shared_dir(spark, "daily-run")
     run_at = F.current_timestamp()
-    posts = S.post_ingest(load(spark, data_dir, POST_HITS))
-    sinks.write_fresh(posts, spark, "posts", os.path.join(out, "landed_posts"))
+    _, posts = ingest_posts(spark, data_dir, os.path.join(out, "landed_posts"))
     events, _ = refresh_events(load(spark, data_dir, EVENT_PAYLOADS),
                                load(spark, data_dir, HAZARD_EVENTS), run_at)
     events = sinks.write_fresh(events, spark, "events", os.path.join(out, "hazard_events"))
-    raw_posts = load(spark, data_dir, POST_PAYLOADS)
+    raw_posts = load(spark, data_dir, POST_PAYLOADS).unionByName(posts)
     signals = S.refresh_signals(raw_posts, load(spark, data_dir, POST_SIGNALS), run_at)
     signals = sinks.write_fresh(signals, spark, "signals", os.path.join(out, "post_signals"))
     publish_views(spark, events, signals)

@@ -11,7 +11,9 @@ from deluge.operators import marts as M
 from deluge.operators import matching as X
 from deluge.operators import social as S
 from deluge.plans.events import UNIQUE_EVENTS_SQL
-from deluge.sources.sinks import write_bucketed
+from deluge.session import lasting_dir
+from deluge.sources.raw_table import new_batch_id
+from deluge.sources.sinks import append_log, write_bucketed, write_fresh
 from deluge.sources.tables import (HAZARD_EVENTS, POST_HITS, POST_PAYLOADS, POST_SIGNALS,
                                    load)
 
@@ -45,8 +47,13 @@ def conform_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored signals split into admitted rows and rows with the first failed rule."""
-    return S.admit_signals(_signals(spark, data_dir)).select("id", "admitted", "reason")
+    """Stored signals split into admitted rows and rows with the first failed rule.
+
+    Rejected signals are written to a table of their own with the reason.
+    """
+    checked = S.admit_signals(_signals(spark, data_dir))
+    write_fresh(checked.where("not admitted").drop("admitted"), spark, "rejected-signals")
+    return checked.select("id", "admitted", "reason")
 
 
 def signal_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +65,21 @@ def signal_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_bucketed(signals, spark, "post-signals", S.KEYS)
 
 
+def ingest_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the relevant posts of the search hits as one landed batch and log it: (records, landed rows)."""
+    started, batch = F.current_timestamp(), new_batch_id(S.SEARCH_PLATFORM)
+    records = write_fresh(S.post_ingest(load(spark, data_dir, POST_HITS)), spark, "post-records")
+    last = load(spark, data_dir, POST_PAYLOADS).agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    landed = write_fresh(S.landed_posts(records, batch, last), spark, "landed-posts", out_dir)
+    append_log(landed.agg(F.count(F.lit(1)).alias("rows_ingested")).select(
+        F.lit(batch).alias("batch_id"), F.lit(S.SEARCH_PLATFORM).alias("source"), "rows_ingested", F.lit("success").alias("status"),
+        started.alias("started_at"), F.current_timestamp().alias("finished_at")), lasting_dir(spark, "post-ingest-log"))
+    return records, landed
+
+
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relevant posts from the search hits, one classified record per post."""
-    return S.post_ingest(load(spark, data_dir, POST_HITS))
+    """Relevant posts from the search hits, one classified record per post, landed as a raw batch."""
+    return ingest_posts(spark, data_dir)[0]
 
 
 def distinct_posts(spark: SparkSession, data_dir: str, max_posts: int | None = None) -> DataFrame:
@@ -83,15 +102,15 @@ def post_time_window(spark: SparkSession, data_dir: str, as_of=None, since=None,
                               lookback_hours)
 
 
-def raw_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw post store after merging every accepted landed batch.
+def raw_post_upsert(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """The raw post store after merging every accepted landed batch, written bucketed by key.
 
     Batches holding a row with an empty post id are rejected whole, and their ids
     are reported as an error on the `deluge` logger before the merge is returned.
     """
     landed = load(spark, data_dir, POST_PAYLOADS)
     S.report_rejected_batches(landed)
-    return S.raw_post_upsert(landed)
+    return write_bucketed(S.raw_post_upsert(landed, stored), spark, "raw-posts", S.KEYS)
 
 
 def match_signals(spark: SparkSession, data_dir: str) -> DataFrame:

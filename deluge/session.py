@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,20 +21,27 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder with a fixed name under the cluster's shared checkpoint location.
 
     The location is `spark.checkpoint.dir` (or the SparkContext's checkpoint
     directory); when neither is set it falls back to the SQL warehouse folder,
-    which is shared storage wherever managed tables live.
+    which is shared storage wherever managed tables live. A cluster's warehouse on
+    local disks is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
+        on_disk = ":" not in warehouse or warehouse.startswith("file:")
+        if on_disk and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = os.path.join(warehouse, "deluge-work")
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+    return os.path.join(base, name)
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared location, see `lasting_dir`."""
+    return lasting_dir(spark, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def _fs(spark: SparkSession, path: str):
