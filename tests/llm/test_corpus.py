@@ -174,20 +174,43 @@ def test_repeated_lines(spark, docs):
         assert r.text == (None if text is None else "\n".join(left))
 
 
-def test_similar_lines_share_a_hash(spark):
-    rng = random.Random(4)
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    pairs = []
-    while len(pairs) < 1500:  # made-up lines of about 95 characters with two edits
-        x = " ".join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(14))[:95]
-        i, j = sorted(rng.sample(range(95), 2))
-        y = x[:i] + "#" + x[i + 1:j] + "#" + x[j + 1:]
-        a, b = ({t[k:k + 5] for k in range(91)} for t in (x, y))
-        if 5 * len(a & b) >= 4 * len(a | b):
+def _edited_lines(rng: random.Random, size: int, n: int) -> list[tuple[str, str, float]]:
+    """Made-up pairs of lines with random edits until their similarity is just above 0.8."""
+    letters, pairs = "abcdefghijklmnopqrstuvwxyzéß漢", []
+    sets = lambda t: {t[k:k + 5] for k in range(max(1, len(t) - 4))}
+    while len(pairs) < n:
+        x = y = " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(size))[:size]
+        while True:
+            i = rng.randrange(len(y))
+            z = y[:i] + rng.choice(["", "#", rng.choice(letters) * 2]) + y[i + 1:]
+            if 5 * len(sets(x) & sets(z)) < 4 * len(sets(x) | sets(z)):
+                break
+            y = z
+        if x != y:
             pairs.append((x, y))
-    rows = spark.createDataFrame(pairs, "x string, y string")
-    found = rows.where(F.arrays_overlap(line_dedup.signature(F.col("x")), line_dedup.signature(F.col("y")))).count()
-    assert found >= 0.998 * len(pairs)
+    return pairs
+
+
+@pytest.mark.parametrize("size", [40, 95, 400, 2000])
+def test_similar_lines_share_a_band(size):
+    import pyarrow as pa
+    pairs = _edited_lines(random.Random(size), size, 400)
+    (_, x, sx), (_, y, sy) = (line_dedup.signatures(pa.array(["", "abc", *side, "tail"])) for side in zip(*pairs))
+    assert len(x) == len(pairs)
+    assert np.mean((x == y).any(axis=1)) >= 0.975
+    assert max(bin((int(a) ^ int(b)) & (1 << 64) - 1).count("1") for a, b in zip(sx, sy)) <= line_dedup.MAX_DISTANCE
+    assert np.mean((x[1:] == y[:-1]).any(axis=1)) < 0.01
+
+
+def test_lines_of_rows_that_share_an_id_or_have_none(spark):
+    a, s, u = "The first line here.", "A line that both have.", "Only in the second."
+    rows = [(1, f"{a}\n{s}", "p"), (1, f"{s}\n{u}", "q"), (None, f"{u} x\n\n{s}", "r"), (None, "=" * 10, "s"), (7, "=" * 40, "t"),
+            (8, f"new\n \n{a}", "u"), (8, f"new\n \n{a}", "u"), (9, None, "v")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lines string").withColumn("places", F.lit(3)).withColumn("n_lines", F.lit(4))
+    found = sorted(map(str, (tuple(r) for r in line_dedup.without_repeated_lines(frame).collect())))
+    # Rows without an id come first, so their lines stay.
+    want = [(1, a, "p"), (None, f"{u} x\n\n{s}", "r"), (None, "=" * 10, "s"), (8, "new\n ", "u"), (9, None, "v")]
+    assert found == sorted(str((*row, 3, 4)) for row in want)
 
 
 def test_contamination(spark, docs):
