@@ -86,16 +86,17 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def linked(spark: SparkSession, groups: DataFrame, verify: Callable[[DataFrame], DataFrame],
-           narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+           narrow: Callable[[DataFrame], DataFrame] | None = None, pivots: int = 3) -> DataFrame:
     """Components of the items in candidate groups (key, id): id, component, for items with a link.
 
     `verify` gets pairs (a, b) and returns those that are similar. Every pair within a
     group is compared, unless other links already connect it. `narrow` serves groups whose
     items mostly are not similar: it gets the items (id, component) that the pivots left
-    apart, and returns all pairs of different components that can still be similar.
+    apart, and returns all pairs of different components that can still be similar. It is
+    called after `pivots` pivots, at most three.
     """
     edges, found = None, None
-    for pivot in (F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), None):
+    for pivot in (*(F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")))[:pivots], None):
         if found is None:
             groups = groups.withColumn("component", F.col("id"))
         else:

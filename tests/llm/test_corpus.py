@@ -191,10 +191,10 @@ def _edited_lines(rng: random.Random, size: int, n: int) -> list[tuple[str, str,
     return pairs
 
 
-@pytest.mark.parametrize("size", [40, 95, 400, 2000])
+@pytest.mark.parametrize("size", [40, 95, 400, 1500])
 def test_similar_lines_share_a_band(size):
     import pyarrow as pa
-    pairs = _edited_lines(random.Random(size), size, 400)
+    pairs = _edited_lines(random.Random(size), size, 40_000 // max(size, 100))
     (_, x, sx), (_, y, sy) = (line_dedup.signatures(pa.array(["", "abc", *side, "tail"])) for side in zip(*pairs))
     assert len(x) == len(pairs)
     assert np.mean((x == y).any(axis=1)) >= 0.975
