@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deluge.llm.decontamination import document_key
 from deluge.llm.encoding import slices
 from deluge.llm.linking import BLOBS, blobs, bucket_count, having, linked, pairs_by_rare_grams, shared_keys
 from deluge.sources.sinks import write_fresh
@@ -202,24 +203,35 @@ def single_grams(items: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Documents linked with others, and the smallest doc_id each is connected with: id, component.
+    """Documents linked with others: key (see `document_key`), doc_id, component and stays.
 
-    Identical texts count once until the end. Null texts and those without words link with nothing.
+    component is the smallest doc_id that links lead to; stays tells the one document of each
+    component to keep, that with the smallest doc_id. Identical texts count once until the end.
+    Null texts and those without words link with nothing.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").alias("id"), "text")
-    text = F.sha2("text", 256)
-    hashed = docs.where(F.col("text").rlike(r"\S")).select("id", text.alias("digest"))
-    same = hashed.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = write_fresh(hashed.join(same, "digest").where("id != first").select("id", "first"), spark, "copies")
+    rows = docs.where(F.col("text").rlike(r"\S")).select(document_key().alias("id"), "doc_id", F.sha2("text", 256).alias("digest"))
+    rows = write_fresh(rows.distinct(), spark, "document-keys")
+    docs = docs.select(document_key().alias("id"), "text")
+    same = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = write_fresh(rows.join(same, "digest").where("id != first").select("id", "first"), spark, "copies")
     single = having(docs, copies.select("id"), "left_anti")
     groups = write_fresh(candidate_groups(single, docs.count()), spark, "groups")
-    sets = write_fresh(gram_sets(having(docs, groups.select("id").distinct())), spark, "sets")
+    sets = gram_sets(having(docs, groups.select("id").distinct()))
+    sets = write_fresh(sets, spark, "sets")
+    if not sets.groupBy("id").count().where("count > 1").isEmpty():  # rows that repeat both doc_id and text
+        sets = write_fresh(sets.dropDuplicates(["id"]), spark, "sets")
     found = linked(spark, groups, lambda pairs: similar(pairs, sets),
                    lambda items: pairs_by_rare_grams(items, single_grams(items, sets), SIMILARITY))
     copied = copies.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "id", F.coalesce("component", "first").alias("component"))
-    return found.union(copied)
+    found = found.union(copied)
+    found = found.union(found.select("component", "component").distinct())  # the document that the others point to
+    members = write_fresh(found.join(rows.select("id", "doc_id"), "id"), spark, "members")
+    first = members.groupBy("component").agg(F.min("doc_id").alias("least"), F.min(F.struct(
+        F.col("doc_id").isNull(), "doc_id", "id")).alias("first"))
+    return members.join(first, "component").select(
+        F.col("id").alias("key"), "doc_id", F.col("least").alias("component"), (F.col("id") == F.col("first.id")).alias("stays"))
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,24 +240,29 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = near_duplicates(docs)
-    sizes = set_sizes(docs.select(F.col("doc_id").alias("id"), "text"))
-    return sizes.join(found, "id", "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"))
+    found = near_duplicates(docs).select("key", "component")
+    return set_sizes(docs.select(document_key().alias("key"), "doc_id", "text")).join(found, "key", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """Each document's number of distinct 5-grams: id, n."""
+    """Each document's number of distinct 5-grams (docs: key, doc_id, text): key, doc_id, n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
             sizes = pa.array([len(g) for g in shingle_sets(part["text"])], pa.int64())
-            yield pa.RecordBatch.from_arrays([part["id"], sizes], names=["id", "n"])
+            yield pa.RecordBatch.from_arrays([part["key"], part["doc_id"], sizes], names=["key", "doc_id", "n"])
 
-    return docs.mapInArrow(count, "id long, n long")
+    return docs.mapInArrow(count, f"key long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each component: the one with the smallest doc_id."""
-    found = near_duplicates(docs).where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents with one of each component; of rows that repeat both doc_id and text, one."""
+    drop = near_duplicates(docs).where("not stays").select(F.col("key").alias("_key"))
+    rest = docs.join(drop, document_key() == F.col("_key"), "left_anti")
+    again = rest.where(F.col("text").rlike(r"\S")).groupBy(document_key().alias("_key")).count().where("count > 1")
+    again = write_fresh(again.select("_key"), docs.sparkSession, "repeated-rows")
+    if again.isEmpty():
+        return rest.select(docs.columns)
+    here = document_key() == F.col("_key")
+    return rest.join(again, here, "left_anti").select(docs.columns).union(
+        rest.join(again, here).dropDuplicates(["_key"]).select(docs.columns))
