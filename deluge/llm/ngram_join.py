@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deluge.llm.decontamination import document_key
@@ -202,17 +202,27 @@ def single_grams(items: DataFrame, sets: DataFrame) -> DataFrame:
     return having(sets, items.select("id")).mapInArrow(singly, "id long, n long, gram long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Documents linked with others: key (see `document_key`), doc_id, component and stays.
+def row_key(docs: DataFrame) -> Column:
+    """What tells the documents apart: doc_id, or `document_key` where rows share a doc_id or have none.
+
+    Copies often have the text they were made from before them, so that comparing a group with
+    its first document links most of it.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    return F.col("doc_id").cast("long") if rows == ids else document_key()
+
+
+def near_duplicates(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    """Documents linked with others: key (see `row_key`), doc_id, component and stays.
 
     component is the smallest doc_id that links lead to; stays tells the one document of each
     component to keep, that with the smallest doc_id. Identical texts count once until the end.
     Null texts and those without words link with nothing.
     """
-    spark = docs.sparkSession
-    rows = docs.where(F.col("text").rlike(r"\S")).select(document_key().alias("id"), "doc_id", F.sha2("text", 256).alias("digest"))
+    spark, key = docs.sparkSession, row_key(docs) if key is None else key
+    rows = docs.where(F.col("text").rlike(r"\S")).select(key.alias("id"), "doc_id", F.sha2("text", 256).alias("digest"))
     rows = write_fresh(rows.distinct(), spark, "document-keys")
-    docs = docs.select(document_key().alias("id"), "text")
+    docs = docs.select(key.alias("id"), "text")
     same = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = write_fresh(rows.join(same, "digest").where("id != first").select("id", "first"), spark, "copies")
     single = having(docs, copies.select("id"), "left_anti")
@@ -240,8 +250,9 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = near_duplicates(docs).select("key", "component")
-    return set_sizes(docs.select(document_key().alias("key"), "doc_id", "text")).join(found, "key", "left").select(
+    key = row_key(docs)
+    found = near_duplicates(docs, key).select("key", "component")
+    return set_sizes(docs.select(key.alias("key"), "doc_id", "text")).join(found, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
@@ -257,12 +268,11 @@ def set_sizes(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one of each component; of rows that repeat both doc_id and text, one."""
-    drop = near_duplicates(docs).where("not stays").select(F.col("key").alias("_key"))
-    rest = docs.join(drop, document_key() == F.col("_key"), "left_anti")
-    again = rest.where(F.col("text").rlike(r"\S")).groupBy(document_key().alias("_key")).count().where("count > 1")
-    again = write_fresh(again.select("_key"), docs.sparkSession, "repeated-rows")
-    if again.isEmpty():
-        return rest.select(docs.columns)
-    here = document_key() == F.col("_key")
-    return rest.join(again, here, "left_anti").select(docs.columns).union(
-        rest.join(again, here).dropDuplicates(["_key"]).select(docs.columns))
+    key = row_key(docs)
+    drop = near_duplicates(docs, key).where("not stays").select("key")
+    rest = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"), F.col("text").rlike(r"\S").alias("words")).join(
+        drop, "key", "left_anti")
+    again = write_fresh(rest.where("words").groupBy("key").count().where("count > 1").select("key"), docs.sparkSession, "repeated-rows")
+    if not again.isEmpty():
+        rest = rest.join(again, "key", "left_anti").unionByName(rest.join(again, "key").dropDuplicates(["key"]))
+    return rest.select("doc.*")

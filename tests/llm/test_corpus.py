@@ -160,13 +160,13 @@ def test_texts_without_words_are_no_copies(spark):
 def test_near_duplicates_of_repeated_rows_and_rows_without_id(spark, tmp_path):
     text = " ".join(f"word{k}" for k in range(60))
     rows = [(5, text), (5, text), (5, "another text here"), (None, text + " end"), (None, None), (None, None), (7, text), (None, "x y"), (None, "x y")]
-    frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, _key int").drop("_key")
+    frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, key int")
     frame.write.parquet(f"{tmp_path}/documents.parquet")
     found = sorted(map(str, (tuple(r) for r in ngram_join.document_links(spark, str(tmp_path)).collect())))
     assert found == sorted(map(str, [(5, 56, 5), (5, 56, 5), (5, 1, 5), (None, 57, 5), (None, 0, None), (None, 0, None), (7, 56, 5),
                                      (None, 1, None), (None, 1, None)]))
     left = sorted(map(str, (tuple(r) for r in ngram_join.without_near_duplicates(frame).collect())))
-    assert left == sorted(map(str, [(5, text), (5, "another text here"), (None, None), (None, None), (None, "x y")]))
+    assert left == sorted(map(str, [(5, text, 1), (5, "another text here", 1), (None, None, 1), (None, None, 1), (None, "x y", 1)]))
 
 
 def test_copy_with_blank_lines_goes(spark):
