@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from deluge.functions import payload as J
 from deluge.functions import text as T
-from deluge.functions.cleaning import (clean_double, clean_text, make_point, sha256_hex,
-                                       text_list)
+from deluge.functions.cleaning import make_point, sha256_hex, text_list
 from deluge.functions.spatial import hex_cell
 from deluge.sources.sinks import write_fresh
 from deluge.vocabulary import DEFAULT_GAZETTEER, DEFAULT_LEXICON, Gazetteer, Lexicon
