@@ -214,6 +214,25 @@ def test_similar_lines_share_a_band(size):
     assert np.mean((x[1:] == y[:-1]).any(axis=1)) < 0.01
 
 
+def test_similar_lines_of_a_large_group_meet_by_their_differences(spark):
+    rng, words = random.Random(3), [f"w{k * 7919 % 1000:03}" for k in range(60)]  # made-up lines, edited at random
+    lines = [" ".join(words)]
+    for k in range(300):
+        line = (lines[rng.randrange(len(lines))] if k % 10 == 0 else lines[0]).split(" ")
+        for i in rng.sample(range(60), rng.randint(1, 6)):
+            line[i] = "".join(rng.choices("abcdefgh", k=4))
+        lines.append(" ".join(line))
+    sets = [set(line_dedup.shingles(x).tolist()) for x in lines]
+    similar = lambda i, j: 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])
+    own = [0 if similar(0, i) else i for i in range(len(lines))]
+    want = {(i, j) for i in range(1, len(lines)) for j in range(i + 1, len(lines)) if own[i] != own[j] and similar(i, j)}
+    texts = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    members = spark.createDataFrame([(0, i, c) for i, c in enumerate(own) if i], "first long, id long, component long")
+    found = {tuple(r) for r in line_dedup.pairs_by_differences(members, texts).collect()}
+    apart = sum(own[i] != own[j] for i in range(1, len(lines)) for j in range(i + 1, len(lines)))
+    assert want and want <= found and len(found) < apart / 10
+
+
 def test_lines_of_rows_that_share_an_id_or_have_none(spark):
     a, s, u = "The first line here.", "A line that both have.", "Only in the second."
     rows = [(1, f"{a}\n{s}", "p"), (1, f"{s}\n{u}", "q"), (None, f"{u} x\n\n{s}", "r"), (None, "=" * 10, "s"), (7, "=" * 40, "t"),
