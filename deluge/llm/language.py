@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deluge.llm.encoding import slices
-from deluge.llm.linear import fit_hinge, gram_counts, margins, sample
+from deluge.llm.linear import DIMENSIONS, fit_rows, gram_counts, margins, sample
 
 #: Languages by family. One that is missing here is a family of its own.
 FAMILIES = {
@@ -40,13 +40,14 @@ def _features(texts: pa.Array) -> np.ndarray:
 class PairwiseClassifier:
     """One linear classifier for each pair of labels; the label with the most wins is taken."""
 
-    def __init__(self, x: np.ndarray, labels: np.ndarray):
+    def __init__(self, x: np.ndarray, rows: np.ndarray, labels: np.ndarray):
+        """Fit on some rows of a table (see `fit_rows`) and their labels."""
         self.labels = sorted(set(labels.tolist()))
         self.pairs = []
         for i, j in combinations(range(len(self.labels)), 2):
             own = np.isin(labels, [self.labels[i], self.labels[j]])
             y = np.where(labels[own] == self.labels[i], 1.0, -1.0)
-            self.pairs.append((i, j, fit_hinge(x[own], y, cost=10.0)))
+            self.pairs.append((i, j, fit_rows(x, rows[own], y, cost=10.0)))
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Labels and their confidence, the mean share that the label gets in its pairs."""
@@ -66,8 +67,9 @@ class LanguageModel:
     def __init__(self, x: np.ndarray, langs: np.ndarray):
         family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
         families = np.array([family_of.get(lang, lang) for lang in langs], object)
-        self.families = PairwiseClassifier(x, families)
-        self.within = {f: PairwiseClassifier(x[families == f], langs[families == f]) for f in self.families.labels}
+        rows = np.arange(len(x))
+        self.families = PairwiseClassifier(x, rows, families)
+        self.within = {f: PairwiseClassifier(x, rows[families == f], langs[families == f]) for f in self.families.labels}
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         x = _features(texts)
@@ -87,13 +89,19 @@ def fit(docs: DataFrame, size: int = SAMPLE) -> LanguageModel | None:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text", 1_000_000)):
-            x = [row.tobytes() for row in _features(part["text"])]
-            yield pa.RecordBatch.from_arrays([part["lang"], pa.array(x, pa.binary())], names=["lang", "x"])
+            x = _features(part["text"])
+            places = [np.flatnonzero(row) for row in x]  # a text has few of the features
+            yield pa.RecordBatch.from_arrays(
+                [part["lang"], pa.array([p.astype(np.uint16).tobytes() for p in places], pa.binary()),
+                 pa.array([row[p].tobytes() for row, p in zip(x, places)], pa.binary())], names=["lang", "places", "values"])
 
-    found = rows.mapInArrow(features, "lang string, x binary").toArrow()
+    found = rows.mapInArrow(features, "lang string, places binary, values binary").toArrow()
     if not found.num_rows:
         return None
-    x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32).reshape(found.num_rows, -1)
+    x = np.zeros((found.num_rows, DIMENSIONS + 1), np.float32)
+    x[:, -1] = 1
+    for row, places, values in zip(x, found["places"], found["values"]):
+        row[np.frombuffer(places.as_buffer(), np.uint16)] = np.frombuffer(values.as_buffer(), np.float32)
     return LanguageModel(x, np.array(found["lang"].to_pylist(), object))
 
 

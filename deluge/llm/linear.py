@@ -35,15 +35,20 @@ def gram_counts(texts: pa.Array, lower: bool) -> np.ndarray:
 
 def fit_hinge(x: np.ndarray, y: np.ndarray, cost: float = 1.0, epochs: int = 15) -> np.ndarray:
     """Weights (the last one the bias) that minimise the hinge loss, by dual coordinate descent; y is 1 or -1."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    weights, alpha = np.zeros(x.shape[1], np.float32), np.zeros(len(x))
-    squares, order = np.einsum("ij,ij->i", x, x), np.random.default_rng(0)
+    return fit_rows(np.hstack([x, np.ones((len(x), 1), np.float32)]), np.arange(len(x)), y, cost, epochs)
+
+
+def fit_rows(x: np.ndarray, rows: np.ndarray, y: np.ndarray, cost: float = 1.0, epochs: int = 15) -> np.ndarray:
+    """`fit_hinge` on some rows of a table, without a copy of them. Its last column is 1, for the bias."""
+    weights, alpha = np.zeros(x.shape[1], np.float32), np.zeros(len(rows))
+    squares, order = np.einsum("ij,ij->i", x, x)[rows], np.random.default_rng(0)
     for _ in range(epochs):
-        for i in order.permutation(len(x)):
-            step = np.clip(alpha[i] - (y[i] * (x[i] @ weights) - 1) / squares[i], 0, cost) - alpha[i]
+        for i in order.permutation(len(rows)):
+            row = x[rows[i]]
+            step = np.clip(alpha[i] - (y[i] * (row @ weights) - 1) / squares[i], 0, cost) - alpha[i]
             if step:
                 alpha[i] += step
-                weights += np.float32(step * y[i]) * x[i]
+                weights += np.float32(step * y[i]) * row
     return weights
 
 

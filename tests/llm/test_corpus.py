@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -233,6 +234,16 @@ def test_similar_lines_of_a_large_group_meet_by_their_differences(spark):
     assert want and want <= found and len(found) < apart / 10
 
 
+def test_fitting_languages_copies_no_features():
+    rng = np.random.default_rng(0)
+    x, langs = rng.random((200, 8193), np.float32), np.array(["en", "fr"] * 100, object)
+    tracemalloc.start()
+    language.LanguageModel(x, langs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes / 4
+
+
 def test_lines_of_rows_that_share_an_id_or_have_none(spark):
     a, s, u = "The first line here.", "A line that both have.", "Only in the second."
     rows = [(1, f"{a}\n{s}", "p"), (1, f"{s}\n{u}", "q"), (None, f"{u} x\n\n{s}", "r"), (None, "=" * 10, "s"), (7, "=" * 40, "t"),
