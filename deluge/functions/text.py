@@ -93,16 +93,22 @@ def classify(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     )
 
 
+def names_disaster(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
+    """Whether the text holds a disaster word."""
+    return _any(fold(text), lexicon.disaster_words)
+
+
 def relevance(text: Column, keywords: Column, context_terms: Column, strong_terms: Column,
               excluded: Column, filter_score: Column,
-              lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
+              lexicon: Lexicon = DEFAULT_LEXICON, disaster: Column | None = None) -> Column:
     """Relevance of a stored post from its stored evidence and current exclusions.
 
-    `excluded` must already include the current exclusions of the text.
-    Zero for empty text, no keyword or any exclusion.
+    `excluded` must already include the current exclusions of the text. Zero for empty text,
+    no keyword or any exclusion. `disaster` is `names_disaster` of the text, for callers that
+    have it as a column: within the branches here, Spark folds the text again for every word.
     """
     t = F.coalesce(text, F.lit(""))
-    disaster = _any(fold(t), lexicon.disaster_words)
+    disaster = names_disaster(t, lexicon) if disaster is None else disaster
     base = (F.coalesce(filter_score, F.lit(0.4))
             + F.least(F.size(keywords), F.lit(4)).cast("double") * F.lit(0.06)
             + F.least(F.size(context_terms), F.lit(5)).cast("double") * F.lit(0.04)
@@ -155,15 +161,34 @@ def _normal_col(c: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_replace(c, r"\.", "")), r"(?U)\s+", " ")
 
 
+def _alternation(patterns: list[str]) -> str:
+    """Patterns joined by their first letter, so that a word is tried against those of its own letter only.
+
+    The first match stays the same: patterns of one letter keep their order, and no two letters
+    match at one place. Patterns that don't begin with a plain letter are joined as they are.
+    """
+    if not all(re.match(r"\w(?![?*+{])", p) for p in patterns):
+        return "|".join(patterns)
+    rests: dict[str, list[str]] = {}
+    for p in patterns:
+        rests.setdefault(p[0], []).append(p[1:])
+    return "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in rests.items())
+
+
 def _hits(text: Column, alternatives: list[str], flags: str) -> Column:
-    alternation = "|".join(alternatives)
+    alternation = _alternation(alternatives)
     return F.regexp_extract_all(text, F.lit(f"(?{flags})(?=\\b({alternation})\\b)"), F.lit(1))
 
 
-def _best(ranks: Column, labels: list[str]) -> Column:
-    """Label of the smallest positive rank, or NULL."""
+def _place(country: str | Column, place: str | Column | None) -> Column:
+    column = lambda c: c if isinstance(c, Column) else F.lit(c).cast("string")
+    return F.struct(column(country).alias("country"), column(place).alias("place_name"))
+
+
+def _best(ranks: Column, places: list[tuple[str, str | None]]) -> Column:
+    """The (country, place name) of the smallest positive rank, or NULL."""
     best = F.array_min(F.filter(ranks, lambda r: r > 0))
-    return F.try_element_at(_terms(labels), best.cast("int"))
+    return F.try_element_at(F.array(*(_place(*p) for p in places)), best.cast("int"))
 
 
 def _adjective_country(text: Column, g: Gazetteer) -> Column:
@@ -173,7 +198,7 @@ def _adjective_country(text: Column, g: Gazetteer) -> Column:
     countries = [g.adjectives[i][1] for i in order]
     hits = _hits(text, [re.escape(w) for w in words], "U")
     ranks = F.transform(hits, lambda h: F.array_position(_terms(words), h))
-    return _best(ranks, countries)
+    return _best(ranks, [(c, None) for c in countries])
 
 
 def _named_country(text: Column, g: Gazetteer) -> Column:
@@ -188,7 +213,7 @@ def _named_country(text: Column, g: Gazetteer) -> Column:
             patterns.append(_phrase_regex(phrase.lower()))
     hits = _hits(F.lower(text), patterns, "U")
     ranks = F.transform(hits, lambda h: F.array_position(_terms(forms), _normal_col(h)))
-    return _best(ranks, labels)
+    return _best(ranks, [(c, None) for c in labels])
 
 
 _CITY_STATE = (r"(?U)\b([A-Z][a-zA-Z\x{C0}-\x{17F}]+(?:\s+[A-Z][a-zA-Z\x{C0}-\x{17F}]+){0,3}),"
@@ -202,19 +227,19 @@ def _city_state(text: Column, g: Gazetteer) -> Column:
     found = F.regexp_extract_all(text, F.lit(_CITY_STATE), F.lit(2))
     pairs = F.filter(F.arrays_zip(cities.alias("city"), found.alias("code")),
                      lambda p: F.array_contains(_terms(codes), p["code"]))
-    first = F.try_element_at(pairs, F.lit(1))
-    state = F.try_element_at(_terms(names), F.array_position(_terms(codes), first["code"]).cast("int"))
-    return F.when(F.size(pairs) > 0, F.concat(strip(first["city"]), F.lit(", "), state))
+    state = lambda code: F.try_element_at(_terms(names), F.array_position(_terms(codes), code).cast("int"))
+    places = F.transform(pairs, lambda p: _place(g.home_country, F.concat(strip(p["city"]), F.lit(", "), state(p["code"]))))
+    return F.try_element_at(places, F.lit(1))
 
 
 def strip(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def _listed(text: Column, entries: list[str], labels: list[str]) -> Column:
+def _listed(text: Column, entries: list[str], labels: list[str], g: Gazetteer) -> Column:
     hits = _hits(text, [re.escape(e) for e in entries], "U")
     ranks = F.transform(hits, lambda h: F.array_position(_terms(entries), h))
-    return _best(ranks, labels)
+    return _best(ranks, [(g.home_country, label) for label in labels])
 
 
 def locate(text: Column, gazetteer: Gazetteer = DEFAULT_GAZETTEER) -> Column:
@@ -228,25 +253,12 @@ def locate(text: Column, gazetteer: Gazetteer = DEFAULT_GAZETTEER) -> Column:
     """
     g = gazetteer
     t = F.nullif(text, F.lit(""))
-    home = F.lit(g.home_country)
-
-    def found(country: Column, place: Column) -> Column:
-        return F.when(country.isNotNull(),
-                      F.struct(country.alias("country"), place.cast("string").alias("place_name")))
-
     state_names = [n for _, n in g.states]
-    tz_codes = [c for c, _ in g.time_zones]
-    tz_labels = [lbl for _, lbl in g.time_zones]
-    city = _city_state(t, g)
-    state = _listed(t, state_names, state_names)
-    zone = _listed(t, tz_codes, tz_labels)
-    located = F.coalesce(
-        found(_adjective_country(t, g), F.lit(None)),
-        found(_named_country(t, g), F.lit(None)),
-        found(F.when(city.isNotNull(), home), city),
-        found(F.when(state.isNotNull(), home), state),
-        found(F.when(zone.isNotNull(), home), zone),
-    )
-    empty = F.struct(F.lit(None).cast("string").alias("country"),
-                     F.lit(None).cast("string").alias("place_name"))
-    return F.coalesce(located, empty)
+    # Each strategy gives the whole place, so that its search runs once for a text.
+    return F.coalesce(
+        _adjective_country(t, g),
+        _named_country(t, g),
+        _city_state(t, g),
+        _listed(t, state_names, state_names, g),
+        _listed(t, [c for c, _ in g.time_zones], [label for _, label in g.time_zones], g),
+        _place(F.lit(None).cast("string"), None))

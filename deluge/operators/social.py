@@ -93,6 +93,8 @@ def conform_posts(landed: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
         "excluded_keywords",
         F.array_distinct(F.concat(F.col("_stored_excluded"),
                                   T.exclusion_hits(check_text, lexicon)))
+    ).withColumn(
+        "_disaster", T.names_disaster(check_text, lexicon)
     ).withColumn(
         "_loc", F.when(F.col("_country").isNull() | F.col("_place").isNull(),
                        T.locate(check_text, gazetteer)))
@@ -102,7 +104,7 @@ def conform_posts(landed: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
         F.coalesce(F.col("_country"), F.col("_loc.country")).alias("country"),
         F.coalesce(F.col("_place"), F.col("_loc.place_name")).alias("place_name"),
         T.relevance(check_text, F.col("matched_keywords"), F.col("_context"), F.col("_strong"),
-                    F.col("excluded_keywords"), F.col("_filter_score"), lexicon)
+                    F.col("excluded_keywords"), F.col("_filter_score"), lexicon, F.col("_disaster"))
         .alias("flood_relevance_score"),
         T.source_confidence(F.col("_source_confidence"), F.col("platform"), F.col("post_id"))
         .alias("source_confidence"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,17 @@ def test_relevance_and_confidence_examples(spark):
         .alias("c")).collect()
     assert round(out[0]["r"], 10) == 0.46 and round(out[0]["c"], 10) == 0.42
     assert round(out[1]["r"], 10) == 0.96 and round(out[1]["c"], 10) == 0.67
+
+
+def test_a_text_is_searched_once_for_each_strategy(spark):
+    located = spark.range(1).select(T.locate(F.col("id").cast("string")).alias("place"))
+    plan = located._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 6  # one each, and two for a city and its state
+
+
+def test_patterns_joined_by_letter_match_as_before():
+    patterns = ["south\\s+sudan", "sudan", "spain", "u\\.?s\\.?", "uk"]
+    for text in ("sudan", "south sudan", "spain", "us", "u.s.", "uk", "peru"):
+        old, new = (re.match(f"({p})", text) for p in ("|".join(patterns), T._alternation(patterns)))
+        assert (old and old[1]) == (new and new[1])
+    assert T._alternation(["a?b", "b"]) == "a?b|b"
