@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from deluge.llm.encoding import slices
 from deluge.llm.linear import DIMENSIONS, fit_rows, gram_counts, margins, sample
+from deluge.session import bound_batches
 
 #: Languages by family. One that is missing here is a family of its own.
 FAMILIES = {
@@ -85,6 +86,7 @@ class LanguageModel:
 
 def fit(docs: DataFrame, size: int = SAMPLE) -> LanguageModel | None:
     """Fit on about `size` documents per language; None if no document's language is known."""
+    bound_batches(docs.sparkSession)
     rows = sample(docs.where("lang is not null and text is not null").select("doc_id", "lang", "text"), "lang", size)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

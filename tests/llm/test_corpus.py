@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -176,6 +177,19 @@ def test_copy_with_blank_lines_goes(spark):
     assert sorted(map(tuple, line_dedup.without_repeated_lines(rows).collect())) == [(1, text), (3, "\n\n"), (4, None)]
 
 
+def _largest_batch(spark) -> int:
+    """Bytes of the largest batch that Python gets of 40 texts of 1 MB."""
+    sizes = lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["n"]) for b in batches)
+    return max(r.n for r in spark.range(0, 40, 1, 1).selectExpr("repeat('word ', 200000) as text").mapInArrow(sizes, "n long").collect())
+
+
+@pytest.mark.parametrize("operator", [language.in_known_language, line_dedup.without_repeated_lines])
+def test_tasks_take_few_long_texts_at_a_time(spark, operator):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    operator(spark.createDataFrame([(1, "One line.", "en")], "doc_id long, text string, lang string"))
+    assert _largest_batch(spark) < 6_000_000
+
+
 def test_repeated_lines(spark, docs):
     lines = [(i, k, x) for i, t in documents() for k, x in enumerate((t or "").split("\n")) if x.strip()]
     sets = [{x[a:a + 5] for a in range(max(1, len(x) - 4))} for _, _, x in lines]
