@@ -19,8 +19,8 @@ from deluge.sources.sinks import write_fresh
 #: Ids that may be sent to every executor (16 bytes each); larger sets are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
-#: Bytes of text whose keys one task compares.
-BUCKET_BYTES = 16 << 20
+#: Bytes of text whose keys are compared at a time; the keys take about five times as much, and sorting them more.
+BUCKET_BYTES = 3 << 20
 
 BLOBS = "bucket int, keys array<long>, ids array<long>"
 

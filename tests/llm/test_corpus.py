@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from deluge.llm import (decontamination, exact_dedup, language, line_dedup, ngram_join, packing, preferences,
+from deluge.llm import (decontamination, exact_dedup, language, line_dedup, linking, ngram_join, packing, preferences,
                         quality, sharding, token_files)
 from deluge.llm.encoding import TextEncoder, default_tokenizer
 
@@ -159,6 +159,11 @@ def test_texts_without_words_are_no_copies(spark):
     assert {r.doc_id: r.component for r in found.collect() if r.doc_id != r.component} == {7: 6}
 
 
+def test_keys_are_compared_a_few_texts_at_a_time(spark):
+    texts = spark.range(64).selectExpr("id", "repeat('word ', 200000) as text")
+    assert 64_000_000 / linking.bucket_count(texts) < 4_000_000
+
+
 def test_near_duplicates_of_repeated_rows_and_rows_without_id(spark, tmp_path):
     text = " ".join(f"word{k}" for k in range(60))
     rows = [(5, text), (5, text), (5, "another text here"), (None, text + " end"), (None, None), (None, None), (7, text), (None, "x y"), (None, "x y")]
@@ -183,7 +188,7 @@ def _largest_batch(spark) -> int:
     return max(r.n for r in spark.range(0, 40, 1, 1).selectExpr("repeat('word ', 200000) as text").mapInArrow(sizes, "n long").collect())
 
 
-@pytest.mark.parametrize("operator", [language.in_known_language, line_dedup.without_repeated_lines])
+@pytest.mark.parametrize("operator", [language.in_known_language, line_dedup.without_repeated_lines, ngram_join.without_near_duplicates])
 def test_tasks_take_few_long_texts_at_a_time(spark, operator):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     operator(spark.createDataFrame([(1, "One line.", "en")], "doc_id long, text string, lang string"))
