@@ -10,7 +10,7 @@ their whole sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -159,22 +159,70 @@ def candidate_groups(docs: DataFrame, total: int) -> DataFrame:
     return shared_keys(docs.mapInArrow(keys, BLOBS))
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """A bit for each of about as many bins as there are grams: whether the bin holds an odd number of them.
+
+    Two sets differ in at least as many grams as their sketches do in bits.
+    """
+    bins = max(64, 1 << (len(grams) - 1).bit_length())
+    counts = np.bincount((grams & U(bins - 1)).astype(np.int64), minlength=bins)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """The bits in which two sketches differ. Bins of the larger one are put together until there are as many."""
+    bits = 8 * min(len(x), len(y))
+    both = int.from_bytes(x, "little") ^ int.from_bytes(y, "little")
+    while both >> bits:
+        both = (both & (1 << bits) - 1) ^ (both >> bits)
+    return both.bit_count()
+
+
+def sketches_of(docs: DataFrame) -> DataFrame:
+    """The size and the sketch of each document's set: id, n, sketch."""
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            sizes, found = zip(*((len(g), sketch(g)) for g in shingle_sets(part["text"])))
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(sizes, pa.int64()), pa.array(found, pa.binary())],
+                                             names=["id", "n", "sketch"])
+
+    return docs.mapInArrow(sketches, "id long, n long, sketch binary")
+
+
 def gram_sets(docs: DataFrame) -> DataFrame:
-    """Each document's set as binary, and its size: id, n, grams."""
+    """Each document's set as binary: id, grams."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
-            found = list(shingle_sets(part["text"]))
-            yield pa.RecordBatch.from_arrays(
-                [part["id"], pa.array([len(g) for g in found], pa.int64()),
-                 pa.array([g.tobytes() for g in found], pa.binary())], names=["id", "n", "grams"])
+            found = pa.array([g.tobytes() for g in shingle_sets(part["text"])], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["id"], found], names=["id", "grams"])
 
-    return docs.mapInArrow(sets, "id long, n long, grams binary")
+    return docs.mapInArrow(sets, "id long, grams binary")
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches allow for similar sets: all similar ones and few others."""
     p, q = SIMILARITY
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch[c].to_pylist() for c in ("n", "x", "y")))
+            keep = [least_difference(x, y) * (p + q) <= n * (q - p) for n, x, y in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    x = sketches.select(F.col("id").alias("a"), F.col("n").alias("nx"), F.col("sketch").alias("x"))
+    y = sketches.select(F.col("id").alias("b"), F.col("n").alias("ny"), F.col("sketch").alias("y"))
+    near = F.least("nx", "ny") * q >= F.greatest("nx", "ny") * p
+    return pairs.join(x, "a").join(y, "b").where(near).select("a", "b", (F.col("nx") + F.col("ny")).alias("n"), "x", "y").mapInArrow(
+        compare, "a long, b long")
+
+
+def similar(pairs: DataFrame, sketches: DataFrame, texts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough. `texts` returns the documents of some ids.
+
+    Only sets of pairs with close sketches are made and moved; they are many times larger than the sketches.
+    """
+    spark, (p, q) = pairs.sparkSession, SIMILARITY
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -184,23 +232,25 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(q * both >= p * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x = sets.select(F.col("id").alias("a"), F.col("n").alias("nx"), F.col("grams").alias("x"))
-    y = sets.select(F.col("id").alias("b"), F.col("n").alias("ny"), F.col("grams").alias("y"))
-    near = F.least("nx", "ny") * q >= F.greatest("nx", "ny") * p
-    sized = pairs.join(x.select("a", "nx"), "a").join(y.select("b", "ny"), "b").where(near).select("a", "b")
-    return sized.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    pairs = write_fresh(close(pairs, sketches), spark, "document-pairs")
+    if pairs.isEmpty():
+        return pairs
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = write_fresh(gram_sets(texts(ids)), spark, "sets")
+    x, y = (sets.select(F.col("id").alias(side), F.col("grams").alias(name)) for side, name in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def single_grams(items: DataFrame, sets: DataFrame) -> DataFrame:
-    """The grams of some documents, a row for each: id, n, gram."""
+def single_grams(docs: DataFrame) -> DataFrame:
+    """The grams of documents, a row for each: id, n (size of the set), gram."""
     def singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, n, grams in zip(batch["id"].to_pylist(), batch["n"].to_pylist(), batch["grams"]):
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            for doc, grams in zip(part["id"].to_pylist(), shingle_sets(part["text"])):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, doc)), pa.array(np.full(n, n)),
-                     pa.array(np.frombuffer(grams.as_buffer(), np.int64))], names=["id", "n", "gram"])
+                    [pa.array(np.full(len(grams), doc)), pa.array(np.full(len(grams), len(grams))),
+                     pa.array(grams.view(np.int64))], names=["id", "n", "gram"])
 
-    return having(sets, items.select("id")).mapInArrow(singly, "id long, n long, gram long")
+    return docs.mapInArrow(singly, "id long, n long, gram long")
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -229,12 +279,12 @@ def near_duplicates(docs: DataFrame, key: Column | None = None) -> DataFrame:
     copies = write_fresh(rows.join(same, "digest").where("id != first").select("id", "first"), spark, "copies")
     single = having(docs, copies.select("id"), "left_anti")
     groups = write_fresh(candidate_groups(single, docs.count()), spark, "groups")
-    sets = gram_sets(having(docs, groups.select("id").distinct()))
-    sets = write_fresh(sets, spark, "sets")
-    if not sets.groupBy("id").count().where("count > 1").isEmpty():  # rows that repeat both doc_id and text
-        sets = write_fresh(sets.dropDuplicates(["id"]), spark, "sets")
-    found = linked(spark, groups, lambda pairs: similar(pairs, sets),
-                   lambda items: pairs_by_rare_grams(items, single_grams(items, sets), SIMILARITY))
+    sketches = write_fresh(sketches_of(having(docs, groups.select("id").distinct())), spark, "sketches")
+    again = not sketches.groupBy("id").count().where("count > 1").isEmpty()  # rows that repeat both doc_id and text
+    once = lambda rows: rows.dropDuplicates(["id"]) if again else rows
+    sketches, texts = once(sketches), lambda ids: once(having(docs, ids))
+    found = linked(spark, groups, lambda pairs: similar(pairs, sketches, texts),
+                   lambda items: pairs_by_rare_grams(items, single_grams(texts(items.select("id"))), SIMILARITY))
     copied = copies.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "id", F.coalesce("component", "first").alias("component"))
     found = found.union(copied)

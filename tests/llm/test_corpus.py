@@ -153,6 +153,26 @@ def test_copies_edited_too_much_for_a_link(spark, tmp_path):
     assert [found[i] for i in range(len(texts))] == want and 1 < len(set(want)) < len(texts)
 
 
+def test_sets_are_moved_only_for_pairs_with_close_sketches(spark):
+    rng, base = random.Random(4), [f"word{k}" for k in range(480)]
+    texts = [" ".join(base)]
+    for i in range(120):  # made-up copies with ever more words replaced, and some of them longer
+        words = base + [f"more{k}" for k in range(i % 4 * 20)]
+        for k in rng.sample(range(480), i // 2):
+            words[k] = f"edit{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [set(g.tolist()) for g in ngram_join.shingle_sets(pa.array(texts))]
+    sketches = [ngram_join.sketch(g) for g in ngram_join.shingle_sets(pa.array(texts))]
+    pairs = [(i, j) for j in range(len(texts)) for i in range(j)]
+    assert len({len(s) for s in sketches}) > 1
+    assert all(ngram_join.least_difference(sketches[i], sketches[j]) <= len(sets[i] ^ sets[j]) for i, j in pairs)
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = ngram_join.close(spark.createDataFrame(pairs, "a long, b long"), ngram_join.sketches_of(docs))
+    similar = {(i, j) for i, j in pairs if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])}
+    found = {tuple(r) for r in found.collect()}
+    assert similar and similar <= found and len(found) < 2 * len(similar) + 20
+
+
 def test_texts_without_words_are_no_copies(spark):
     texts = ["\n\n", "\n\n", "\t\r", "\t\r", "  ", "  ", "a text", "a text"]
     found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
