@@ -273,6 +273,15 @@ def test_similar_lines_of_a_large_group_meet_by_their_differences(spark):
     assert want and want <= found and len(found) < apart / 10
 
 
+def test_differences_of_linked_lines_bring_no_others_together(spark):
+    words = [f"w{k * 7919 % 1000:03}" for k in range(60)]  # a made-up line, and two sets of copies with edits of their own
+    edited = lambda side: {58: "both"} | {k: f"{side}{k:03}" for k in range("ab".index(side) * 2, 48, 4)}
+    lines = [" ".join(words)] + [" ".join(edited(side).get(k, w) for k, w in enumerate(words)) + f" {n}" for side in "ab" for n in range(3)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    members = spark.createDataFrame([(0, i, 1 if i < 4 else 4) for i in range(1, 7)], "first long, id long, component long")
+    assert line_dedup.pairs_by_differences(members, texts).collect() == []
+
+
 def test_fitting_languages_copies_no_features():
     rng = np.random.default_rng(0)
     x, langs = rng.random((200, 8193), np.float32), np.array(["en", "fr"] * 100, object)
