flatten_archive: read an archive's fields once, not for every record

Symptom: flatten_archive took 50.7 task seconds for the 4.6 MB of landed files in the large input, nearly all in one stage.
Evidence: That stage makes rows of an attribute table. Each row carried the bytes of its whole table, and the table's header was parsed again for every row and field; a filter on the payload did all that twice. Its cost grew with records times table size.
Fix: The header is parsed before the records become rows, each value is trimmed once, and failed archives are told by their failure instead of a missing payload.
Effect: at 1 GB of input CPU 1140 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 124 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6066 -> 403 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 574 -> 24 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1114 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 129 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -44,7 +44,7 @@ def flatten_archive(files: DataFrame, pages: str = ARCHIVE_PAGES) -> DataFrame:
     page is under `pages`.
     """
     rows = shapefile_attribute_scan(files.where(F.col("file_path").endswith(".zip")).select("file_id", "content"))
-    return rows.where("payload is not null").select("file_id", "row_no", *archive_fields("payload", pages))
+    return rows.where("failure is null").select("file_id", "row_no", *archive_fields("payload", pages))
 
 
 def _as_object(rows: DataFrame, **more: Column) -> Column:

@@ -9,6 +9,7 @@ import struct
 import xml.etree.ElementTree as ET
 import zipfile
 
+from deluge.operators import landing as L
 from deluge.plans import landing
 from deluge.sources import files as FS
 from deluge.sources.shapefiles import shapefile_attribute_scan
@@ -142,6 +143,30 @@ def test_shapefile_attributes(spark):
         (0, 2, odd, None), (0, 3, odd, None), (1, 0, None, "no_shapefile"), (2, 0, None, "unreadable"), (3, 0, None, "unreadable")]
 
 
+ARCHIVE_FIELDS = [("Register__", "N", 6), ("Main_cause", "C", 12), ("Detailed_L", "C", 12), ("Glide__", "C", 12), ("Dead", "N", 6)]
+
+
+def test_archive_records_of_odd_files(spark):
+    rows = [["7", "Rain", "", "", "0"], ["", "", "", "FL-1", ""], ["7", "Rain", "", "", "0"]]
+    whole = bytearray(_zip(a_shp=b"", a_dbf=_dbf(ARCHIVE_FIELDS, rows)))
+    bare = bytearray(_zip(a_shp=b"", a_dbf=_dbf([], [[]])))  # a record without fields
+    short = bytearray(_zip(a_shp=b"", a_dbf=b"\x03"))
+    files = [(1, "a.zip", whole), (1, "a.zip", whole), (None, "b.zip", whole), (2, "c.zip", None), (3, None, whole), (4, "d.zip", bare), (5, "e.zip", short)]
+    flat = L.flatten_archive(spark.createDataFrame(files, "file_id long, file_path string, content binary"), "p/")
+    found = [tuple(r) for r in flat.select("file_id", "row_no", "ID", "MainCause", "event_name", "glide_number", "Dead", "source_url").collect()]
+    rain, empty = (7, "Rain", "Rain", None, 0, "p/7/7.html"), (None, "", "", "FL-1", None, None)
+    three = lambda file: [(file, 1, *rain), (file, 2, *empty), (file, 3, *rain)]
+    assert sorted(found, key=str) == sorted([*three(1), *three(1), *three(None), (4, 1, *[None] * 6)], key=str)
+
+
+def test_records_do_not_carry_their_whole_table(spark):
+    table = _zip(a_shp=b"", a_dbf=_dbf(ARCHIVE_FIELDS, [["7", "Rain", "", "", "0"]]))
+    plan = L.flatten_archive(_files(spark, ("a.zip", table)))._jdf.queryExecution().optimizedPlan().toString()
+    records = [step for step in plan.split("Generate posexplode")[0].splitlines() if "Relation" not in step]
+    assert records and not any("data#" in step for step in records)
+    assert plan.count("array_join(") == 1  # a record's JSON is made once
+
+
 def test_strict_json_at_any_depth(spark):
     page = ('{"other": 1, "data": [{"b": [1.0, {"a": NaN, "A": [-Infinity, {"x": Infinity}]}], "a": "NaN, -Infinity \\" NaN"}, NaN,'
             ' {"n": 1e-05, "m": 1E+16, "k": -0.0, "é": "É\\u00e9/", "z": null, "big": 12345678901234567890}, []]}')
