stream_upsert: look for terms in posts without counting characters

Symptom: stream_upsert took 896 task seconds per GB of input on the large input, most of it in the stage that scores the posts.
Evidence: In a profile of that job, a sixth of the executors' samples were in the string search behind instr, which compares the term at every character of the text to find its position. Only whether the term occurs is needed.
Fix: Terms are searched with contains, which compares a term only where its first byte matches. The same search serves all jobs that classify or score posts.
Effect: at 1 GB of input CPU 730 -> 640 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 3452 -> 2649 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 73 -> 55 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 764 -> 588 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -1,6 +1,6 @@
 """Post text classification, scoring and location as column expressions.
 
-Term hits are one `CASE WHEN instr(...)` per term, gathered into an array and
+Term hits are one `CASE WHEN contains(...)` per term, gathered into an array and
 stripped of NULLs, so every hit is found in list order, nested terms included
 ("flood" inside "flash flood"), and the whole test stays in generated code (a
 lambda over a term array would be interpreted row by row). Each location
@@ -33,7 +33,7 @@ def _found(folded: Column, terms) -> Column:
     terms = list(dict.fromkeys(terms))
     if not terms:
         return F.array().cast("array<string>")
-    hits = F.array(*[F.when(F.instr(folded, F.lit(t)) > 0, F.lit(t)) for t in terms])
+    hits = F.array(*[F.when(folded.contains(t), F.lit(t)) for t in terms])
     return F.array_except(hits, F.array(F.lit(None).cast("string")))
 
 
@@ -41,7 +41,7 @@ def _any(folded: Column, terms) -> Column:
     """Whether any term occurs in the folded text."""
     out = F.lit(False)
     for t in dict.fromkeys(terms):
-        out = out | (F.instr(folded, F.lit(t)) > 0)
+        out = out | folded.contains(t)
     return out
 
 

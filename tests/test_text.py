@@ -98,6 +98,16 @@ def test_a_text_is_searched_once_for_each_strategy(spark):
     assert plan.count("regexp_extract_all(") == 6  # one each, and two for a city and its state
 
 
+def test_terms_are_found_without_counting_characters(spark):
+    rows = [(1, None), (2, ""), (3, "fl"), (4, "\u00e9\u00e9FLASH Flood\u00e9"), (5, "\U0001f30a floo fflood"), (5, "\U0001f30a floo fflood")]
+    texts = spark.createDataFrame(rows, "id int, t string").select(
+        "id", T.term_hits(F.col("t"), ["flash flood", "flood", "\u00e9"]).alias("hits"),
+        T.names_disaster(F.col("t")).alias("disaster"))
+    assert "instr(" not in texts._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.id, r.hits) for r in texts.collect()) == [
+        (1, []), (2, []), (3, []), (4, ["flash flood", "flood", "\u00e9"]), (5, ["flood"]), (5, ["flood"])]
+
+
 def test_patterns_joined_by_letter_match_as_before():
     patterns = ["south\\s+sudan", "sudan", "spain", "u\\.?s\\.?", "uk"]
     for text in ("sudan", "south sudan", "spain", "us", "u.s.", "uk", "peru"):
